@@ -161,6 +161,11 @@ def _assembler(features: Sequence[str]) -> list:
     ]
 
 
+def _named_outputs(estimator):
+    """Route the estimator's output columns to private names, dropped after scoring."""
+    return estimator.setProbabilityCol("_probability").setRawPredictionCol("_raw").setPredictionCol("_prediction")
+
+
 def forest_pipeline(features: Sequence[str], label: str, params: ForestParams = ForestParams()) -> Pipeline:
     forest = RandomForestClassifier(
         featuresCol="_features",
@@ -172,11 +177,8 @@ def forest_pipeline(features: Sequence[str], label: str, params: ForestParams =
         featureSubsetStrategy=params.feature_subset,
         maxBins=params.max_bins,
         seed=params.seed,
-        probabilityCol="_probability",
-        rawPredictionCol="_raw",
-        predictionCol="_prediction",
     )
-    return Pipeline(stages=[*_assembler(features), forest])
+    return Pipeline(stages=[*_assembler(features), _named_outputs(forest)])
 
 
 def logistic_pipeline(features: Sequence[str], label: str, total_weight: float, params: LogisticParams = LogisticParams()) -> Pipeline:
@@ -188,11 +190,8 @@ def logistic_pipeline(features: Sequence[str], label: str, total_weight: float,
         regParam=1.0 / (params.strength * total_weight),
         elasticNetParam=0.0,
         standardization=False,
-        probabilityCol="_probability",
-        rawPredictionCol="_raw",
-        predictionCol="_prediction",
     )
-    return Pipeline(stages=[*_assembler(features), logistic])
+    return Pipeline(stages=[*_assembler(features), _named_outputs(logistic)])
 
 
 def boosted_pipeline(features: Sequence[str], label: str, params: BoostParams = BoostParams()) -> Pipeline:
@@ -209,11 +208,8 @@ def boosted_pipeline(features: Sequence[str], label: str, params: BoostParams =
         maxBins=params.max_bins,
         seed=params.seed,
         checkpointInterval=params.checkpoint_interval,
-        probabilityCol="_probability",
-        rawPredictionCol="_raw",
-        predictionCol="_prediction",
     )
-    return Pipeline(stages=[*_assembler(features), boosted])
+    return Pipeline(stages=[*_assembler(features), _named_outputs(boosted)])
 
 
 def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:

@@ -70,3 +70,11 @@ def readings_with_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature table restricted to readings with every sensor present."""
     table = feature_table(spark, tables_dir)
     return table.where(F.col("temperature_c").isNotNull())
+
+
+def rule_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rule baseline per reading: 1 when any safety threshold is broken, else 0."""
+    from fleetlens.functions.rules import rule_fires
+
+    readings = tables.readings(spark, tables_dir)
+    return readings.select("reading_id", rule_fires().cast("int").alias("rule_flag"))

@@ -98,3 +98,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def local_path(path: str) -> str:
     """Plain local path of a ``file:`` URI, for local-only helpers."""
     return os.path.abspath(_strip_scheme(path))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``fleetlens`` importable in executor Python workers (once per application).
+
+    Jobs that run Python on executors (pandas state functions) need the
+    package there.  When it is not installed on the executors, the package
+    folder is zipped and added with ``addPyFile``, the standard way to ship
+    Python code with a Spark application.
+    """
+    import shutil
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="fleetlens-code-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "fleetlens"), "zip", root_dir=os.path.dirname(package_dir), base_dir="fleetlens"
+    )
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
