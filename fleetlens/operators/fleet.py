@@ -257,7 +257,9 @@ def detect_bottlenecks(summary: DataFrame, fault_threshold: float = 15.0, deviat
     return out.withColumn("is_bottleneck", flag)
 
 
-def oee_report(summary: DataFrame, p95: DataFrame, shift_minutes: float = 480.0, downtime_minutes: float = 10.0) -> DataFrame:
+def oee_report(
+    summary: DataFrame, p95: DataFrame, shift_minutes: float = 480.0, downtime_minutes: float = 10.0, key: str = "machine_name"
+) -> DataFrame:
     """Overall equipment effectiveness per machine from its rounded summary.
 
     availability = 1 - 10 * faults / (records * 480 / 12), clipped to [0.5, 1];
@@ -279,7 +281,7 @@ def oee_report(summary: DataFrame, p95: DataFrame, shift_minutes: float = 480.0,
     availability = F.when(F.col("fault_count").isNotNull() & (F.col("total_records") > 0), availability)
     performance = F.when(F.col("avg_output").isNotNull() & F.col("p95").isNotNull(), performance)
     scored = with_p95.select(
-        "machine_name", availability.alias("availability"), performance.alias("performance"), quality.alias("quality")
+        key, availability.alias("availability"), performance.alias("performance"), quality.alias("quality")
     )
     return scored.withColumn(
         "oee_pct", rounded_half_even(F.col("availability") * F.col("performance") * F.col("quality") * 100, 2)

@@ -212,12 +212,22 @@ def boosted_pipeline(features: Sequence[str], label: str, params: BoostParams =
     return Pipeline(stages=[*_assembler(features), _named_outputs(boosted)])
 
 
-def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
-    """Fit with the training rows persisted, so their lineage runs once."""
+def canonical_layout(df: DataFrame, key: str = "reading_id") -> DataFrame:
+    """Rows hash-partitioned and sorted on the key, whatever order they arrived in.
+
+    MLlib samples rows per partition in row order (bagging, subsampling), so a
+    fixed layout makes a fit with a fixed seed reproducible.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return df.repartition(n, key).sortWithinPartitions(key)
+
+
+def fit(pipeline: Pipeline, train: DataFrame, key: str = "reading_id") -> PipelineModel:
+    """Fit on a canonical layout of the training rows, persisted so their lineage runs once."""
     from fleetlens.session import work_dir
 
     work_dir(train.sparkSession)
-    cached = train.persist()
+    cached = (canonical_layout(train, key) if key in train.columns else train).persist()
     try:
         return pipeline.fit(cached)
     finally:

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import features
+from fleetlens.schema import READINGS_SCHEMA, SENSORS
 from fleetlens.session import new_output_dir
 from fleetlens.sources import tables
 
 
 def ratio_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = features.ratio_features(tables.readings(spark, tables_dir))
+    out = features.ratio_features(tables.readings(spark, tables_dir, SENSORS))
     return out.select("reading_id", "temp_vib_ratio", "power_approx", "efficiency_index")
 
 
@@ -21,20 +22,21 @@ def compact_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def live_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    readings = tables.readings(spark, tables_dir)
+    readings = tables.readings(spark, tables_dir, SENSORS)
     out = features.live_features(readings)
     return out.select("reading_id", "temp_vib_ratio", "power_approx", "efficiency_index", "temp_zscore", "vib_zscore")
 
 
 def clamp_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = features.clamp_sensors(tables.readings(spark, tables_dir))
+    out = features.clamp_sensors(tables.readings(spark, tables_dir, SENSORS))
     return out.select(
         "reading_id", "temperature_c", "vibration_mms", "pressure_bar", "current_a", "cycle_time_s", "output_rate_uph"
     )
 
 
 def rolling_zscores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = features.rolling_zscores(tables.readings(spark, tables_dir))
+    columns = ["timestamp", "machine_id", "temperature_c", "vibration_mms"]
+    out = features.rolling_zscores(tables.readings(spark, tables_dir, columns))
     return out.select("reading_id", "machine_id", "temp_zscore", "vib_zscore")
 
 
@@ -43,12 +45,14 @@ def order_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.normalize_layout(tables.readings(spark, tables_dir))
+    columns = ["timestamp", "machine_id", "temperature_c", "pressure_bar", "cycle_time_s", "output_rate_uph", "fault_flag"]
+    return features.normalize_layout(tables.readings(spark, tables_dir, columns))
 
 
 def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feature table every model and report starts from (not written)."""
-    return features.build_feature_table(tables.readings(spark, tables_dir))
+    columns = [c for c in READINGS_SCHEMA.fieldNames() if c != "ingested_at"]
+    return features.build_feature_table(tables.readings(spark, tables_dir, columns))
 
 
 def build_feature_table(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -66,15 +70,9 @@ def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.assemble_features(feature_table(spark, tables_dir))
 
 
-def readings_with_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feature table restricted to readings with every sensor present."""
-    table = feature_table(spark, tables_dir)
-    return table.where(F.col("temperature_c").isNotNull())
-
-
 def rule_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rule baseline per reading: 1 when any safety threshold is broken, else 0."""
     from fleetlens.functions.rules import rule_fires
 
-    readings = tables.readings(spark, tables_dir)
+    readings = tables.readings(spark, tables_dir, SENSORS)
     return readings.select("reading_id", rule_fires().cast("int").alias("rule_flag"))

@@ -8,7 +8,6 @@ whether to show, write or count the result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetlens.operators import fleet, workflow
 from fleetlens.session import new_output_dir
@@ -20,16 +19,19 @@ EXAMPLE_MACHINE_NAMES = ["Conveyor_0000001", "Lathe_0000002", "press_0000003"]
 
 def filter_machines(spark: SparkSession, tables_dir: str, names: list[str] | None = EXAMPLE_MACHINE_NAMES) -> DataFrame:
     """Readings of the chosen machines (exact names): reading_id, timestamp, machine_name."""
-    readings = tables.readings(spark, tables_dir)
+    readings = tables.readings(spark, tables_dir, ["timestamp", "machine_name"])
     return fleet.filter_machines(readings, names).select("reading_id", "timestamp", "machine_name")
 
 
+SUMMARY_COLUMNS = ["machine_name", "fault_flag", "temperature_c", "vibration_mms", "output_rate_uph"]
+
+
 def machine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fleet.machine_summary(tables.readings(spark, tables_dir))
+    return fleet.machine_summary(tables.readings(spark, tables_dir, SUMMARY_COLUMNS))
 
 
 def fleet_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fleet.fleet_kpis(tables.readings(spark, tables_dir))
+    return fleet.fleet_kpis(tables.readings(spark, tables_dir, ["fault_flag", "output_rate_uph"]))
 
 
 def list_machines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,15 +39,16 @@ def list_machines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def output_timeseries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fleet.output_timeseries(tables.readings(spark, tables_dir))
+    return fleet.output_timeseries(tables.readings(spark, tables_dir, ["timestamp", "machine_name", "output_rate_uph"]))
 
 
 def sensor_distribution(spark: SparkSession, tables_dir: str, sensor: str = "temperature_c") -> DataFrame:
-    return fleet.sensor_distribution(tables.readings(spark, tables_dir), sensor)
+    return fleet.sensor_distribution(tables.readings(spark, tables_dir, ["machine_name", "fault_flag", sensor]), sensor)
 
 
 def decode_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fleet.decode_faults(tables.readings(spark, tables_dir), tables.fault_codes(spark, tables_dir))
+    readings = tables.readings(spark, tables_dir, ["machine_name", "fault_code", "fault_flag"])
+    return fleet.decode_faults(readings, tables.fault_codes(spark, tables_dir))
 
 
 def fault_type_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,19 +60,19 @@ def fault_types_by_machine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fleet_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fleet.fleet_capacity(tables.readings(spark, tables_dir))
+    return fleet.fleet_capacity(tables.readings(spark, tables_dir, ["output_rate_uph"]))
 
 
 def approx_fleet_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fleet.approx_fleet_capacity(tables.readings(spark, tables_dir))
+    return fleet.approx_fleet_capacity(tables.readings(spark, tables_dir, ["output_rate_uph"]))
 
 
 def approx_sensor_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fleet.approx_sensor_quartiles(tables.readings(spark, tables_dir))
+    return fleet.approx_sensor_quartiles(tables.readings(spark, tables_dir, ["machine_name", "temperature_c"]))
 
 
 def _summary_and_p95(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    readings = tables.readings(spark, tables_dir)
+    readings = tables.readings(spark, tables_dir, SUMMARY_COLUMNS)
     return fleet.machine_summary(readings), fleet.fleet_capacity(readings)
 
 
@@ -107,7 +110,8 @@ def compact_machine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def machine_type_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fleet.machine_type_summary(tables.readings(spark, tables_dir), tables.machines(spark, tables_dir))
+    readings = tables.readings(spark, tables_dir, ["machine_id", "fault_flag", "output_rate_uph"])
+    return fleet.machine_type_summary(readings, tables.machines(spark, tables_dir))
 
 
 def fleet_optimizer(readings: DataFrame, fault_threshold: float = 15.0) -> tuple[DataFrame, DataFrame]:
@@ -139,7 +143,7 @@ def fleet_optimizer_report(spark: SparkSession, tables_dir: str, suggestions_dir
     Returns the per-machine report.  The suggestions go to ``suggestions_dir``
     (a fresh folder under the work folder by default).
     """
-    report, suggestions = fleet_optimizer(tables.readings(spark, tables_dir))
+    report, suggestions = fleet_optimizer(tables.readings(spark, tables_dir, SUMMARY_COLUMNS))
     target = suggestions_dir or new_output_dir(spark, "workflow_suggestions")
     suggestions.write.mode("overwrite").parquet(target)
     return report
@@ -150,6 +154,13 @@ def fleet_optimizer_suggestions(readings: DataFrame) -> DataFrame:
     return fleet_optimizer(readings)[1]
 
 
-def readings_with_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Readings that carry a machine name (used by several reports)."""
-    return tables.readings(spark, tables_dir).where(F.col("machine_name").isNotNull())
+def compact_oee_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """OEE per machine from compact-layout readings (key machine_id, the machine's name).
+
+    Same factors as ``oee_report``: the compact summary's rounded values and
+    the exact 95th percentile of output_rate over all compact rows.
+    """
+    compact = tables.compact_readings(spark, tables_dir)
+    summary = fleet.compact_machine_summary(compact)
+    p95 = fleet.fleet_capacity(compact, output_col="output_rate")
+    return fleet.oee_report(summary, p95, key="machine_id")

@@ -25,6 +25,7 @@ from fleetlens.session import new_output_dir, stable_dir, work_dir
 from fleetlens.sources import tables
 
 FOREST_NAME = "fault_model"
+_NORMALIZE_COLUMNS = ["timestamp", "machine_id", "temperature_c", "pressure_bar", "cycle_time_s", "output_rate_uph", "fault_flag"]
 COMPACT_MODELS = ("lr", "rf", "xgb")
 
 
@@ -51,8 +52,8 @@ def full_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compact_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings in compact names with compact features, eligible rows only, with is_test."""
-    compact = features.compact_features(features.normalize_layout(tables.readings(spark, tables_dir)))
-    names = tables.readings(spark, tables_dir).select("reading_id", "machine_name")
+    compact = features.compact_features(features.normalize_layout(tables.readings(spark, tables_dir, _NORMALIZE_COLUMNS)))
+    names = tables.readings(spark, tables_dir, ["machine_name"])
     eligible = training.eligible_rows(compact, COMPACT_FEATURES, "failure").join(names, "reading_id")
     return _checkpointed(training.stratified_split(eligible, label="failure"))
 
@@ -185,13 +186,13 @@ def score_readings_batch(spark: SparkSession, tables_dir: str, target: str | Non
 
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    readings = tables.readings(spark, tables_dir)
+    readings = tables.readings(spark, tables_dir, ["fault_flag", *SENSORS])
     eligible = training.eligible_rows(readings, SENSORS, "fault_flag").select("reading_id", "fault_flag")
     return training.stratified_split(eligible).select("reading_id", "fault_flag", "is_test")
 
 
 def _sensor_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    readings = tables.readings(spark, tables_dir)
+    readings = tables.readings(spark, tables_dir, ["fault_flag", *SENSORS])
     eligible = training.eligible_rows(readings, SENSORS, "fault_flag").select("reading_id", "fault_flag", *SENSORS)
     return training.stratified_split(eligible)
 
@@ -278,8 +279,8 @@ def run_model_comparison(spark: SparkSession, tables_dir: str, models=COMPACT_MO
         "model string, n_test long, f1 double, roc_auc double, is_best boolean",
     )
     best_model = training.load_model(spark, model_path(spark, tables_dir, f"compact_{best}"))
-    everything = features.compact_features(features.normalize_layout(tables.readings(spark, tables_dir)))
-    names = tables.readings(spark, tables_dir).select("reading_id", "machine_name")
+    everything = features.compact_features(features.normalize_layout(tables.readings(spark, tables_dir, _NORMALIZE_COLUMNS)))
+    names = tables.readings(spark, tables_dir, ["machine_name"])
     scored = training.score(best_model, everything.join(names, "reading_id"), "p").where(F.col("p").isNotNull())
     return Comparison(results, best, risk.worst_risk_decisions(scored), risk.risk_bottlenecks(scored))
 
@@ -291,3 +292,17 @@ def train_and_compare_models(spark: SparkSession, tables_dir: str, report_dir: s
     comparison.worst_risk.write.mode("overwrite").parquet(f"{out}/worst_risk_decisions")
     comparison.risk_bottlenecks.write.mode("overwrite").parquet(f"{out}/risk_bottlenecks")
     return comparison.results
+
+
+def forest_classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-class report of the saved forest on its stratified hold-out, predicting a fault at p > 0.5."""
+    model = saved_forest(spark, tables_dir)
+    test = full_split(spark, tables_dir).where(F.col("is_test"))
+    scored = training.score(model, test).select("fault_flag", "probability")
+    counts = metrics.confusion_counts(scored, "fault_flag", (F.col("probability") > 0.5).cast("int"))
+    return metrics.classification_report(counts)
+
+
+def best_model_risk_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each machine's worst-risk decision from the best compact-feature model, scored on all readings."""
+    return run_model_comparison(spark, tables_dir).worst_risk

@@ -20,7 +20,8 @@ VERSIONS = ("fm-2024.03", "fm-2024.04")
 
 def scored_readings(spark: SparkSession, tables_dir: str, model_version: str = DEFAULT_VERSION) -> DataFrame:
     """One version's scores joined to their readings, with the rule baseline's flag."""
-    joined = risk.join_scores(tables.scores(spark, tables_dir, model_version), tables.readings(spark, tables_dir))
+    readings = tables.readings(spark, tables_dir, ["machine_name", "fault_flag", *SENSORS])
+    joined = risk.join_scores(tables.scores(spark, tables_dir, model_version), readings)
     return joined.withColumn("rule", rule_fires().cast("int"))
 
 
@@ -100,7 +101,7 @@ def prediction_kpis(spark: SparkSession, tables_dir: str, model_version: str = D
 
 def compare_with_rules(spark: SparkSession, tables_dir: str, model_version: str = DEFAULT_VERSION) -> DataFrame:
     """Rule F1 on all labelled readings beside the logged model's F1 on the stratified hold-out."""
-    readings = tables.readings(spark, tables_dir).withColumn("rule", rule_fires().cast("int"))
+    readings = tables.readings(spark, tables_dir, ["fault_flag", *SENSORS]).withColumn("rule", rule_fires().cast("int"))
     eligible = training.eligible_rows(readings, SENSORS, "fault_flag").select("reading_id", "fault_flag")
     test_rows = training.stratified_split(eligible).where(F.col("is_test"))
     model_rows = test_rows.join(tables.scores(spark, tables_dir, model_version), "reading_id")
@@ -115,7 +116,7 @@ def model_version_comparison(spark: SparkSession, tables_dir: str, versions=VERS
     common = log.groupBy("reading_id").agg(F.countDistinct("model_version").alias("_v")).where(
         F.col("_v") == len(versions)
     )
-    labels = tables.readings(spark, tables_dir).where(F.col("fault_flag").isNotNull()).select("reading_id", "fault_flag")
+    labels = tables.readings(spark, tables_dir, ["fault_flag"]).where(F.col("fault_flag").isNotNull())
     both = (
         log.join(common.select("reading_id"), "reading_id", "left_semi")
         .join(labels, "reading_id")

@@ -37,5 +37,11 @@ def upsert_readings(
 def export_readings_csv(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Export the readings as CSV and return the exported rows read back as text."""
     out = target or new_output_dir(spark, "readings_csv")
-    ingest.export_readings_csv(tables.readings(spark, tables_dir), out)
+    ingest.export_readings_csv(tables.readings(spark, tables_dir, ingest.CSV_COLUMNS), out)
     return ingest.read_exported_csv(spark, out)
+
+
+def ingest_quarantine(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """The readings the ingest job sets aside (no machine_id), one per reading_id, with the reason."""
+    out = target or new_output_dir(spark, "ingest_sensor_readings")
+    return ingest.ingest_sensor_readings(spark, tables.table_path(tables_dir, "sensor_readings"), out).quarantine

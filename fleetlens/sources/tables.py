@@ -4,13 +4,15 @@ Each table is ``<folder>/<name>.parquet`` (a file or a folder of parts).  The
 readers apply the cleaning every report relies on:
 
 * readings and payloads carry resent copies; rows sharing the key are
-  identical, so one row per key is kept (a hash aggregate on a
-  high-cardinality key: no hot partition even when one machine dominates);
+  identical, so one row per key is kept (a hash aggregate keyed by the
+  reading: no hot partition even when one machine dominates);
 * a NaN sensor is turned into null, so a NaN never passes a threshold test.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,14 +37,21 @@ def clean_sensors(df: DataFrame, sensors=SENSORS) -> DataFrame:
     return df.withColumns({s: nan_to_null(s) for s in present})
 
 
-def unique_readings(df: DataFrame) -> DataFrame:
-    """One row per reading_id (resent copies are identical) with NaN sensors as null."""
-    return clean_sensors(df.dropDuplicates(["reading_id"]))
+def unique_readings(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per reading_id with the given columns (all by default), NaN sensors as null.
+
+    Resent copies are identical, so the distinct rows of (reading_id,
+    columns) are the readings.  A distinct is a hash aggregate on the
+    projected columns: only those columns are read and shuffled, and filters
+    on any of them are pushed below it, into the Parquet scan.
+    """
+    wanted = list(dict.fromkeys(["reading_id", *(columns if columns is not None else df.columns)]))
+    return clean_sensors(df.select(*wanted).distinct())
 
 
-def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The full-layout readings, each reading_id once, NaN as null."""
-    return unique_readings(read_table(spark, tables_dir, "sensor_readings"))
+def readings(spark: SparkSession, tables_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The full-layout readings, each reading_id once, NaN as null; optionally only some columns."""
+    return unique_readings(read_table(spark, tables_dir, "sensor_readings"), columns)
 
 
 def raw_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,8 +81,8 @@ def scores(spark: SparkSession, tables_dir: str, model_version: str = "fm-2024.0
 
 
 def payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Received payloads, each payload_id once."""
-    return read_table(spark, tables_dir, "payloads").dropDuplicates(["payload_id"])
+    """Received payloads, each payload_id once (resent copies are identical rows)."""
+    return read_table(spark, tables_dir, "payloads").distinct()
 
 
 def machines(spark: SparkSession, tables_dir: str) -> DataFrame:
