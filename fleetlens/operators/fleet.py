@@ -182,10 +182,8 @@ def fault_type_breakdown(decoded: DataFrame) -> DataFrame:
     counts = decoded.where(F.col("fault_type").isNotNull()).groupBy("fault_type").agg(
         F.count(F.lit(1)).alias("n_faults")
     )
-    total = counts.agg(F.sum("n_faults").alias("_total"))
-    return counts.crossJoin(F.broadcast(total)).select(
-        "fault_type", "n_faults", (F.col("n_faults") * 100.0 / F.col("_total")).alias("share_pct")
-    )
+    total = counts.agg(F.sum("n_faults")).scalar()
+    return counts.select("fault_type", "n_faults", (F.col("n_faults") * 100.0 / total).alias("share_pct"))
 
 
 def fault_types_by_machine(decoded: DataFrame) -> DataFrame:
@@ -200,8 +198,7 @@ def fault_types_by_machine(decoded: DataFrame) -> DataFrame:
 def fleet_capacity(readings: DataFrame, output_col: str = "output_rate_uph", q: float = 0.95) -> DataFrame:
     """One row: the exact linearly interpolated 95th percentile of output (null without values)."""
     quant = exact_quantiles(readings.select(output_col), output_col, {"p95": q}, count_col=None)
-    one_row = readings.sparkSession.range(1).select(F.lit(1).alias("_k"))
-    return one_row.join(quant.withColumn("_k", F.lit(1)), "_k", "left").select(F.col("p95").cast("double"))
+    return readings.sparkSession.range(1).select(quant.select(F.col("p95").cast("double")).scalar().alias("p95"))
 
 
 def approx_fleet_capacity(readings: DataFrame, output_col: str = "output_rate_uph", accuracy: int = 10000) -> DataFrame:
@@ -231,15 +228,14 @@ def fleet_deviation(summary: DataFrame) -> DataFrame:
     rows; with one machine the deviation is null.
     """
     fleet = summary.agg(
-        F.avg("avg_output").alias("fleet_mean"), F.stddev_samp("avg_output").alias("fleet_std")
-    )
-    return summary.crossJoin(F.broadcast(fleet)).select(
+        F.struct(F.avg("avg_output").alias("mean"), F.stddev_samp("avg_output").alias("std"))
+    ).scalar()
+    return summary.select(
         "machine_name",
         "avg_output",
-        "fleet_mean",
-        "fleet_std",
-        ((F.col("avg_output") - F.col("fleet_mean")) / (F.col("fleet_std") + 1e-6)).alias("output_deviation"),
-    )
+        fleet["mean"].alias("fleet_mean"),
+        fleet["std"].alias("fleet_std"),
+    ).withColumn("output_deviation", (F.col("avg_output") - F.col("fleet_mean")) / (F.col("fleet_std") + 1e-6))
 
 
 def detect_bottlenecks(summary: DataFrame, fault_threshold: float = 15.0, deviation_limit: float = -1.5) -> DataFrame:
@@ -276,7 +272,7 @@ def oee_report(
     )
     performance = F.least(F.greatest(F.try_divide(F.col("avg_output"), F.col("p95")), F.lit(0.0)), F.lit(1.0))
     quality = 1 - F.col("fault_rate_pct") / 100
-    with_p95 = summary.crossJoin(F.broadcast(p95.select("p95")))
+    with_p95 = summary.withColumn("p95", p95.select("p95").scalar())
     # least/greatest skip nulls, so a null input is carried through explicitly.
     availability = F.when(F.col("fault_count").isNotNull() & (F.col("total_records") > 0), availability)
     performance = F.when(F.col("avg_output").isNotNull() & F.col("p95").isNotNull(), performance)

@@ -121,7 +121,8 @@ def compare_with_rules(rule_rows: DataFrame, model_rows: DataFrame, label: str =
             "model_f1"
         ),
     )
-    return rule_side.crossJoin(model_side).select("n_rule", "rule_f1", "n_model", "model_f1")
+    model = model_side.select(F.struct("n_model", "model_f1")).scalar()
+    return rule_side.select("n_rule", "rule_f1", model["n_model"].alias("n_model"), model["model_f1"].alias("model_f1"))
 
 
 def version_comparison(both: DataFrame, label: str = "fault_flag", p_col: str = "p", high: float = 0.7) -> DataFrame:

@@ -162,7 +162,10 @@ def exact_quantiles(
     per_q = per_q.withColumn("_val", F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac"))
     result = per_q.groupBy(*group_cols).pivot("_q", list(quantiles)).agg(F.first("_val"))
     if count_col:
-        result = _null_safe_join(result, sizes.withColumnRenamed("_n", count_col), list(group_cols)) if group_cols else result.crossJoin(sizes.withColumnRenamed("_n", count_col))
+        if group_cols:
+            result = _null_safe_join(result, sizes.withColumnRenamed("_n", count_col), list(group_cols))
+        else:
+            result = result.withColumn(count_col, sizes.select("_n").scalar())
     return result
 
 

@@ -128,8 +128,8 @@ def risk_bottlenecks(scored: DataFrame, p_col: str = "p", factor: float = 1.5) -
     per_machine = scored.where(F.col("machine_name").isNotNull()).groupBy("machine_name").agg(
         F.avg(p_col).alias("avg_risk")
     )
-    fleet = per_machine.agg(F.avg("avg_risk").alias("fleet_avg_risk"))
-    flagged = per_machine.crossJoin(F.broadcast(fleet)).withColumn(
+    fleet_avg = per_machine.agg(F.avg("avg_risk")).scalar()
+    flagged = per_machine.withColumn("fleet_avg_risk", fleet_avg).withColumn(
         "needs_capacity", F.coalesce(F.col("avg_risk") > factor * F.col("fleet_avg_risk"), F.lit(False))
     )
     ranked = row_positions(flagged, [F.col("avg_risk").desc_nulls_last(), F.col("machine_name").asc()], out="_pos")

@@ -96,8 +96,7 @@ def stratified_split(
     frac = Fraction(test_fraction).limit_denominator(10**6)
     num, den = frac.numerator, frac.denominator
     counts = eligible.groupBy(label).agg(F.count(F.lit(1)).alias("_nl"))
-    total = counts.agg(F.sum("_nl").alias("_n"))
-    seats = counts.crossJoin(total)
+    seats = counts.withColumn("_n", counts.agg(F.sum("_nl")).scalar())
     seats = seats.withColumn("_t", F.floor((F.col("_n") * num + (den - 1)) / den).cast("long"))
     seats = seats.withColumn("_quota", F.col("_t") * F.col("_nl"))
     seats = seats.withColumn("_floor", F.floor(F.col("_quota") / F.col("_n")).cast("long")).withColumn(
@@ -124,14 +123,13 @@ def standardize_features(split: DataFrame, features: Sequence[str] = SENSORS) ->
     """Replace each feature by (x - train mean) / train sample deviation, 0 when that deviation is 0."""
     train = split.where(~F.col("is_test"))
     stats = train.agg(
-        *[F.avg(f).alias(f"_m_{f}") for f in features], *[F.stddev_samp(f).alias(f"_s_{f}") for f in features]
-    )
-    joined = split.crossJoin(F.broadcast(stats))
+        F.struct(*[F.avg(f).alias(f"m_{f}") for f in features], *[F.stddev_samp(f).alias(f"s_{f}") for f in features])
+    ).scalar()
     scaled = {
-        f: F.when(F.col(f"_s_{f}") == 0, F.lit(0.0)).otherwise((F.col(f) - F.col(f"_m_{f}")) / F.col(f"_s_{f}"))
+        f: F.when(stats[f"s_{f}"] == 0, F.lit(0.0)).otherwise((F.col(f) - stats[f"m_{f}"]) / stats[f"s_{f}"])
         for f in features
     }
-    return joined.withColumns(scaled).drop(*[c for c in joined.columns if c.startswith("_m_") or c.startswith("_s_")])
+    return split.withColumns(scaled)
 
 
 def class_weights(train: DataFrame, label: str = "fault_flag", fault_weight: float = 10.0) -> DataFrame:

@@ -62,20 +62,21 @@ def bottleneck_actions(
 def best_routing_target(bottlenecks: DataFrame) -> DataFrame:
     """The healthy machine with the highest output, when at least two machines are healthy.
 
-    One aggregate finds both the healthy count and the best machine
-    (``min_by`` on highest output, then smallest name), so no sort is needed.
+    One aggregate finds both the healthy count and the best machine (the
+    smallest of (-output, name)), so no sort is needed.  Machines without an
+    output cannot be picked, but still count as healthy.
     """
     healthy = bottlenecks.where(~F.col("is_bottleneck"))
-    # Machines without an output cannot be picked, but still count as healthy.
-    candidates = healthy.where(F.col("avg_output").isNotNull())
-    best = healthy.agg(F.count(F.lit(1)).alias("_healthy")).crossJoin(
-        candidates.agg(
-            F.min_by(
-                F.struct("machine_name", "avg_output", "fault_rate_pct"),
-                F.struct((-F.col("avg_output")).alias("_neg_out"), F.col("machine_name")),
-            ).alias("_best")
-        )
+    candidate = F.when(
+        F.col("avg_output").isNotNull(),
+        F.struct(
+            (-F.col("avg_output")).alias("_neg_out"),
+            F.col("machine_name"),
+            F.col("avg_output"),
+            F.col("fault_rate_pct"),
+        ),
     )
+    best = healthy.agg(F.count(F.lit(1)).alias("_healthy"), F.min(candidate).alias("_best"))
     chosen = best.where((F.col("_healthy") >= 2) & F.col("_best").isNotNull())
     reason = F.concat(
         F.lit("Highest output ("),
@@ -95,8 +96,8 @@ def best_routing_target(bottlenecks: DataFrame) -> DataFrame:
 def suggest_workflow(bottlenecks: DataFrame) -> DataFrame:
     """Bottleneck actions in order, then the best routing target one position after them."""
     actions = bottleneck_actions(bottlenecks)
-    count = bottlenecks.agg(F.count_if(F.col("is_bottleneck")).alias("_nb"))
-    routing = best_routing_target(bottlenecks).crossJoin(F.broadcast(count)).select(
-        (F.col("_nb") + 1).cast("int").alias("position"), "machine", "priority", "reasons", "actions"
+    flagged = bottlenecks.agg(F.count_if(F.col("is_bottleneck"))).scalar()
+    routing = best_routing_target(bottlenecks).select(
+        (flagged + 1).cast("int").alias("position"), "machine", "priority", "reasons", "actions"
     )
     return actions.unionByName(routing)

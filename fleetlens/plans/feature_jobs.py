@@ -12,22 +12,26 @@ from fleetlens.sources import tables
 
 
 def ratio_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three ratio features of each reading."""
     out = features.ratio_features(tables.readings(spark, tables_dir, SENSORS))
     return out.select("reading_id", "temp_vib_ratio", "power_approx", "efficiency_index")
 
 
 def compact_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two ratio features of each compact reading (every row kept)."""
     out = features.compact_features(tables.compact_readings(spark, tables_dir))
     return out.select("timestamp", "machine_id", "temp_press_ratio", "efficiency")
 
 
 def live_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features of readings scored without history: ratios, and both z-scores 0."""
     readings = tables.readings(spark, tables_dir, SENSORS)
     out = features.live_features(readings)
     return out.select("reading_id", "temp_vib_ratio", "power_approx", "efficiency_index", "temp_zscore", "vib_zscore")
 
 
 def clamp_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sensor clipped into its plausible range."""
     out = features.clamp_sensors(tables.readings(spark, tables_dir, SENSORS))
     return out.select(
         "reading_id", "temperature_c", "vibration_mms", "pressure_bar", "current_a", "cycle_time_s", "output_rate_uph"
@@ -35,16 +39,19 @@ def clamp_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rolling_zscores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Temperature and vibration z-scores against each machine's last 50 readings in time order."""
     columns = ["timestamp", "machine_id", "temperature_c", "vibration_mms"]
     out = features.rolling_zscores(tables.readings(spark, tables_dir, columns))
     return out.select("reading_id", "machine_id", "temp_zscore", "vib_zscore")
 
 
 def order_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compact readings numbered from 0 in full sort order."""
     return features.order_compact_readings(tables.compact_readings(spark, tables_dir))
 
 
 def normalize_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full-layout readings under compact column names."""
     columns = ["timestamp", "machine_id", "temperature_c", "pressure_bar", "cycle_time_s", "output_rate_uph", "fault_flag"]
     return features.normalize_layout(tables.readings(spark, tables_dir, columns))
 
@@ -67,6 +74,7 @@ def build_feature_table(spark: SparkSession, tables_dir: str, output_dir: str |
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each complete reading as its ordered eleven-feature array and label."""
     return features.assemble_features(feature_table(spark, tables_dir))
 
 

@@ -27,47 +27,58 @@ SUMMARY_COLUMNS = ["machine_name", "fault_flag", "temperature_c", "vibration_mms
 
 
 def machine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per machine: labelled readings, faults, fault rate and mean temperature, vibration and output (2 decimals, half to even)."""
     return fleet.machine_summary(tables.readings(spark, tables_dir, SUMMARY_COLUMNS))
 
 
 def fleet_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row of fleet headline numbers: readings, faults, fault percentage and mean output."""
     return fleet.fleet_kpis(tables.readings(spark, tables_dir, ["fault_flag", "output_rate_uph"]))
 
 
 def list_machines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct machine names in code-point order with their 1-based position."""
     return fleet.list_machines(tables.raw_readings(spark, tables_dir))
 
 
 def output_timeseries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean output per machine at each exact reading time."""
     return fleet.output_timeseries(tables.readings(spark, tables_dir, ["timestamp", "machine_name", "output_rate_uph"]))
 
 
 def sensor_distribution(spark: SparkSession, tables_dir: str, sensor: str = "temperature_c") -> DataFrame:
+    """Box-plot statistics of one sensor per machine and fault flag."""
     return fleet.sensor_distribution(tables.readings(spark, tables_dir, ["machine_name", "fault_flag", sensor]), sensor)
 
 
 def decode_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recorded faults with the name of their fault code (null for unknown codes)."""
     readings = tables.readings(spark, tables_dir, ["machine_name", "fault_code", "fault_flag"])
     return fleet.decode_faults(readings, tables.fault_codes(spark, tables_dir))
 
 
 def fault_type_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Faults per named type with each type's share of them."""
     return fleet.fault_type_breakdown(decode_faults(spark, tables_dir))
 
 
 def fault_types_by_machine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Faults per machine and named type."""
     return fleet.fault_types_by_machine(decode_faults(spark, tables_dir))
 
 
 def fleet_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact linearly interpolated 95th percentile of output over all readings."""
     return fleet.fleet_capacity(tables.readings(spark, tables_dir, ["output_rate_uph"]))
 
 
 def approx_fleet_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 95th percentile of output with a bounded rank error."""
     return fleet.approx_fleet_capacity(tables.readings(spark, tables_dir, ["output_rate_uph"]))
 
 
 def approx_sensor_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate temperature quartiles per machine with a bounded rank error and exact counts."""
     return fleet.approx_sensor_quartiles(tables.readings(spark, tables_dir, ["machine_name", "temperature_c"]))
 
 
@@ -77,39 +88,48 @@ def _summary_and_p95(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, D
 
 
 def oee_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Availability, performance, quality and OEE per machine from its rounded summary and the fleet p95."""
     summary, p95 = _summary_and_p95(spark, tables_dir)
     return fleet.oee_report(summary, p95)
 
 
 def format_oee(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The OEE report as display strings with percent signs."""
     return fleet.format_oee(oee_report(spark, tables_dir))
 
 
 def fleet_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each machine's mean output against the fleet, in fleet standard deviations."""
     return fleet.fleet_deviation(machine_summary(spark, tables_dir))
 
 
 def detect_bottlenecks(spark: SparkSession, tables_dir: str, fault_threshold: float = 15.0) -> DataFrame:
+    """The machine summary with output deviation and the bottleneck flag."""
     return fleet.detect_bottlenecks(machine_summary(spark, tables_dir), fault_threshold).drop("fleet_mean")
 
 
 def bottleneck_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bottleneck machines, worst fault rate first, with priority, reasons and standard actions."""
     return workflow.bottleneck_actions(fleet.detect_bottlenecks(machine_summary(spark, tables_dir)))
 
 
 def best_routing_target(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The healthy machine with the highest output, when at least two are healthy."""
     return workflow.best_routing_target(fleet.detect_bottlenecks(machine_summary(spark, tables_dir)))
 
 
 def suggest_workflow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bottleneck actions followed by the best routing target."""
     return workflow.suggest_workflow(fleet.detect_bottlenecks(machine_summary(spark, tables_dir)))
 
 
 def compact_machine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-machine summary of compact-layout readings."""
     return fleet.compact_machine_summary(tables.compact_readings(spark, tables_dir))
 
 
 def machine_type_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fault rate and mean output per machine type, joined to the fleet register."""
     readings = tables.readings(spark, tables_dir, ["machine_id", "fault_flag", "output_rate_uph"])
     return fleet.machine_type_summary(readings, tables.machines(spark, tables_dir))
 

@@ -61,7 +61,7 @@ def compact_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _holdout_metrics(test_scores: DataFrame, label: str) -> DataFrame:
     counts = metrics.confusion_counts(test_scores, label, (F.col("probability") > 0.5).cast("int"))
     auc = metrics.roc_auc(test_scores, label=label, p_col="probability")
-    return counts.crossJoin(auc)
+    return counts.withColumn("auc", auc.select("auc").scalar())
 
 
 @dataclass
@@ -87,16 +87,20 @@ def run_fault_forest(
     test_scores = _checkpointed(test_scores.select("reading_id", "fault_flag", "probability"))
     held = _holdout_metrics(test_scores, "fault_flag")
     rule_side = split.agg(
-        metrics.f1_expr(
-            F.count_if((F.col("fault_flag") == 1) & (F.col("rule") == 1)),
-            F.count_if((F.col("fault_flag") == 0) & (F.col("rule") == 1)),
-            F.count_if((F.col("fault_flag") == 1) & (F.col("rule") == 0)),
-        ).alias("rule_f1"),
-        F.count_if(~F.col("is_test")).alias("n_train"),
-        F.count_if(F.col("is_test")).alias("n_test"),
-    )
+        F.struct(
+            metrics.f1_expr(
+                F.count_if((F.col("fault_flag") == 1) & (F.col("rule") == 1)),
+                F.count_if((F.col("fault_flag") == 0) & (F.col("rule") == 1)),
+                F.count_if((F.col("fault_flag") == 1) & (F.col("rule") == 0)),
+            ).alias("rule_f1"),
+            F.count_if(~F.col("is_test")).alias("n_train"),
+            F.count_if(F.col("is_test")).alias("n_test"),
+        )
+    ).scalar()
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
-    summary = held.crossJoin(rule_side).select(
+    summary = held.withColumns(
+        {"rule_f1": rule_side["rule_f1"], "n_train": rule_side["n_train"], "n_test": rule_side["n_test"]}
+    ).select(
         "n_train",
         "n_test",
         F.coalesce(F.try_divide(tp.cast("double"), tp + fp), F.lit(0.0)).alias("precision"),
@@ -137,6 +141,7 @@ def train_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six largest impurity importances of the saved forest."""
     return training.feature_importances(spark, saved_forest(spark, tables_dir), top=6)
 
 
@@ -186,6 +191,7 @@ def score_readings_batch(spark: SparkSession, tables_dir: str, target: str | Non
 
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exact 80/20 stratified split of complete readings, seed 42."""
     readings = tables.readings(spark, tables_dir, ["fault_flag", *SENSORS])
     eligible = training.eligible_rows(readings, SENSORS, "fault_flag").select("reading_id", "fault_flag")
     return training.stratified_split(eligible).select("reading_id", "fault_flag", "is_test")
@@ -198,11 +204,13 @@ def _sensor_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sensors centred and scaled with training-row statistics."""
     scaled = training.standardize_features(_sensor_split(spark, tables_dir), SENSORS)
     return scaled.select("reading_id", *SENSORS)
 
 
 def class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Balanced and boosting weights per label from the training rows."""
     train = _sensor_split(spark, tables_dir).where(~F.col("is_test"))
     return training.class_weights(train, "fault_flag")
 
@@ -240,11 +248,13 @@ def _compact_test_scores(model: PipelineModel, split: DataFrame) -> DataFrame:
 
 
 def train_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hold-out scores of the L2 logistic regression on the six compact features."""
     split = compact_split(spark, tables_dir)
     return _compact_test_scores(fit_compact_model(split, "lr"), split)
 
 
 def train_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hold-out scores of the gradient-boosted trees on the six compact features."""
     split = compact_split(spark, tables_dir)
     return _compact_test_scores(fit_compact_model(split, "xgb"), split)
 

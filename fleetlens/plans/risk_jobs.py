@@ -26,6 +26,7 @@ def scored_readings(spark: SparkSession, tables_dir: str, model_version: str = D
 
 
 def apply_safety_rules(spark: SparkSession, tables_dir: str, model_version: str = DEFAULT_VERSION) -> DataFrame:
+    """Logged scores lifted by the safety rules, and the resulting fault prediction."""
     decided = risk.apply_safety_rules(scored_readings(spark, tables_dir, model_version))
     return decided.select(
         "reading_id", F.col("p").alias("model_probability"), "final_probability", "fault_predicted"
@@ -33,11 +34,13 @@ def apply_safety_rules(spark: SparkSession, tables_dir: str, model_version: str
 
 
 def diagnose_fault(spark: SparkSession, tables_dir: str, model_version: str = DEFAULT_VERSION) -> DataFrame:
+    """The likely fault type of each predicted fault."""
     decided = risk.apply_safety_rules(scored_readings(spark, tables_dir, model_version))
     return risk.diagnose_fault(decided).select("reading_id", "fault_predicted", "fault_type")
 
 
 def attach_advice(spark: SparkSession, tables_dir: str, model_version: str = DEFAULT_VERSION) -> DataFrame:
+    """The ordered repair steps for each reading's diagnosed fault type."""
     decided = risk.apply_safety_rules(scored_readings(spark, tables_dir, model_version))
     diagnosed = risk.diagnose_fault(decided).select("reading_id", "fault_type")
     return risk.attach_advice(diagnosed, tables.repair_advice(spark, tables_dir)).select(
@@ -46,32 +49,39 @@ def attach_advice(spark: SparkSession, tables_dir: str, model_version: str = DEF
 
 
 def assess_readings(spark: SparkSession, tables_dir: str, model_version: str = DEFAULT_VERSION) -> DataFrame:
+    """The live verdict for each scored reading."""
     decided = risk.apply_safety_rules(scored_readings(spark, tables_dir, model_version))
     return risk.assess(decided).select("reading_id", "fault_predicted", "fault_probability", "fault_type", "risk_level")
 
 
 def risk_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The risk tier of every logged probability."""
     log = tables.prediction_log(spark, tables_dir)
     return risk.risk_level(log).select("reading_id", "model_version", "risk_level")
 
 
 def maintenance_decision(spark: SparkSession, tables_dir: str, model_version: str = DEFAULT_VERSION) -> DataFrame:
+    """Tier, action and message for every scored reading of a named machine."""
     return risk.maintenance_decision(scored_readings(spark, tables_dir, model_version))
 
 
 def machine_risk(spark: SparkSession, tables_dir: str, model_version: str = DEFAULT_VERSION) -> DataFrame:
+    """Mean risk and high-risk count per machine."""
     return risk.machine_risk(scored_readings(spark, tables_dir, model_version))
 
 
 def worst_risk_decisions(spark: SparkSession, tables_dir: str, model_version: str = DEFAULT_VERSION) -> DataFrame:
+    """Each machine's worst risk as a decision message."""
     return risk.worst_risk_decisions(scored_readings(spark, tables_dir, model_version))
 
 
 def risk_bottlenecks(spark: SparkSession, tables_dir: str, model_version: str = DEFAULT_VERSION) -> DataFrame:
+    """Machines ranked by mean risk, flagged far above the fleet's mean."""
     return risk.risk_bottlenecks(scored_readings(spark, tables_dir, model_version))
 
 
 def probability_histogram(spark: SparkSession, tables_dir: str, model_version: str = DEFAULT_VERSION) -> DataFrame:
+    """Counts of scores in 40 equal bins per true label."""
     return risk.probability_histogram(scored_readings(spark, tables_dir, model_version))
 
 
@@ -80,22 +90,27 @@ def _labelled(spark: SparkSession, tables_dir: str, model_version: str) -> DataF
 
 
 def confusion_matrix(spark: SparkSession, tables_dir: str, threshold: float = 0.5, model_version: str = DEFAULT_VERSION) -> DataFrame:
+    """Counts of true and false positives and negatives of logged predictions."""
     return metrics.confusion_matrix(_labelled(spark, tables_dir, model_version), threshold=threshold)
 
 
 def classification_report(spark: SparkSession, tables_dir: str, model_version: str = DEFAULT_VERSION) -> DataFrame:
+    """Per-class precision, recall, F1 and support with averages."""
     return metrics.classification_report(confusion_matrix(spark, tables_dir, 0.5, model_version))
 
 
 def f1_score(spark: SparkSession, tables_dir: str, model_version: str = DEFAULT_VERSION) -> DataFrame:
+    """The fault class's F1 of logged predictions."""
     return metrics.f1_score(confusion_matrix(spark, tables_dir, 0.5, model_version))
 
 
 def roc_auc(spark: SparkSession, tables_dir: str, model_version: str = DEFAULT_VERSION) -> DataFrame:
+    """Exact ROC area of logged probabilities against recorded labels."""
     return metrics.roc_auc(_labelled(spark, tables_dir, model_version))
 
 
 def prediction_kpis(spark: SparkSession, tables_dir: str, model_version: str = DEFAULT_VERSION) -> DataFrame:
+    """Model F1, rule F1, high-risk count and missed faults of logged predictions."""
     return metrics.prediction_kpis(scored_readings(spark, tables_dir, model_version))
 
 
