@@ -263,9 +263,8 @@ def save_model(model: PipelineModel, path: str) -> str:
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
-    """Load a saved pipeline; raise ModelNotTrainedError when none was saved there."""
-    from fleetlens.session import path_exists
-
-    if not path_exists(spark, path):
-        raise ModelNotTrainedError(f"No model at {path}: the fault model is not trained; train it first")
-    return PipelineModel.load(path)
+    """Load a saved pipeline; raise ModelNotTrainedError when none can be read there."""
+    try:
+        return PipelineModel.load(path)
+    except Exception as err:
+        raise ModelNotTrainedError(f"No model at {path}: the fault model is not trained; train it first") from err

@@ -86,15 +86,6 @@ def stable_dir(spark: SparkSession, kind: str, key: str) -> str:
     return f"{work_dir(spark)}/{kind}/{safe}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when the path exists on its file system (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    jsc = spark.sparkContext._jsc
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def local_path(path: str) -> str:
     """Plain local path of a ``file:`` URI, for local-only helpers."""
     return os.path.abspath(_strip_scheme(path))
@@ -104,17 +95,17 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``fleetlens`` importable in executor Python workers (once per application).
+    """Make ``fleetlens`` importable in local Python workers (once per application).
 
     Jobs that run Python on executors (pandas state functions) need the
-    package there.  When it is not installed on the executors, the package
-    folder is zipped and added with ``addPyFile``, the standard way to ship
-    Python code with a Spark application.
+    package there.  On a cluster, ship it the usual way (``spark-submit
+    --py-files fleetlens.zip`` or an installed package); a local session gets
+    the package folder zipped and added with ``addPyFile``.
     """
     import shutil
 
     app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not spark.sparkContext.master.startswith("local"):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     staging = tempfile.mkdtemp(prefix="fleetlens-code-")

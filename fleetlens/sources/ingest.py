@@ -6,9 +6,10 @@
 * ``ingest_compact_readings`` does the same checks for the compact layout,
   keeping every row (the layout has no key).
 * ``ReadingsTable`` keeps a readings table current by merging arrival
-  batches by reading_id.  Each merge writes a new version folder; the
-  newest complete version is the table, so a failed merge leaves the
-  previous version intact and re-running a merge gives the same table.
+  batches by reading_id.  Each merge writes a new version folder and then
+  records it; the newest recorded version is the table, so a failed merge
+  leaves the previous version intact and re-running a merge gives the same
+  table.
 * ``export_readings_csv`` writes the full CSV layout at its fixed decimals.
 """
 
@@ -19,10 +20,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from fleetlens.functions.numeric import fixed_decimal_string
 from fleetlens.schema import COMPACT_REQUIRED, COMPACT_SCHEMA, COMPACT_SENSORS, READINGS_SCHEMA, SENSORS
-from fleetlens.session import path_exists
 from fleetlens.sources.tables import clean_sensors
 
 QUARANTINE_REASON = "missing machine_id"
@@ -89,37 +90,47 @@ def ingest_compact_readings(spark: SparkSession, source: str, target: str, fmt:
 class ReadingsTable:
     """A readings table at ``root`` kept current by merges keyed on reading_id.
 
-    Versions live in ``root/v=<n>``; the newest one with a ``_SUCCESS``
-    marker is the table.  A merge rewrites the table as (rows whose id is not
-    in the batch) plus (the batch, one row per id), so a resent or late row
-    lands exactly once and replaces the stored one.
+    Each version is written to ``root/data/v=<n>``; once its data is
+    written, a one-row record of the version goes to ``root/commits``.  The
+    newest recorded version is the table, so a merge that fails half-way
+    leaves the previous version in place.  A merge rewrites the table as
+    (rows whose id is not in the batch) plus (the batch, one row per id), so
+    a resent or late row lands exactly once and replaces the stored one.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _version_path(self, n: int) -> str:
-        return f"{self.root}/v={n:06d}"
+    def _data_path(self, n: int) -> str:
+        return f"{self.root}/data/v={n:06d}"
+
+    def _record(self, n: int) -> None:
+        record = self.spark.createDataFrame([(n,)], "version int")
+        record.write.mode("overwrite").parquet(f"{self.root}/commits/v={n:06d}")
 
     def current_version(self) -> int | None:
-        n = 0
-        latest = None
-        while path_exists(self.spark, f"{self._version_path(n)}/_SUCCESS"):
-            latest = n
-            n += 1
-        return latest
+        """The newest version whose data was written completely."""
+        try:
+            commits = self.spark.read.schema("version int").parquet(f"{self.root}/commits")
+            return commits.agg(F.max("version")).first()[0]
+        except AnalysisException:
+            return None
 
     def read(self) -> DataFrame:
         version = self.current_version()
         if version is None:
             raise FileNotFoundError(f"No readings table at {self.root}")
-        return self.spark.read.schema(READINGS_SCHEMA).parquet(self._version_path(version))
+        return self.spark.read.schema(READINGS_SCHEMA).parquet(self._data_path(version))
+
+    def _write(self, rows: DataFrame, version: int) -> DataFrame:
+        rows.write.mode("overwrite").parquet(self._data_path(version))
+        self._record(version)
+        return self.read()
 
     def create(self, rows: DataFrame) -> DataFrame:
         """Write the first version from rows, one per reading_id."""
-        rows.dropDuplicates(["reading_id"]).write.mode("overwrite").parquet(self._version_path(0))
-        return self.read()
+        return self._write(rows.dropDuplicates(["reading_id"]), 0)
 
     def merge(self, batch: DataFrame) -> DataFrame:
         """Upsert a batch by reading_id and return the new version."""
@@ -129,9 +140,7 @@ class ReadingsTable:
         current = self.read()
         incoming = batch.dropDuplicates(["reading_id"])
         kept = current.join(incoming.select("reading_id"), "reading_id", "left_anti")
-        merged = kept.unionByName(incoming.select(*current.columns))
-        merged.write.mode("overwrite").parquet(self._version_path(version + 1))
-        return self.read()
+        return self._write(kept.unionByName(incoming.select(*current.columns)), version + 1)
 
 
 def export_readings_csv(readings: DataFrame, target: str) -> None:
