@@ -45,6 +45,10 @@ class ForestParams:
     feature_subset: str = "sqrt"
     max_bins: int = 128
     seed: int = 42
+    # Tuning only (results do not change): more nodes split per pass over
+    # the data, and node ids cached instead of re-derived each level.
+    max_memory_mb: int = 1024
+    cache_node_ids: bool = True
 
 
 @dataclass(frozen=True)
@@ -68,6 +72,7 @@ class BoostParams:
     max_bins: int = 128
     seed: int = 42
     checkpoint_interval: int = 10
+    max_memory_mb: int = 1024
 
 
 def eligible_rows(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
@@ -175,6 +180,8 @@ def forest_pipeline(features: Sequence[str], label: str, params: ForestParams =
         featureSubsetStrategy=params.feature_subset,
         maxBins=params.max_bins,
         seed=params.seed,
+        maxMemoryInMB=params.max_memory_mb,
+        cacheNodeIds=params.cache_node_ids,
     )
     return Pipeline(stages=[*_assembler(features), _named_outputs(forest)])
 
@@ -206,6 +213,7 @@ def boosted_pipeline(features: Sequence[str], label: str, params: BoostParams =
         maxBins=params.max_bins,
         seed=params.seed,
         checkpointInterval=params.checkpoint_interval,
+        maxMemoryInMB=params.max_memory_mb,
     )
     return Pipeline(stages=[*_assembler(features), _named_outputs(boosted)])
 
