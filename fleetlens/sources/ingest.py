@@ -188,3 +188,27 @@ CSV_COLUMNS = (
     "fault_code",
     "fault_flag",
 )
+
+
+def read_readings(spark: SparkSession, path: str) -> DataFrame:
+    """Read a readings CSV in either layout, chosen from its header, with timestamps parsed.
+
+    The full layout is recognised by ``temperature_c``, the compact one by
+    ``temperature``; a missing file or an unknown header is an error.
+    """
+    header = _file_columns(spark, path, fmt="csv")
+    if "temperature_c" in header:
+        schema = T.StructType([f for f in READINGS_SCHEMA.fields if f.name in header])
+        return read_declared(spark, path, schema, CSV_COLUMNS, fmt="csv")
+    if "temperature" in header:
+        return read_declared(spark, path, COMPACT_SCHEMA, COMPACT_REQUIRED, fmt="csv")
+    raise ValueError(f"{path} is in neither the full nor the compact readings layout: {header}")
+
+
+def export_compact_csv(compact: DataFrame, target: str) -> None:
+    """Write compact readings as a CSV folder with one header line (values as stored)."""
+    formatted = compact.select(
+        F.date_format("timestamp", "yyyy-MM-dd HH:mm:ss").alias("timestamp"),
+        *[F.col(c) for c in COMPACT_SCHEMA.fieldNames() if c != "timestamp"],
+    )
+    formatted.write.mode("overwrite").option("header", True).csv(target)

@@ -128,3 +128,16 @@ def test_payload_stream_matches_batch_verdicts(spark, tiny, scratch, small_fores
 def test_payload_stream_needs_a_saved_model(spark, scratch):
     with pytest.raises(training.ModelNotTrainedError, match="not trained"):
         training.load_model(spark, f"{scratch}/no-model-here")
+
+
+def test_live_verdict_laws(spark, tiny, small_forest):
+    from fleetlens.operators.live import live_verdict
+
+    model = training.load_model(spark, small_forest)
+    readings = tables.readings(spark, tiny)
+    verdict = live_verdict(model, readings).join(readings.select("reading_id", rule_fires().alias("rule")), "reading_id")
+    assert verdict.count() == readings.count()
+    assert verdict.where(F.col("rule") & (F.col("fault_predicted") != 1)).count() == 0
+    assert verdict.where((F.col("fault_probability") < 0) | (F.col("fault_probability") > 1)).count() == 0
+    overridden = verdict.where(F.col("fault_probability") == 0.65)
+    assert overridden.where(F.col("risk_level") != "MEDIUM").count() == 0

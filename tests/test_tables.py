@@ -89,3 +89,18 @@ def test_csv_export_round_trip(spark, odd, scratch):
         return (row["timestamp"], row["machine_id"], row["machine_name"], *[row[c] for c in decimals], row["fault_code"], row["fault_flag"])
 
     assert Counter(map(parsed, back.collect())) == Counter(map(expected, readings.collect()))
+
+
+def test_layout_is_detected_from_the_header(spark, tiny, scratch):
+    full = tables.readings(spark, tiny, ingest.CSV_COLUMNS)
+    ingest.export_readings_csv(full, f"{scratch}/full")
+    compact = tables.compact_readings(spark, tiny)
+    ingest.export_compact_csv(compact, f"{scratch}/compact")
+    read_full = ingest.read_readings(spark, f"{scratch}/full")
+    read_compact = ingest.read_readings(spark, f"{scratch}/compact")
+    assert "temperature_c" in read_full.columns and read_full.count() == full.count()
+    assert dict(read_full.dtypes)["timestamp"] == "timestamp_ntz"
+    assert "operating_time" in read_compact.columns and read_compact.count() == compact.count()
+    assert read_compact.where(F.col("fault_type") == "None").count() == compact.where(F.col("fault_type") == "None").count()
+    with pytest.raises(Exception):
+        ingest.read_readings(spark, f"{scratch}/does-not-exist")
