@@ -20,6 +20,7 @@ from fleetlens.functions.numeric import (
     short_decimal_string,
 )
 from fleetlens.operators.ordering import exact_quantiles, row_positions
+from fleetlens.session import materialize
 
 # Sensors a box plot can be drawn for.
 DISTRIBUTION_SENSORS = ("temperature_c", "vibration_mms", "pressure_bar", "current_a", "output_rate_uph")
@@ -138,9 +139,12 @@ def sensor_distribution(readings: DataFrame, sensor: str = "temperature_c") -> D
     if sensor not in DISTRIBUTION_SENSORS:
         raise ValueError(f"sensor must be one of {DISTRIBUTION_SENSORS}, got {sensor!r}")
     keys = ["machine_name", "fault_flag"]
-    values = readings.where(
-        F.col("machine_name").isNotNull() & F.col("fault_flag").isNotNull() & F.col(sensor).isNotNull()
-    ).select(*keys, F.col(sensor).alias("_x"))
+    # The values feed both the quartiles and the whisker pass: compute them once.
+    values = materialize(
+        readings.where(
+            F.col("machine_name").isNotNull() & F.col("fault_flag").isNotNull() & F.col(sensor).isNotNull()
+        ).select(*keys, F.col(sensor).alias("_x"))
+    )
     quart = exact_quantiles(values, "_x", {"q1": 0.25, "median": 0.5, "q3": 0.75}, keys, count_col="n")
     fences = quart.withColumn("_iqr", F.col("q3") - F.col("q1")).withColumns(
         {"_lo": F.col("q1") - 1.5 * F.col("_iqr"), "_hi": F.col("q3") + 1.5 * F.col("_iqr")}

@@ -50,10 +50,9 @@ def _materialize(ranged: DataFrame) -> DataFrame:
     once for the rows) could cut the key space differently.  A reliable
     checkpoint fixes one slicing for both uses and survives lost executors.
     """
-    from fleetlens.session import work_dir
+    from fleetlens.session import materialize
 
-    work_dir(ranged.sparkSession)
-    return ranged.checkpoint(eager=True)
+    return materialize(ranged)
 
 
 def row_positions(
@@ -133,7 +132,8 @@ def exact_quantiles(
     values = df.where(F.col(value_col).isNotNull()).select(*group_cols, F.col(value_col).alias("_v"))
     distinct = values.groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_c"))
     placed = weight_before(distinct, ["_v"], "_c", group_cols, out="_b")
-    sizes = distinct.groupBy(*group_cols).agg(F.sum("_c").alias("_n"))
+    # Sizes come from the checkpointed placement, so the input is not read again.
+    sizes = placed.groupBy(*group_cols).agg(F.sum("_c").alias("_n"))
     wanted = sizes.select(
         *group_cols,
         "_n",

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import fleet, workflow
-from fleetlens.session import new_output_dir
+from fleetlens.session import materialize, new_output_dir
 from fleetlens.sources import tables
 
 # Names used to show the machine filter: two real names and one in the wrong case.
@@ -103,6 +103,11 @@ def fleet_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet.fleet_deviation(machine_summary(spark, tables_dir))
 
 
+def _bottlenecks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bottleneck table (one row per machine), computed once for its several consumers."""
+    return materialize(fleet.detect_bottlenecks(machine_summary(spark, tables_dir)))
+
+
 def detect_bottlenecks(spark: SparkSession, tables_dir: str, fault_threshold: float = 15.0) -> DataFrame:
     """The machine summary with output deviation and the bottleneck flag."""
     return fleet.detect_bottlenecks(machine_summary(spark, tables_dir), fault_threshold).drop("fleet_mean")
@@ -110,17 +115,17 @@ def detect_bottlenecks(spark: SparkSession, tables_dir: str, fault_threshold: fl
 
 def bottleneck_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bottleneck machines, worst fault rate first, with priority, reasons and standard actions."""
-    return workflow.bottleneck_actions(fleet.detect_bottlenecks(machine_summary(spark, tables_dir)))
+    return workflow.bottleneck_actions(_bottlenecks(spark, tables_dir))
 
 
 def best_routing_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The healthy machine with the highest output, when at least two are healthy."""
-    return workflow.best_routing_target(fleet.detect_bottlenecks(machine_summary(spark, tables_dir)))
+    return workflow.best_routing_target(_bottlenecks(spark, tables_dir))
 
 
 def suggest_workflow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bottleneck actions followed by the best routing target."""
-    return workflow.suggest_workflow(fleet.detect_bottlenecks(machine_summary(spark, tables_dir)))
+    return workflow.suggest_workflow(_bottlenecks(spark, tables_dir))
 
 
 def compact_machine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,12 +142,13 @@ def machine_type_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fleet_optimizer(readings: DataFrame, fault_threshold: float = 15.0) -> tuple[DataFrame, DataFrame]:
     """The optimizer's two outputs: per-machine bottleneck and OEE table, and workflow suggestions.
 
-    The machine summary is built once and feeds the bottleneck test, the OEE
-    factors and the suggestions; the fleet p95 is a one-row table.
+    The machine summary (one row per machine) is computed once and
+    checkpointed; the bottleneck test, the OEE factors and the suggestions
+    all read it.  The fleet p95 is likewise computed once, as a one-row table.
     """
-    summary = fleet.machine_summary(readings)
+    summary = materialize(fleet.machine_summary(readings))
     bottlenecks = fleet.detect_bottlenecks(summary, fault_threshold)
-    oee = fleet.oee_report(summary, fleet.fleet_capacity(readings))
+    oee = fleet.oee_report(summary, materialize(fleet.fleet_capacity(readings)))
     report = bottlenecks.join(oee, "machine_name").select(
         "machine_name",
         "fault_rate_pct",

@@ -21,7 +21,7 @@ from fleetlens.operators import features, metrics, risk, training
 from fleetlens.operators.training import BoostParams, ForestParams, LogisticParams
 from fleetlens.plans import feature_jobs
 from fleetlens.schema import COMPACT_FEATURES, FULL_FEATURES, SENSORS
-from fleetlens.session import new_output_dir, stable_dir, work_dir
+from fleetlens.session import materialize, new_output_dir, stable_dir
 from fleetlens.sources import tables
 
 FOREST_NAME = "fault_model"
@@ -35,11 +35,6 @@ def model_path(spark: SparkSession, tables_dir: str, name: str = FOREST_NAME) ->
     return stable_dir(spark, "models", f"{name}-{digest}")
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def full_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eligible feature-table rows (eleven features and label present) with is_test and rule."""
     table = feature_jobs.feature_table(spark, tables_dir)
@@ -47,7 +42,7 @@ def full_split(spark: SparkSession, tables_dir: str) -> DataFrame:
         "reading_id", "machine_name", *FULL_FEATURES, "fault_flag"
     )
     split = training.stratified_split(eligible).withColumn("rule", rule_fires().cast("int"))
-    return _checkpointed(split)
+    return materialize(split)
 
 
 def compact_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,7 +50,7 @@ def compact_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     compact = features.compact_features(features.normalize_layout(tables.readings(spark, tables_dir, _NORMALIZE_COLUMNS)))
     names = tables.readings(spark, tables_dir, ["machine_name"])
     eligible = training.eligible_rows(compact, COMPACT_FEATURES, "failure").join(names, "reading_id")
-    return _checkpointed(training.stratified_split(eligible, label="failure"))
+    return materialize(training.stratified_split(eligible, label="failure"))
 
 
 def _holdout_metrics(test_scores: DataFrame, label: str) -> DataFrame:
@@ -84,7 +79,7 @@ def run_fault_forest(
     model = training.fit(training.forest_pipeline(FULL_FEATURES, "fault_flag", params), train)
     target = training.save_model(model, path or model_path(spark, tables_dir))
     test_scores = training.score(model, split.where(F.col("is_test")))
-    test_scores = _checkpointed(test_scores.select("reading_id", "fault_flag", "probability"))
+    test_scores = materialize(test_scores.select("reading_id", "fault_flag", "probability"))
     held = _holdout_metrics(test_scores, "fault_flag")
     rule_side = split.agg(
         F.struct(
@@ -165,7 +160,7 @@ def evaluate_saved_model(spark: SparkSession, tables_dir: str, path: str | None
     model = training.load_model(spark, path) if path else saved_forest(spark, tables_dir)
     table = feature_jobs.feature_table(spark, tables_dir)
     eligible = training.eligible_rows(table, FULL_FEATURES, "fault_flag")
-    scored = _checkpointed(training.score(model, eligible).select("fault_flag", "probability"))
+    scored = materialize(training.score(model, eligible).select("fault_flag", "probability"))
     counts = metrics.confusion_counts(scored, "fault_flag", (F.col("probability") > 0.5).cast("int"))
     report = metrics.classification_report(counts)
     auc = metrics.roc_auc(scored, label="fault_flag", p_col="probability").select(
@@ -274,7 +269,7 @@ def run_model_comparison(spark: SparkSession, tables_dir: str, models=COMPACT_MO
     for name in models:
         model = fit_compact_model(split, name)
         training.save_model(model, model_path(spark, tables_dir, f"compact_{name}"))
-        scores = _checkpointed(_compact_test_scores(model, split).join(split.select("reading_id", "failure"), "reading_id"))
+        scores = materialize(_compact_test_scores(model, split).join(split.select("reading_id", "failure"), "reading_id"))
         held = _holdout_metrics(scores, "failure").select(
             F.lit(name).alias("model"),
             (F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")).alias("n_test"),

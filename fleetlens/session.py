@@ -114,3 +114,15 @@ def ship_package(spark: SparkSession) -> None:
     )
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def materialize(df):
+    """Compute ``df`` once into the checkpoint folder and return it read back.
+
+    Used where a result feeds several later steps (so its lineage would run
+    again for each) or where its rows must not change between uses.  The
+    data lives in the shared checkpoint folder, so it survives lost
+    executors, unlike a cache.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
