@@ -1,7 +1,7 @@
 """Fault classifiers on Spark MLlib: exact stratified split, weights, fitting, scoring and persistence.
 
-Training runs as distributed MLlib fits.  The driver only receives model
-parameters and metric scalars; rows never leave the executors.
+Training runs as distributed MLlib fits.  Spark's driver only receives
+model parameters and metric scalars; rows never leave the executors.
 
 * The hold-out split is exact and deterministic: each label gets its share of
   ceil(0.2 n) seats by largest remainder, and the rows with the smallest
