@@ -96,15 +96,19 @@ def compact_machine_summary(compact: DataFrame) -> DataFrame:
     return finish_machine_summary(sums, key="machine_id", means=("avg_temp", "avg_output"))
 
 
-def fleet_kpis(readings: DataFrame) -> DataFrame:
-    """One row: readings, faults, fault percentage (1 decimal) and mean output (whole number)."""
-    agg = readings.agg(
+def fleet_kpi_sums(readings: DataFrame) -> DataFrame:
+    """One row of exact, mergeable partial sums behind ``fleet_kpis``."""
+    return readings.agg(
         F.count(F.lit(1)).alias("total_readings"),
         F.sum(F.col("fault_flag").cast("long")).alias("fault_count"),
         F.count("fault_flag").alias("_labelled"),
         decimal_sum("output_rate_uph").alias("_out_sum"),
         F.count("output_rate_uph").alias("_out_n"),
     )
+
+
+def finish_fleet_kpis(agg: DataFrame) -> DataFrame:
+    """Round the KPI sums: fault percentage to 1 decimal, mean output to a whole number."""
     return agg.select(
         "total_readings",
         "fault_count",
@@ -113,6 +117,11 @@ def fleet_kpis(readings: DataFrame) -> DataFrame:
     )
 
 
+def fleet_kpis(readings: DataFrame) -> DataFrame:
+    """One row: readings, faults, fault percentage (1 decimal) and mean output (whole number)."""
+    return finish_fleet_kpis(fleet_kpi_sums(readings))
+
+
 def list_machines(readings: DataFrame, name_col: str = "machine_name") -> DataFrame:
     """Distinct non-null machine names with their 1-based position in code-point order."""
     names = readings.where(F.col(name_col).isNotNull()).select(name_col).distinct()

@@ -141,3 +141,11 @@ def test_live_verdict_laws(spark, tiny, small_forest):
     assert verdict.where((F.col("fault_probability") < 0) | (F.col("fault_probability") > 1)).count() == 0
     overridden = verdict.where(F.col("fault_probability") == 0.65)
     assert overridden.where(F.col("risk_level") != "MEDIUM").count() == 0
+
+
+def test_fleet_kpis_stream_survives_restart(spark, tiny, scratch):
+    raw = tables.raw_readings(spark, tiny)
+    paths = _arrival_files(spark, raw, f"{scratch}/files", "ingested_at")
+    out = _run_in_two_halves(spark, scratch, paths, lambda src, p: jobs.fleet_kpis_stream(spark, src, p, files_per_batch=1))
+    expected = fleet.fleet_kpis(tables.readings(spark, tiny))
+    assert [tuple(r) for r in out.collect()] == [tuple(r) for r in expected.collect()]
