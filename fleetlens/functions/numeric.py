@@ -59,8 +59,10 @@ def round_ratio_half_even(numerator: Column, denominator: Column, decimals: int,
     factor = scale * 10**decimals
     num = numerator.cast("long") * F.lit(factor)
     den = F.nullif(denominator.cast("long"), F.lit(0))
-    quotient = F.floor(num / den).cast("long")
-    remainder = num - quotient * den
+    # Exact integer quotient: the remainder is taken in integers, so the
+    # division below is of an exact multiple.
+    remainder = F.pmod(num, den)
+    quotient = ((num - remainder) / den).cast("long")
     twice = remainder * 2
     bump = (
         F.when(twice > den, F.lit(1))

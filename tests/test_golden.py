@@ -234,3 +234,17 @@ def test_probability_histogram_puts_one_in_last_bin(spark):
     df = spark.createDataFrame([(1, 1.0), (1, 0.0), (0, 0.025), (0, 0.9999)], "fault_flag int, p double")
     got = {(r["fault_flag"], r["bin"]): r["n"] for r in risk.probability_histogram(df).collect()}
     assert got == {(1, 40): 1, (1, 1): 1, (0, 2): 1, (0, 40): 1}
+
+
+def test_rate_rounding_is_exact_for_large_counts(spark):
+    from fleetlens.functions.numeric import round_ratio_half_even
+
+    # 10**12 + 5 faults in 2 * 10**13 + 100 readings is exactly 5 %; the scaled count exceeds 2**53,
+    # where floating-point division can no longer tell it from a value just below.
+    df = spark.createDataFrame([(10**12 + 5, 2 * 10**13 + 100, 1, 8)], "f long, t long, f2 long, t2 long")
+    got = df.select(
+        round_ratio_half_even(F.col("f"), F.col("t"), 2, scale=100).alias("a"),
+        round_ratio_half_even(F.col("f2"), F.col("t2"), 2, scale=100).alias("b"),
+    ).first()
+    assert got["a"] == 5.0
+    assert got["b"] == 12.5
