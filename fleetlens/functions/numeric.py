@@ -60,9 +60,9 @@ def round_ratio_half_even(numerator: Column, denominator: Column, decimals: int,
     num = numerator.cast("long") * F.lit(factor)
     den = F.nullif(denominator.cast("long"), F.lit(0))
     # Exact integer quotient: the remainder is taken in integers, so the
-    # division below is of an exact multiple.
+    # division below is of an exact multiple and rint recovers it exactly.
     remainder = F.pmod(num, den)
-    quotient = ((num - remainder) / den).cast("long")
+    quotient = F.rint((num - remainder) / den).cast("long")
     twice = remainder * 2
     bump = (
         F.when(twice > den, F.lit(1))
