@@ -242,16 +242,32 @@ def _compact_test_scores(model: PipelineModel, split: DataFrame) -> DataFrame:
     return scored.select("reading_id", "probability", (F.col("probability") > 0.5).cast("int").alias("prediction"))
 
 
+def compact_model(spark: SparkSession, tables_dir: str, name: str, split: DataFrame, refit: bool = False) -> PipelineModel:
+    """The compact-feature model ``name`` for these tables: fitted and saved, or loaded when saved before.
+
+    The split is deterministic, so a saved model fitted on it equals a new fit.
+    """
+    path = model_path(spark, tables_dir, f"compact_{name}")
+    if not refit:
+        try:
+            return training.load_model(spark, path)
+        except training.ModelNotTrainedError:
+            pass
+    model = fit_compact_model(split, name)
+    training.save_model(model, path)
+    return model
+
+
 def train_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hold-out scores of the L2 logistic regression on the six compact features."""
     split = compact_split(spark, tables_dir)
-    return _compact_test_scores(fit_compact_model(split, "lr"), split)
+    return _compact_test_scores(compact_model(spark, tables_dir, "lr", split), split)
 
 
 def train_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hold-out scores of the gradient-boosted trees on the six compact features."""
     split = compact_split(spark, tables_dir)
-    return _compact_test_scores(fit_compact_model(split, "xgb"), split)
+    return _compact_test_scores(compact_model(spark, tables_dir, "xgb", split), split)
 
 
 @dataclass
@@ -262,13 +278,16 @@ class Comparison:
     risk_bottlenecks: DataFrame
 
 
-def run_model_comparison(spark: SparkSession, tables_dir: str, models=COMPACT_MODELS) -> Comparison:
-    """Fit each model on one shared split, rank by hold-out F1 (ties to the earlier), reload the best."""
+def run_model_comparison(spark: SparkSession, tables_dir: str, models=COMPACT_MODELS, refit: bool = True) -> Comparison:
+    """Fit (or with ``refit=False`` reuse) each model on one shared split, rank by hold-out F1, reload the best.
+
+    Ties in F1 go to the earlier model in ``models``.  Every model is saved
+    under its own name.
+    """
     split = compact_split(spark, tables_dir)
     rows = []
     for name in models:
-        model = fit_compact_model(split, name)
-        training.save_model(model, model_path(spark, tables_dir, f"compact_{name}"))
+        model = compact_model(spark, tables_dir, name, split, refit=refit)
         scores = materialize(_compact_test_scores(model, split).join(split.select("reading_id", "failure"), "reading_id"))
         held = _holdout_metrics(scores, "failure").select(
             F.lit(name).alias("model"),
@@ -310,4 +329,4 @@ def forest_classification_report(spark: SparkSession, tables_dir: str) -> DataFr
 
 def best_model_risk_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each machine's worst-risk decision from the best compact-feature model, scored on all readings."""
-    return run_model_comparison(spark, tables_dir).worst_risk
+    return run_model_comparison(spark, tables_dir, refit=False).worst_risk
