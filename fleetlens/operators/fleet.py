@@ -19,7 +19,7 @@ from fleetlens.functions.numeric import (
     rounded_half_even,
     short_decimal_string,
 )
-from fleetlens.operators.ordering import exact_quantiles, row_positions
+from fleetlens.operators.ordering import exact_quantiles, quantiles_from_counts, row_positions
 from fleetlens.session import materialize
 
 # Sensors a box plot can be drawn for.
@@ -148,23 +148,26 @@ def sensor_distribution(readings: DataFrame, sensor: str = "temperature_c") -> D
     if sensor not in DISTRIBUTION_SENSORS:
         raise ValueError(f"sensor must be one of {DISTRIBUTION_SENSORS}, got {sensor!r}")
     keys = ["machine_name", "fault_flag"]
-    # The values feed both the quartiles and the whisker pass: compute them once.
-    values = materialize(
-        readings.where(
-            F.col("machine_name").isNotNull() & F.col("fault_flag").isNotNull() & F.col(sensor).isNotNull()
-        ).select(*keys, F.col(sensor).alias("_x"))
+    # Rows collapse to distinct values with counts (partial aggregation, so a
+    # machine with a third of the rows is pre-aggregated on every task); the
+    # quartiles and the whisker pass both work on that table, computed once.
+    values = readings.where(
+        F.col("machine_name").isNotNull() & F.col("fault_flag").isNotNull() & F.col(sensor).isNotNull()
     )
-    quart = exact_quantiles(values, "_x", {"q1": 0.25, "median": 0.5, "q3": 0.75}, keys, count_col="n")
+    distinct = materialize(values.groupBy(*keys, F.col(sensor).alias("_x")).agg(F.count(F.lit(1)).alias("_c")))
+    quart = quantiles_from_counts(distinct, "_x", "_c", {"q1": 0.25, "median": 0.5, "q3": 0.75}, keys, count_col="n")
     fences = quart.withColumn("_iqr", F.col("q3") - F.col("q1")).withColumns(
         {"_lo": F.col("q1") - 1.5 * F.col("_iqr"), "_hi": F.col("q3") + 1.5 * F.col("_iqr")}
     )
     whiskers = (
-        values.join(fences.select(*keys, "_lo", "_hi"), keys)
+        distinct.join(fences.select(*keys, "_lo", "_hi"), keys)
         .groupBy(*keys)
         .agg(
             F.min(F.when(F.col("_x") >= F.col("_lo"), F.col("_x"))).alias("lower_whisker"),
             F.max(F.when(F.col("_x") <= F.col("_hi"), F.col("_x"))).alias("upper_whisker"),
-            F.count_if((F.col("_x") < F.col("_lo")) | (F.col("_x") > F.col("_hi"))).alias("outliers"),
+            F.sum(F.when((F.col("_x") < F.col("_lo")) | (F.col("_x") > F.col("_hi")), F.col("_c")).otherwise(0)).alias(
+                "outliers"
+            ),
         )
     )
     return quart.join(whiskers, keys).select(
@@ -315,17 +318,18 @@ def format_oee(oee: DataFrame) -> DataFrame:
 def machine_type_summary(readings: DataFrame, machines: DataFrame) -> DataFrame:
     """Fault rate and mean output per machine type, joining readings to the fleet register.
 
-    The register is small next to the readings; the join is left to Spark
-    (broadcast at run time when it fits), so a large fleet still works.
+    Readings are first reduced to one row of partial sums per machine (map-side
+    partial aggregation, so a machine holding a third of the rows never
+    reaches a join whole); only that per-machine table meets the register.
     """
     register = machines.select("machine_id", "machine_type").dropDuplicates(["machine_id"])
-    joined = readings.where(F.col("machine_id").isNotNull()).join(register, "machine_id")
-    per_machine = joined.groupBy("machine_type", "machine_id").agg(
+    sums = readings.where(F.col("machine_id").isNotNull()).groupBy("machine_id").agg(
         F.count("fault_flag").alias("_labelled"),
         F.sum(F.col("fault_flag").cast("long")).alias("_faults"),
         decimal_sum("output_rate_uph").alias("_out_sum"),
         F.count("output_rate_uph").alias("_out_n"),
     )
+    per_machine = sums.join(register, "machine_id")
     agg = per_machine.groupBy("machine_type").agg(
         F.count(F.lit(1)).alias("n_machines"),
         F.sum("_labelled").alias("total_records"),

@@ -131,6 +131,19 @@ def exact_quantiles(
     """
     values = df.where(F.col(value_col).isNotNull()).select(*group_cols, F.col(value_col).alias("_v"))
     distinct = values.groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    return quantiles_from_counts(distinct, "_v", "_c", quantiles, group_cols, count_col)
+
+
+def quantiles_from_counts(
+    distinct: DataFrame,
+    value_col: str,
+    weight_col: str,
+    quantiles: Mapping[str, float],
+    group_cols: Sequence[str] = (),
+    count_col: str | None = "n",
+) -> DataFrame:
+    """``exact_quantiles`` for a table of distinct values with their counts (one row per group and value)."""
+    distinct = distinct.select(*group_cols, F.col(value_col).alias("_v"), F.col(weight_col).alias("_c"))
     placed = weight_before(distinct, ["_v"], "_c", group_cols, out="_b")
     # Sizes come from the checkpointed placement, so the input is not read again.
     sizes = placed.groupBy(*group_cols).agg(F.sum("_c").alias("_n"))
