@@ -1,4 +1,4 @@
-"""Small hand-built reading tables for unit tests."""
+"""Small hand-built reading tables for unit tests; every value is made up for the tests."""
 
 from __future__ import annotations
 

@@ -56,3 +56,16 @@ def test_auc_matches_pair_count(spark, pairs):
         return
     wins = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
     assert got == pytest.approx(wins / (len(pos) * len(neg)))
+
+
+def test_auc_equals_mllib_unbinned_evaluator(spark, odd):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.sql import functions as F
+
+    from fleetlens.plans import risk_jobs
+
+    scored = risk_jobs.scored_readings(spark, odd).where(F.col("fault_flag").isNotNull())
+    ours = risk_jobs.roc_auc(spark, odd).first()["auc"]
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="p", labelCol="label", metricName="areaUnderROC", numBins=0)
+    theirs = evaluator.evaluate(scored.select("p", F.col("fault_flag").cast("double").alias("label")))
+    assert ours == pytest.approx(theirs, abs=1e-9)
