@@ -55,3 +55,21 @@ def test_clamping_is_idempotent(spark, odd):
     twice = features.clamp_sensors(once)
     ok, why = same_rows(_rows(once), _rows(twice), tol=0.0)
     assert ok, why
+
+
+def test_operators_accept_empty_input(spark, tiny):
+    from fleetlens.operators import metrics, risk, workflow
+
+    empty = fleet.filter_machines(tables.readings(spark, tiny), [])
+    assert empty.count() == 0
+    assert fleet.machine_summary(empty).count() == 0
+    assert fleet.fleet_capacity(empty).first()["p95"] is None
+    kpis = fleet.fleet_kpis(empty).first()
+    assert kpis["total_readings"] == 0 and kpis["fault_pct"] is None
+    assert features.rolling_zscores(empty).count() == 0
+    assert features.build_feature_table(empty).count() == 0
+    bn = fleet.detect_bottlenecks(fleet.machine_summary(empty))
+    assert workflow.suggest_workflow(bn).count() == 0
+    scored = empty.select("reading_id", F.lit(0.5).alias("p"), "fault_flag")
+    assert metrics.roc_auc(scored).first()["auc"] is None
+    assert risk.machine_risk(scored.withColumn("machine_name", F.lit("M"))).count() == 0
