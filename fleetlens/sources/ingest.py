@@ -5,11 +5,9 @@
   resent copies and sets aside rows with no machine in a quarantine table.
 * ``ingest_compact_readings`` does the same checks for the compact layout,
   keeping every row (the layout has no key).
-* ``ReadingsTable`` keeps a readings table current by merging arrival
-  batches by reading_id.  Each merge writes a new version folder and then
-  records it; the newest recorded version is the table, so a failed merge
-  leaves the previous version intact and re-running a merge gives the same
-  table.
+* ``ReadingsTable`` keeps a day-partitioned readings table current by
+  merging arrival batches by reading_id, rewriting only the days a batch
+  touches; merges are idempotent.
 * ``export_readings_csv`` writes the full CSV layout at its fixed decimals.
 """
 
@@ -20,10 +18,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from fleetlens.functions.numeric import fixed_decimal_string
 from fleetlens.schema import COMPACT_REQUIRED, COMPACT_SCHEMA, COMPACT_SENSORS, READINGS_SCHEMA, SENSORS
+from fleetlens.session import materialize
 from fleetlens.sources.tables import clean_sensors
 
 QUARANTINE_REASON = "missing machine_id"
@@ -88,59 +86,57 @@ def ingest_compact_readings(spark: SparkSession, source: str, target: str, fmt:
 
 
 class ReadingsTable:
-    """A readings table at ``root`` kept current by merges keyed on reading_id.
-
-    Each version is written to ``root/data/v=<n>``; once its data is
-    written, a one-row record of the version goes to ``root/commits``.  The
-    newest recorded version is the table, so a merge that fails half-way
-    leaves the previous version in place.  A merge rewrites the table as
-    (rows whose id is not in the batch) plus (the batch, one row per id), so
-    a resent or late row lands exactly once and replaces the stored one.
+    """A readings table at ``root``, partitioned by event day, kept current by merges on reading_id.
+
+    A merge rewrites only the day partitions it touches: the days of the
+    incoming rows and the days where their reading_ids are stored now.  Those
+    partitions are read (dynamic partition pruning keeps the scan to them),
+    rows whose id arrives again are dropped, the batch (one row per id) is
+    added, and the result replaces just those partitions.  A resent or late
+    row therefore lands exactly once, and merging the same batch again gives
+    the same table, so a merge interrupted while committing is repaired by
+    running it again.
     """
 
+    PARTITION = "event_date"
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _data_path(self, n: int) -> str:
-        return f"{self.root}/data/v={n:06d}"
-
-    def _record(self, n: int) -> None:
-        record = self.spark.createDataFrame([(n,)], "version int")
-        record.write.mode("overwrite").parquet(f"{self.root}/commits/v={n:06d}")
-
-    def current_version(self) -> int | None:
-        """The newest version whose data was written completely."""
-        try:
-            commits = self.spark.read.schema("version int").parquet(f"{self.root}/commits")
-            return commits.agg(F.max("version")).first()[0]
-        except AnalysisException:
-            return None
+    def _stored(self) -> DataFrame:
+        schema = T.StructType([*READINGS_SCHEMA.fields, T.StructField(self.PARTITION, T.DateType())])
+        return self.spark.read.schema(schema).parquet(self.root)
 
     def read(self) -> DataFrame:
-        version = self.current_version()
-        if version is None:
-            raise FileNotFoundError(f"No readings table at {self.root}")
-        return self.spark.read.schema(READINGS_SCHEMA).parquet(self._data_path(version))
-
-    def _write(self, rows: DataFrame, version: int) -> DataFrame:
-        rows.write.mode("overwrite").parquet(self._data_path(version))
-        self._record(version)
-        return self.read()
+        return self._stored().drop(self.PARTITION)
+
+    def _with_day(self, rows: DataFrame) -> DataFrame:
+        return rows.dropDuplicates(["reading_id"]).withColumn(self.PARTITION, F.to_date("timestamp"))
 
     def create(self, rows: DataFrame) -> DataFrame:
-        """Write the first version from rows, one per reading_id."""
-        return self._write(rows.dropDuplicates(["reading_id"]), 0)
+        """Write the table from rows, one per reading_id, replacing anything at the root."""
+        self._with_day(rows).write.mode("overwrite").partitionBy(self.PARTITION).parquet(self.root)
+        return self.read()
 
     def merge(self, batch: DataFrame) -> DataFrame:
-        """Upsert a batch by reading_id and return the new version."""
-        version = self.current_version()
-        if version is None:
-            return self.create(batch)
-        current = self.read()
-        incoming = batch.dropDuplicates(["reading_id"])
-        kept = current.join(incoming.select("reading_id"), "reading_id", "left_anti")
-        return self._write(kept.unionByName(incoming.select(*current.columns)), version + 1)
+        """Upsert a batch by reading_id, rewriting only the day partitions it touches."""
+        incoming = self._with_day(batch.select(*READINGS_SCHEMA.fieldNames()))
+        stored = self._stored()
+        ids = incoming.select("reading_id")
+        located_days = stored.join(ids, "reading_id", "left_semi").select(self.PARTITION)
+        touched = incoming.select(self.PARTITION).unionByName(located_days).distinct()
+        current = stored.join(touched, self.PARTITION, "left_semi")
+        kept = current.join(ids, "reading_id", "left_anti")
+        # Materialized before writing: the write replaces files this plan reads.
+        merged = materialize(kept.unionByName(incoming.select(*stored.columns)))
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(self.PARTITION)
+            .parquet(self.root)
+        )
+        return self.read()
 
 
 def export_readings_csv(readings: DataFrame, target: str) -> None:

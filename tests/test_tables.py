@@ -104,3 +104,25 @@ def test_layout_is_detected_from_the_header(spark, tiny, scratch):
     assert read_compact.where(F.col("fault_type") == "None").count() == compact.where(F.col("fault_type") == "None").count()
     with pytest.raises(Exception):
         ingest.read_readings(spark, f"{scratch}/does-not-exist")
+
+
+def test_merge_rewrites_only_touched_days(spark, scratch):
+    day = 24 * 60
+    first = [reading(i, "M", 1, minute=(i % 3) * day + i, output=float(i)) for i in range(1, 31)]
+    table = ingest.ReadingsTable(spark, f"{scratch}/table")
+    table.create(readings_df(spark, first))
+
+    def files_by_day():
+        files = spark.read.parquet(f"{scratch}/table").select("event_date", F.input_file_name().alias("f")).distinct()
+        return {r["event_date"]: r["f"] for r in files.collect()}
+
+    before = files_by_day()
+    # Reading 3 lives on day 0 and is resent as is; reading 4 (day 1) moves to day 0.
+    batch = [reading(3, "M", 1, minute=(3 % 3) * day + 3, output=3.0), reading(4, "M", 1, minute=10, output=44.0)]
+    merged = table.merge(readings_df(spark, batch))
+    after = files_by_day()
+    untouched = [d for d in before if d.day == 3]
+    assert untouched and all(before[d] == after[d] for d in untouched)
+    rows = {r["reading_id"]: r for r in merged.collect()}
+    assert len(rows) == 30 and merged.count() == 30
+    assert rows[4]["output_rate_uph"] == 44.0 and rows[4]["timestamp"].day == 1
