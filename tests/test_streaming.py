@@ -149,3 +149,69 @@ def test_fleet_kpis_stream_survives_restart(spark, tiny, scratch):
     out = _run_in_two_halves(spark, scratch, paths, lambda src, p: jobs.fleet_kpis_stream(spark, src, p, files_per_batch=1))
     expected = fleet.fleet_kpis(tables.readings(spark, tiny))
     assert [tuple(r) for r in out.collect()] == [tuple(r) for r in expected.collect()]
+
+
+def test_drop_resends_forgets_keys_past_the_horizon(spark, scratch):
+    import datetime as dt
+
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("arrived", T.TimestampNTZType())])
+    t0 = dt.datetime(2024, 1, 1)
+    hour = dt.timedelta(hours=1)
+    batches = [
+        [(1, t0), (2, t0), (3, None), (3, None)],
+        # 1 comes back within the hour (dropped); 3 again without a time (dropped).
+        [(1, t0 + hour / 2), (4, t0 + 5 * hour), (3, None)],
+        # 2 comes back six hours later, past the horizon: it counts again.
+        [(2, t0 + 6 * hour), (5, t0 + 6 * hour)],
+    ]
+    state_rows = []
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/src/b={i}")
+        unique = jobs.drop_resends(
+            spark.readStream.schema(schema).parquet(f"{scratch}/src/*"), ["k"], "arrived", "1 hour"
+        )
+        query = (
+            unique.writeStream.format("parquet")
+            .option("path", f"{scratch}/out")
+            .option("checkpointLocation", f"{scratch}/ck")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+        timed = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+        state_rows.append(timed[-1])
+    got = sorted((r.k, r.arrived) for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert got == [(1, t0), (2, t0), (2, t0 + 6 * hour), (3, None), (4, t0 + 5 * hour), (5, t0 + 6 * hour)]
+    # Keys 1 and 2 are forgotten once the watermark (latest arrival less an hour) passes them.
+    assert state_rows[-1] < 4
+
+
+def test_machine_summary_stream_with_a_horizon_matches_batch(spark, tiny, scratch):
+    raw = tables.raw_readings(spark, tiny)
+    paths = _arrival_files(spark, raw, f"{scratch}/files", "ingested_at")
+    out = _run_in_two_halves(
+        spark,
+        scratch,
+        paths,
+        lambda src, p: jobs.machine_summary_stream(spark, src, p, files_per_batch=1, resend_horizon="3650 days"),
+    )
+    expected = fleet.machine_summary(tables.readings(spark, tiny))
+    ok, why = same_rows(_rows(out, expected.columns), _rows(expected, expected.columns))
+    assert ok, why
+
+
+def test_rolling_zscores_stream_with_a_horizon_matches_batch(spark, tiny, scratch):
+    raw = tables.raw_readings(spark, tiny)
+    paths = _arrival_files(spark, raw, f"{scratch}/files", "ingested_at")
+    out = _run_in_two_halves(
+        spark,
+        scratch,
+        paths,
+        lambda src, p: jobs.rolling_zscores_stream(spark, src, p, files_per_batch=1, resend_horizon="3650 days"),
+    )
+    expected = features.rolling_zscores(tables.readings(spark, tiny), order_cols=("ingested_at", "reading_id"))
+    cols = ["reading_id", "machine_id", "temp_zscore", "vib_zscore"]
+    ok, why = same_rows(_rows(out, cols), _rows(expected, cols))
+    assert ok, why
