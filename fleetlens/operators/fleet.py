@@ -19,6 +19,7 @@ from fleetlens.functions.numeric import (
     rounded_half_even,
     short_decimal_string,
 )
+from fleetlens.operators.lookups import lookup_join
 from fleetlens.operators.ordering import exact_quantiles, quantiles_from_counts, row_positions
 from fleetlens.session import materialize
 
@@ -186,11 +187,12 @@ def sensor_distribution(readings: DataFrame, sensor: str = "temperature_c") -> D
 def decode_faults(readings: DataFrame, fault_codes: DataFrame) -> DataFrame:
     """Recorded faults (fault_flag 1) with the name of their code; unknown codes give null.
 
-    fault_codes is a fixed five-row lookup, so it is broadcast.
+    fault_codes is a small lookup: broadcast once its size is checked, so
+    the faults are never shuffled on their few, heavily repeated codes.
     """
     faults = readings.where(F.col("fault_flag") == 1)
-    codes = F.broadcast(fault_codes.select("fault_code", "fault_type"))
-    return faults.join(codes, "fault_code", "left").select("reading_id", "machine_name", "fault_code", "fault_type")
+    codes = fault_codes.select("fault_code", "fault_type")
+    return lookup_join(faults, codes, "fault_code").select("reading_id", "machine_name", "fault_code", "fault_type")
 
 
 def fault_type_breakdown(decoded: DataFrame) -> DataFrame:

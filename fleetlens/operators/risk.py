@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.rules import decision_message, diagnose_expr, risk_action, risk_tier, rule_fires
+from fleetlens.operators.lookups import lookup_join
 from fleetlens.operators.ordering import row_positions
 from fleetlens.schema import RiskTiers, SafetyRules
 
@@ -61,8 +62,8 @@ def advice_lists(repair_advice: DataFrame) -> DataFrame:
 
 def attach_advice(diagnosed: DataFrame, repair_advice: DataFrame) -> DataFrame:
     """Add advice: the ordered repair steps of the diagnosed type; an empty list otherwise."""
-    lists = F.broadcast(advice_lists(repair_advice))
-    joined = diagnosed.join(lists, "fault_type", "left")
+    # The lists hold every advice row once, so the advice table's rows bound their size.
+    joined = lookup_join(diagnosed, advice_lists(repair_advice), "fault_type", source=repair_advice)
     return joined.withColumn("advice", F.coalesce(F.col("advice"), F.array().cast("array<string>")))
 
 

@@ -80,7 +80,8 @@ def run_fault_forest(
     target = training.save_model(model, path or model_path(spark, tables_dir))
     test_scores = training.score(model, split.where(F.col("is_test")))
     test_scores = materialize(test_scores.select("reading_id", "fault_flag", "probability"))
-    held = _holdout_metrics(test_scores, "fault_flag")
+    # One row read by both the summary and the per-class report: computed once.
+    held = materialize(_holdout_metrics(test_scores, "fault_flag"))
     rule_side = split.agg(
         F.struct(
             metrics.f1_expr(
