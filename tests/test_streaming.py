@@ -76,12 +76,15 @@ def test_rolling_zscores_stream_follows_arrival_order(spark, tiny, scratch):
     assert ok, why
 
 
-def test_machine_risk_stream_matches_batch(spark, tiny, scratch):
+@pytest.mark.parametrize("horizon", [None, "3650 days"])
+def test_machine_risk_stream_matches_batch(spark, tiny, scratch, horizon):
     log = tables.read_table(spark, tiny, "prediction_log")
     paths = _arrival_files(spark, log, f"{scratch}/files", "scored_at")
     readings = tables.readings(spark, tiny)
     out = _run_in_two_halves(
-        spark, scratch, paths, lambda src, p: jobs.machine_risk_stream(spark, src, readings, p, files_per_batch=1)
+        spark, scratch, paths, lambda src, p: jobs.machine_risk_stream(
+            spark, src, readings, p, files_per_batch=1, resend_horizon=horizon
+        ),
     )
     expected = risk_jobs.machine_risk(spark, tiny)
     ok, why = same_rows(_rows(out, expected.columns), _rows(expected, expected.columns))
@@ -101,12 +104,15 @@ def small_forest(spark, tmp_path_factory, data_root):
     return path
 
 
-def test_payload_stream_matches_batch_verdicts(spark, tiny, scratch, small_forest):
+@pytest.mark.parametrize("horizon", [None, "3650 days"])
+def test_payload_stream_matches_batch_verdicts(spark, tiny, scratch, small_forest, horizon):
     received = tables.read_table(spark, tiny, "payloads")
     paths = _arrival_files(spark, received, f"{scratch}/files", "received_at")
     model = training.load_model(spark, small_forest)
     out = _run_in_two_halves(
-        spark, scratch, paths, lambda src, p: jobs.payload_assessment_stream(spark, src, model, p, files_per_batch=1)
+        spark, scratch, paths, lambda src, p: jobs.payload_assessment_stream(
+            spark, src, model, p, files_per_batch=1, resend_horizon=horizon
+        ),
     )
     parsed = payload_ops.parse_payloads(tables.payloads(spark, tiny))
     scored = training.score(model, features.live_features(parsed), "p")
