@@ -119,13 +119,28 @@ class ReadingsTable:
         self._with_day(rows).write.mode("overwrite").partitionBy(self.PARTITION).parquet(self.root)
         return self.read()
 
+    def located_days(self, ids: DataFrame) -> DataFrame:
+        """The day partitions that hold a stored copy of any of ``ids`` (a reading may have moved day).
+
+        Finding them reads the reading_id column of the whole table.  The scan
+        is first narrowed to the batch's id range, given as literals so
+        Parquet skips every row group whose id statistics lie outside it:
+        where ids grow with arrival, only recent files are read, and a batch
+        too large to broadcast shuffles only the rows in its range.
+        """
+        stored = self._stored()
+        bounds = ids.agg(F.min("reading_id").alias("lo"), F.max("reading_id").alias("hi")).first()
+        if bounds["lo"] is None:
+            return stored.where(F.lit(False)).select(self.PARTITION)
+        in_range = stored.where(F.col("reading_id").between(bounds["lo"], bounds["hi"]))
+        return in_range.join(ids, "reading_id", "left_semi").select(self.PARTITION)
+
     def merge(self, batch: DataFrame) -> DataFrame:
         """Upsert a batch by reading_id, rewriting only the day partitions it touches."""
         incoming = self._with_day(batch.select(*READINGS_SCHEMA.fieldNames()))
         stored = self._stored()
         ids = incoming.select("reading_id")
-        located_days = stored.join(ids, "reading_id", "left_semi").select(self.PARTITION)
-        touched = incoming.select(self.PARTITION).unionByName(located_days).distinct()
+        touched = incoming.select(self.PARTITION).unionByName(self.located_days(ids)).distinct()
         current = stored.join(touched, self.PARTITION, "left_semi")
         kept = current.join(ids, "reading_id", "left_anti")
         # Materialized before writing: the write replaces files this plan reads.

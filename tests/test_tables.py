@@ -126,3 +126,19 @@ def test_merge_rewrites_only_touched_days(spark, scratch):
     rows = {r["reading_id"]: r for r in merged.collect()}
     assert len(rows) == 30 and merged.count() == 30
     assert rows[4]["output_rate_uph"] == 44.0 and rows[4]["timestamp"].day == 1
+
+
+def test_located_days_reads_only_the_batch_id_range(spark, scratch):
+    from tests.test_plans import plan_text
+
+    day = 24 * 60
+    table = ingest.ReadingsTable(spark, f"{scratch}/table")
+    table.create(readings_df(spark, [reading(i, "M", 1, minute=(i % 3) * day + i, output=1.0) for i in range(1, 31)]))
+    ids = spark.createDataFrame([(4,), (7,), (None,)], "reading_id long")
+    days = sorted(r[0].day for r in table.located_days(ids).distinct().collect())
+    assert days == [2]
+    plan = plan_text(table.located_days(ids))
+    assert "GreaterThanOrEqual(reading_id,4)" in plan and "LessThanOrEqual(reading_id,7)" in plan
+    no_ids = spark.createDataFrame([(None,)], "reading_id long")
+    assert table.located_days(no_ids).count() == 0
+    assert table.located_days(no_ids.where(F.lit(False))).count() == 0
