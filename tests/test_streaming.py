@@ -55,10 +55,14 @@ def test_machine_summary_stream_survives_restart(spark, tiny, scratch):
     assert ok, why
 
 
-def test_rule_alerts_stream_emits_each_alert_once(spark, tiny, scratch):
+@pytest.mark.parametrize("horizon", [None, "3650 days"])
+def test_rule_alerts_stream_emits_each_alert_once(spark, tiny, scratch, horizon):
     raw = tables.raw_readings(spark, tiny)
     paths = _arrival_files(spark, raw, f"{scratch}/files", "ingested_at")
-    out = _run_in_two_halves(spark, scratch, paths, lambda src, p: jobs.rule_alerts_stream(spark, src, p, files_per_batch=1))
+    out = _run_in_two_halves(
+        spark, scratch, paths,
+        lambda src, p: jobs.rule_alerts_stream(spark, src, p, files_per_batch=1, resend_horizon=horizon),
+    )
     expected = tables.readings(spark, tiny).where(rule_fires()).count()
     assert out.count() == expected
     assert out.select("reading_id").distinct().count() == expected
@@ -149,10 +153,14 @@ def test_live_verdict_laws(spark, tiny, small_forest):
     assert overridden.where(F.col("risk_level") != "MEDIUM").count() == 0
 
 
-def test_fleet_kpis_stream_survives_restart(spark, tiny, scratch):
+@pytest.mark.parametrize("horizon", [None, "3650 days"])
+def test_fleet_kpis_stream_survives_restart(spark, tiny, scratch, horizon):
     raw = tables.raw_readings(spark, tiny)
     paths = _arrival_files(spark, raw, f"{scratch}/files", "ingested_at")
-    out = _run_in_two_halves(spark, scratch, paths, lambda src, p: jobs.fleet_kpis_stream(spark, src, p, files_per_batch=1))
+    out = _run_in_two_halves(
+        spark, scratch, paths,
+        lambda src, p: jobs.fleet_kpis_stream(spark, src, p, files_per_batch=1, resend_horizon=horizon),
+    )
     expected = fleet.fleet_kpis(tables.readings(spark, tiny))
     assert [tuple(r) for r in out.collect()] == [tuple(r) for r in expected.collect()]
 
