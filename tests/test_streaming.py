@@ -229,3 +229,18 @@ def test_rolling_zscores_stream_with_a_horizon_matches_batch(spark, tiny, scratc
     cols = ["reading_id", "machine_id", "temp_zscore", "vib_zscore"]
     ok, why = same_rows(_rows(out, cols), _rows(expected, cols))
     assert ok, why
+
+
+@pytest.mark.parametrize("horizon", [None, "3650 days"])
+def test_machine_summary_stream_on_odd_tables(spark, odd, scratch, horizon):
+    raw = tables.raw_readings(spark, odd)
+    paths = _arrival_files(spark, raw, f"{scratch}/files", "ingested_at")
+    out = _run_in_two_halves(
+        spark,
+        scratch,
+        paths,
+        lambda src, p: jobs.machine_summary_stream(spark, src, p, files_per_batch=1, resend_horizon=horizon),
+    )
+    expected = fleet.machine_summary(tables.readings(spark, odd))
+    ok, why = same_rows(_rows(out, expected.columns), _rows(expected, expected.columns))
+    assert ok, why
