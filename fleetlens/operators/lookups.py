@@ -1,8 +1,9 @@
 """Joins of large tables with lookup tables (fault codes, repair advice).
 
-A lookup is broadcast only after a check that it is small: counting at most
-``max_rows + 1`` of its rows is a cheap, bounded job however big the table
-turns out to be.  A lookup past the bound is joined with an ordinary shuffle
+A lookup is broadcast only after a check that it is small: a count over
+``limit(max_rows + 1)``, in which every task stops after ``max_rows + 1``
+rows, so the check never reads more of the lookup than the join itself would
+(and for a small lookup, the whole of it once).  A lookup past the bound is joined with an ordinary shuffle
 on the key instead, where AQE's skew handling splits hot keys.  Lookup keys
 are few and heavily repeated in the facts (most readings share a handful of
 fault codes), so the broadcast path, which never shuffles the facts, is the
@@ -19,7 +20,7 @@ DEFAULT_MAX_LOOKUP_ROWS = 1_000_000
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows; reads no more than ``max_rows + 1`` of them."""
+    """True when ``df`` holds at most ``max_rows`` rows; each task stops reading after ``max_rows + 1``."""
     return df.limit(max_rows + 1).count() <= max_rows
 
 
