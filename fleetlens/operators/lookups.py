@@ -3,8 +3,9 @@
 A lookup is broadcast only after a check that it is small: a count over
 ``limit(max_rows + 1)``, in which every task stops after ``max_rows + 1``
 rows, so the check never reads more of the lookup than the join itself would
-(and for a small lookup, the whole of it once).  A lookup past the bound is joined with an ordinary shuffle
-on the key instead, where AQE's skew handling splits hot keys.  Lookup keys
+(and for a small lookup, the whole of it once).  A lookup past the bound is
+joined with an ordinary shuffle on the key instead, where AQE's skew handling
+splits hot keys.  Lookup keys
 are few and heavily repeated in the facts (most readings share a handful of
 fault codes), so the broadcast path, which never shuffles the facts, is the
 one that matters.
