@@ -1,29 +1,22 @@
 """Byte-level BPE encoding and decoding of a corpus through a table of distinct words.
 
 A byte-level BPE tokenizer merges only inside a word (a piece of its split
-pattern), so a corpus needs each distinct word encoded once:
-
-1. texts are dealt into blocks of about ``block_chars`` characters;
-2. every block lists its distinct words, and equal words of all blocks meet
-   in one shuffle, where each is encoded once;
-3. the ids go back to the blocks that asked and are joined by position to the
-   words of each text; decoding joins every id to its piece.
-
-Only distinct words and compressed texts are shuffled, never word occurrences.
+pattern), so a corpus needs each distinct word encoded once (``word_table``).
+The ids are joined by position to the words of each text; decoding joins every
+id to its piece.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
 import regex
-import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from fleetlens.llm.word_table import by_distinct_word
 
 #: The split pattern of byte-level BPE vocabularies.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -72,19 +65,6 @@ def pieces_by_id(tokenizer_json: str) -> list[bytes]:
     return pieces
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compress the last column, the text."""
-    squeeze = zstandard.ZstdCompressor(level=6).compress
-    for batch in batches:
-        packed = pa.array([squeeze((t.as_py() or "").encode()) for t in batch.column(batch.num_columns - 1)], pa.binary())
-        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], packed], names=[*batch.schema.names[:-1], "_packed"])
-
-
-def _texts(packed: pa.ChunkedArray | pa.Array) -> Iterator[str]:
-    spread = zstandard.ZstdDecompressor().decompress
-    return (spread(p.as_py()).decode() for p in packed)
-
-
 def encode_texts(
     docs: DataFrame, tokenizer_json: str, text: str = "text", keep: Sequence[str] = ("doc_id",), block_chars: int = 32_000_000
 ) -> DataFrame:
@@ -97,72 +77,24 @@ def encode_texts(
     their names cannot clash.  ``tokenizer_json`` is the text of a byte-level
     BPE file of the tokenizers library.
     """
-    keep = list(keep)
-    chars = docs.agg(F.sum(F.length(text))).first()[0] or 0
-    blocks = int(chars // block_chars) + 1
-    source = docs.select(*(F.col(k).alias(f"_k{i}") for i, k in enumerate(keep)), F.col(text).alias("_text"))
-    keys = source.schema.fields[:-1]
-    block = F.pmod(F.xxhash64(*source.columns), F.lit(blocks)).cast("int")
-    row = T.StructType([T.StructField("_block", T.IntegerType()), *keys, T.StructField("_packed", T.BinaryType())])
-    packed = source.select(block.alias("_block"), *source.columns).mapInArrow(_pack, row).repartition("_block")
-
-    def block_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = word_splitter(tokenizer_json)
-        words: dict[int, set[str]] = {}
-        for batch in batches:
-            for b, t in zip(batch.column("_block").to_pylist(), _texts(batch.column("_packed")), strict=True):
-                words.setdefault(b, set()).update(split(t))
-        for b in list(words):
-            listed = sorted(words.pop(b))
-            for at in range(0, len(listed), 50_000):
-                part = listed[at : at + 50_000]
-                places = np.arange(at, at + len(part), dtype=np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(part), b, np.int32)), pa.array(places), pa.array(part, pa.string())], names=["_block", "place", "word"]
-                )
-
-    def encode_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Equal words follow one another; each is encoded at its first row."""
+
+    def encoder() -> Callable[[list[str]], Iterator[bytes]]:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        last, last_ids = None, b""
-        for batch in batches:
-            words = batch.column("word").to_pylist()
-            new = [w for i, w in enumerate(words) if w != (words[i - 1] if i else last)]
-            found = iter(tokenizer.encode_batch_fast(new, add_special_tokens=False))
-            ids = []
-            for w in words:
-                if w != last:
-                    last, last_ids = w, np.array(next(found).ids, "<u4").tobytes()
-                ids.append(last_ids)
-            yield pa.RecordBatch.from_arrays([batch.column("_block"), batch.column("place"), pa.array(ids, pa.binary())], names=["_block", "place", "ids"])
-
-    encoded = (
-        packed.mapInArrow(block_words, "_block int, place int, word string")
-        .repartition("word")
-        .sortWithinPartitions("word")
-        .mapInArrow(encode_once, "_block int, place int, ids binary")
-    )
-
-    out = T.StructType([*keys, T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.BinaryType()), T.StructField("decoded", T.StringType())])
-
-    def assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
-        split, pieces = word_splitter(tokenizer_json), pieces_by_id(tokenizer_json)
-        seen: set[str] = set()
-        for t in _texts(texts.column("_packed")):
-            seen.update(split(t))
-        listed = sorted(seen)
-        table = {listed[p]: i for p, i in zip(words.column("place").to_pylist(), words.column("ids").to_pylist(), strict=True)}
-        ids, decoded = [], []
-        for t in _texts(texts.column("_packed")):
-            ids.append(own := b"".join(map(table.__getitem__, split(t))))
-            decoded.append(b"".join(map(pieces.__getitem__, np.frombuffer(own, "<u4").tolist())).decode("utf-8", "replace"))
-        counts = pa.array([len(i) // 4 for i in ids], pa.int64())
-        kept = [texts.column(k.name) for k in keys]
-        return pa.table([*kept, counts, pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], names=out.fieldNames())
-
-    joined = packed.groupBy("_block").cogroup(encoded.groupBy("_block")).applyInArrow(assemble, out)
-    return joined.select(*(F.col(f"_k{i}").alias(k) for i, k in enumerate(keep)), "n_tokens", "ids", "decoded")
+        return lambda words: (np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False))
+
+    def joiner() -> Callable[[list[bytes]], tuple[int, bytes, str]]:
+        pieces = pieces_by_id(tokenizer_json)
+
+        def join(words: list[bytes]) -> tuple[int, bytes, str]:
+            ids = b"".join(words)
+            decoded = b"".join(map(pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+            return len(ids) // 4, ids, decoded.decode("utf-8", "replace")
+
+        return join
+
+    splitter = partial(word_splitter, tokenizer_json)
+    return by_distinct_word(docs, text, keep, splitter, encoder, joiner, "n_tokens long, ids binary, decoded string", block_chars=block_chars)

@@ -9,8 +9,9 @@ sketches never exceeds d.
 1. Sizes fall into bands so that similar sets share a band or neighbour.  For
    the largest d in a band, the sketch has d + 1 parts, of which one at
    least must be equal; equal parts meet in a shuffle.
-2. Equal texts and equal member lists are collapsed, and larger groups are
-   cut into cells of bounded size that cover all pairs.
+2. Sets that meet, directly or through others, form a cell.  Where that would
+   pass ``BLOCK`` sets, each list of sets that share a part is a cell, cut into
+   blocks that are compared pair by pair, so that all pairs stay covered.
 3. In a cell, pairs whose sketches are close enough are verified on the whole
    shingle sets, nearest first, unless they are already connected.  At most one link for
    each member leaves the cell, yet no two linked sets end up apart.
@@ -29,10 +30,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.llm.components import connected_components
+from fleetlens.llm.tables import written
 
 #: Bits of the sketch that is compared inside a cell.
 SKETCH_BITS = 4096
-#: Members of one block of a cell; a cell compares a block with itself or with another.
+#: Most sets in one block of a cell; a cell compares a block with itself or with another.
 BLOCK = 2048
 _REMEMBERED = 500_000
 
@@ -149,44 +151,32 @@ def link_similar(docs: DataFrame, percent: int = 90, words: int = 3, text: str =
     Shingles are compared by 64-bit hashes.
     """
     source = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
-    key_field = T.StructField("_key", source.schema["_key"].dataType)
-
-    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = Shingles(words)
-        for batch in batches:
-            sets = [shingles.of(t.as_py()) for t in batch.column(1)]
-            hashes = pa.array([set_hash(s) if len(s) else None for s in sets], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets], pa.int64()), hashes], names=["_key", "n_shingles", "_set"])
-
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Every distinct set once per task, so that copies are thinned out before the shuffle."""
-        shingles, bands, seen = Shingles(words), Bands(percent), set()
-        for batch in batches:
-            own, ids, held = [], [], 0
-            for t in batch.column(0):
-                s = shingles.of(t.as_py())
-                if len(s) and (h := set_hash(s)) not in seen:
-                    seen.add(h)
-                    own.append(part_keys(s, bands))
-                    ids.append(np.full(len(own[-1]), h, np.int64))
-                    held += len(own[-1])
-                if held > 500_000:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(own).view(np.int64)), pa.array(np.concatenate(ids))], names=["_part", "_set"])
-                    own, ids, held = [], [], 0
-            if held:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(own).view(np.int64)), pa.array(np.concatenate(ids))], names=["_part", "_set"])
-
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, squeeze, seen = Shingles(words), zstandard.ZstdCompressor(level=3).compress, set()
+    prepared = T.StructType([
+        T.StructField("_key", source.schema["_key"].dataType),
+        T.StructField("n_shingles", T.LongType()),
+        T.StructField("_set", T.LongType()),
+        T.StructField("_parts", T.ArrayType(T.LongType())),
+        T.StructField("_packed", T.BinaryType()),
+    ])
+
+    def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Size and hash of every set; parts and text of each distinct set once per task, which thins out copies."""
+        shingles, bands, squeeze, seen = Shingles(words), Bands(percent), zstandard.ZstdCompressor(level=3).compress, set()
         for batch in batches:
-            hashes, texts = [], []
-            for t in batch.column(0):
-                s = shingles.of(t.as_py())
-                if len(s) and (h := set_hash(s)) not in seen:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                sizes, hashes, parts, texts = [], [], [], []
+                for t in part.column(1):
+                    s = shingles.of(t.as_py())
+                    h = set_hash(s) if len(s) else None
+                    new = h is not None and h not in seen
                     seen.add(h)
+                    sizes.append(len(s))
                     hashes.append(h)
-                    texts.append(squeeze(t.as_py().encode()))
-            yield pa.RecordBatch.from_arrays([pa.array(hashes, pa.int64()), pa.array(texts, pa.binary())], names=["_set", "_packed"])
+                    parts.append(part_keys(s, bands).view(np.int64) if new else None)
+                    texts.append(squeeze(t.as_py().encode()) if new else None)
+                columns = [pa.array(sizes, pa.int64()), pa.array(hashes, pa.int64()), pa.array(parts, pa.list_(pa.int64())), pa.array(texts, pa.binary())]
+                yield pa.RecordBatch.from_arrays([part.column(0), *columns], names=["_key", "n_shingles", "_set", "_parts", "_packed"])
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Cells follow one another; a cell has at most two blocks."""
@@ -207,23 +197,32 @@ def link_similar(docs: DataFrame, percent: int = 90, words: int = 3, text: str =
         if len(members) > 1:
             yield close()
 
-    sized = source.mapInArrow(sizes, T.StructType([key_field, T.StructField("n_shingles", T.LongType()), T.StructField("_set", T.LongType())])).checkpoint()
+    sized = written(source.mapInArrow(prepare, prepared), "shingle-sets")
     part = Window.partitionBy("_part")
     shared = (
-        source.select("_text").mapInArrow(keys, "_part long, _set long")
+        sized.select("_set", F.explode("_parts").alias("_part"))
         .withColumn("_other", F.min("_set").over(part) != F.max("_set").over(part))
-        .where("_other").select("_part", "_set").distinct().checkpoint()
+        .where("_other").select("_part", "_set").distinct()
     )
-    lists = shared.groupBy("_part").agg(F.count("*").alias("_n"), F.bit_xor(F.xxhash64("_set")).alias("_x"), F.bit_xor(F.xxhash64("_set", F.lit(1))).alias("_y"))
-    lists = lists.groupBy("_n", "_x", "_y").agg(F.min("_part").alias("_part"))
+    shared = written(shared, "shared-parts")
+    lists = shared.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_set").alias("_least"), *(F.bit_xor(F.xxhash64("_set", F.lit(i))).alias(f"_x{i}") for i in (0, 1)))
+    lists = lists.groupBy("_n", "_least", "_x0", "_x1").agg(F.min("_part").alias("_part"))
+    listed = shared.join(lists, "_part").select("_part", "_n", "_least", "_set").checkpoint()
+
+    # Sets that meet directly or through others make one cell, in which each comes once; only where that grows too large, lists stay apart.
+    families = connected_components(listed.select(F.col("_least").alias("a"), F.col("_set").alias("b")))
+    sizes = families.groupBy("root").agg(F.count("*").alias("_size"))
+    families = families.join(sizes, "root").withColumnRenamed("node", "_set")
+    whole = families.where(F.col("_size") <= BLOCK).select(F.xxhash64("root").alias("_cell"), F.lit(0).alias("_block"), "_set")
     blocks = F.ceil(F.col("_n") / BLOCK).cast("int")
-    members = shared.join(lists, "_part").withColumn("_blocks", blocks).withColumn("_block", F.pmod(F.xxhash64("_set", F.lit(2)), F.col("_blocks")).cast("int"))
-    cells = members.withColumn("_with", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))).select(
+    members = listed.join(families.where(F.col("_size") > BLOCK).select("_set"), "_set").withColumn("_blocks", blocks)
+    members = members.withColumn("_block", F.pmod(F.xxhash64("_set", F.lit(2)), F.col("_blocks")).cast("int"))
+    apart = members.withColumn("_with", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))).select(
         F.xxhash64("_part", F.least("_block", "_with"), F.greatest("_block", "_with")).alias("_cell"), "_block", "_set"
     )
-    texts = source.select("_text").mapInArrow(packed, "_set long, _packed binary")
-    texts = texts.join(shared.select("_set").distinct(), "_set", "left_semi").groupBy("_set").agg(F.first("_packed").alias("_packed"))
-    edges = cells.join(texts, "_set").repartition("_cell").sortWithinPartitions("_cell", "_block").mapInArrow(links, "a long, b long")
+    texts = sized.where("_packed is not null").select("_set", "_packed").join(families.select("_set"), "_set", "left_semi")
+    texts = texts.groupBy("_set").agg(F.first("_packed").alias("_packed"))
+    edges = whole.unionByName(apart).join(texts, "_set").repartition("_cell").sortWithinPartitions("_cell", "_block").mapInArrow(links, "a long, b long")
 
     roots = connected_components(edges).withColumnRenamed("node", "_set")
     least = sized.where("_set is not null").groupBy("_set").agg(F.min("_key").alias("_least")).join(roots, "_set", "left").withColumn("_root", F.coalesce("root", "_set"))
