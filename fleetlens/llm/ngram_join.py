@@ -9,9 +9,9 @@ sketches never exceeds d.
 1. Sizes fall into bands so that similar sets share a band or neighbour.  For
    the largest d in a band, the sketch has d + 1 parts, of which one at
    least must be equal; equal parts meet in a shuffle.
-2. Sets that meet, directly or through others, form a cell.  Where that would
-   pass ``BLOCK`` sets, each list of sets that share a part is a cell, cut into
-   blocks that are compared pair by pair, so that all pairs stay covered.
+2. Sets that meet, directly or through others, are a family.  It is cut into
+   blocks of bounded size, and every pair of blocks is a cell, so that all pairs
+   stay covered.  Very large families keep apart the lists of sets that share a part.
 3. In a cell, pairs whose sketches are close enough are verified on the whole
    shingle sets, nearest first, unless they are already connected.  At most one link for
    each member leaves the cell, yet no two linked sets end up apart.
@@ -34,8 +34,10 @@ from fleetlens.llm.tables import written
 
 #: Bits of the sketch that is compared inside a cell.
 SKETCH_BITS = 4096
-#: Most sets in one block of a cell; a cell compares a block with itself or with another.
-BLOCK = 2048
+#: About as many sets, and shingles, are in one block; a cell compares a block with itself or with another.
+BLOCK, BLOCK_SHINGLES = 2048, 4_000_000
+#: Families of more blocks are compared list by list, which by then moves fewer copies of a text.
+MOST_BLOCKS = 16
 _REMEMBERED = 500_000
 
 
@@ -207,19 +209,26 @@ def link_similar(docs: DataFrame, percent: int = 90, words: int = 3, text: str =
     shared = written(shared, "shared-parts")
     lists = shared.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_set").alias("_least"), *(F.bit_xor(F.xxhash64("_set", F.lit(i))).alias(f"_x{i}") for i in (0, 1)))
     lists = lists.groupBy("_n", "_least", "_x0", "_x1").agg(F.min("_part").alias("_part"))
-    listed = shared.join(lists, "_part").select("_part", "_n", "_least", "_set").checkpoint()
-
-    # Sets that meet directly or through others make one cell, in which each comes once; only where that grows too large, lists stay apart.
-    families = connected_components(listed.select(F.col("_least").alias("a"), F.col("_set").alias("b")))
-    sizes = families.groupBy("root").agg(F.count("*").alias("_size"))
-    families = families.join(sizes, "root").withColumnRenamed("node", "_set")
-    whole = families.where(F.col("_size") <= BLOCK).select(F.xxhash64("root").alias("_cell"), F.lit(0).alias("_block"), "_set")
-    blocks = F.ceil(F.col("_n") / BLOCK).cast("int")
-    members = listed.join(families.where(F.col("_size") > BLOCK).select("_set"), "_set").withColumn("_blocks", blocks)
-    members = members.withColumn("_block", F.pmod(F.xxhash64("_set", F.lit(2)), F.col("_blocks")).cast("int"))
-    apart = members.withColumn("_with", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))).select(
-        F.xxhash64("_part", F.least("_block", "_with"), F.greatest("_block", "_with")).alias("_cell"), "_block", "_set"
-    )
+    listed = shared.join(lists, "_part").select("_part", "_least", "_set").checkpoint()
+
+    # Sets that meet, directly or through others, are a family.  Each list of sets that meet first takes
+    # the smallest name that its members have from other lists, so that few different edges are left.
+    for by in ("_set", "_part"):
+        listed = listed.join(listed.groupBy(by).agg(F.min("_least").alias("_lower")), by).drop("_least").withColumnRenamed("_lower", "_least")
+    families = connected_components(listed.select(F.col("_least").alias("a"), F.col("_set").alias("b"))).withColumnRenamed("node", "_set")
+    amounts = sized.where("_set is not null").groupBy("_set").agg(F.max("n_shingles").alias("_amount"))
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("_amount") / BLOCK_SHINGLES)).cast("int")
+    families = families.join(amounts, "_set").join(families.join(amounts, "_set").groupBy("root").agg(blocks.alias("_blocks")), "root")
+
+    def in_cells(members: DataFrame, group: str) -> DataFrame:
+        """Every pair of a group's blocks is a cell; groups of one block are one cell."""
+        placed = members.withColumn("_block", F.pmod(F.xxhash64("_set", F.lit(2)), F.col("_blocks")).cast("int"))
+        placed = placed.withColumn("_with", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+        return placed.select(F.xxhash64(group, F.least("_block", "_with"), F.greatest("_block", "_with")).alias("_cell"), "_block", "_set")
+
+    whole = in_cells(families.where(F.col("_blocks") <= MOST_BLOCKS), "root")
+    apart = listed.join(families.where(F.col("_blocks") > MOST_BLOCKS).select("_set", "_amount"), "_set")
+    apart = in_cells(apart.join(apart.groupBy("_part").agg(blocks.alias("_blocks")), "_part"), "_part")
     texts = sized.where("_packed is not null").select("_set", "_packed").join(families.select("_set"), "_set", "left_semi")
     texts = texts.groupBy("_set").agg(F.first("_packed").alias("_packed"))
     edges = whole.unionByName(apart).join(texts, "_set").repartition("_cell").sortWithinPartitions("_cell", "_block").mapInArrow(links, "a long, b long")
