@@ -6,8 +6,8 @@ sketch holds one bit for each hash value; every shingle flips its bit.  A
 shingle of only one of the sets changes one bit, so the Hamming distance of two
 sketches never exceeds d.
 
-1. Sizes fall into bands so that similar sets share a band or neighbour.  For
-   the largest d in a band, the sketch has d + 1 parts, of which one at
+1. Sizes fall into bands so that similar sets share a band or neighbour.  The
+   sketch is cut into more parts than the largest d in a band, so that one at
    least must be equal; equal parts meet in a shuffle.
 2. Sets that meet, directly or through others, are a family.  It is cut into
    blocks of bounded size, and every pair of blocks is a cell, so that all pairs
@@ -84,21 +84,31 @@ class Bands:
             self.starts.append(self.starts[-1] * 100 // self.percent + 1)
         return int(np.searchsorted(self.starts, size, "right")) - 1
 
-    def parts(self, band: int) -> int:
+    def largest(self, band: int) -> int:
+        """Largest symmetric difference of linked sets of which the larger lies in the band."""
         while len(self.starts) < band + 2:
             self.starts.append(self.starts[-1] * 100 // self.percent + 1)
-        return self.budget(2 * (self.starts[band + 1] - 1)) + 1
+        return self.budget(2 * (self.starts[band + 1] - 1))
 
 
 def part_keys(shingles: np.ndarray, bands: Bands) -> np.ndarray:
-    """Keys under which a set can meet every set that it links with (equal sets aside)."""
+    """Keys under which a set can meet every set that it links with (equal sets aside).
+
+    A part is keyed by the XOR of its shingles' hashes.  Parts of no or one shingle say little and
+    would bring strangers together.  There are a few parts more than needed, so that
+    they can be left out, except where a set has so many that it might meet a partner in these alone.
+    """
     keys, band = [np.zeros(0, np.uint64)], bands.of(len(shingles))
     for b in (band, band + 1):
-        if (parts := bands.parts(b)) > 1:
-            bits = np.zeros(parts, np.uint64)
-            place = _mix(shingles + np.uint64(b))
-            np.bitwise_xor.at(bits, (place >> np.uint64(8)) % np.uint64(parts), np.uint64(1) << (place & np.uint64(63)))
-            keys.append(_mix(_mix(bits + np.uint64(b)) + np.arange(parts, dtype=np.uint64)))
+        if (largest := bands.largest(b)) > 0:
+            spare = 2 + largest // 100
+            parts = largest + spare
+            place = ((_mix(shingles + np.uint64(b)) >> np.uint64(8)) % np.uint64(parts)).astype(np.int64)
+            held = np.zeros(parts, np.uint64)
+            np.bitwise_xor.at(held, place, shingles)
+            found = _mix(_mix(held + np.uint64(b)) + np.arange(parts, dtype=np.uint64))
+            rich = np.bincount(place, minlength=parts) > 1
+            keys.append(found[rich] if parts - rich.sum() < spare else found)
     return np.concatenate(keys)
 
 
