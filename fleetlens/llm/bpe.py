@@ -9,19 +9,19 @@ id to its piece.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
-import regex
 from pyspark.sql import DataFrame
 
 from fleetlens.llm.word_table import by_distinct_word
 
-#: The split pattern of byte-level BPE vocabularies.
-SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Characters whose class may differ between Unicode versions; texts with them are split by the tokenizer itself.
-RECENT = regex.compile(r"[^\x00-\u0557\u1e00-\u1fff\u2000-\u2089\u3000-\u30ff\u4e00-\u9fa5\uac00-\ud7a3]")
+#: The split pattern of byte-level BPE vocabularies, with the letters, digits and other signs that ``re`` knows.
+SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
+#: Characters that ``re`` may class otherwise than the tokenizer; texts with them are split by the tokenizer itself.
+OTHER = re.compile(r"[^\x00-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-\u0557\u1e00-\u206f\u3000-\u3006\u3040-\u30ff\u4e00-\u9fa5\uac00-\ud7a3]")
 
 
 def word_splitter(tokenizer_json: str) -> Callable[[str], list[str]]:
@@ -30,12 +30,12 @@ def word_splitter(tokenizer_json: str) -> Callable[[str], list[str]]:
     Added tokens (such as an end-of-text mark) are words of their own.
     """
     added = [t["content"] for t in json.loads(tokenizer_json).get("added_tokens", [])]
-    marks = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
+    marks = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
     tokenizer = None
 
     def plain(text: str) -> list[str]:
         nonlocal tokenizer
-        if text.isascii() or not RECENT.search(text):
+        if not OTHER.search(text):
             return SPLIT.findall(text)
         if tokenizer is None:
             from tokenizers import Tokenizer
@@ -66,7 +66,7 @@ def pieces_by_id(tokenizer_json: str) -> list[bytes]:
 
 
 def encode_texts(
-    docs: DataFrame, tokenizer_json: str, text: str = "text", keep: Sequence[str] = ("doc_id",), block_chars: int = 32_000_000
+    docs: DataFrame, tokenizer_json: str, text: str = "text", keep: Sequence[str] = ("doc_id",), block_chars: int = 24_000_000
 ) -> DataFrame:
     """Encode every text whole and decode it again.
 
@@ -78,21 +78,23 @@ def encode_texts(
     BPE file of the tokenizers library.
     """
 
+    width = "<u2" if len(pieces_by_id(tokenizer_json)) <= 1 << 16 else "<u4"  # of ids on their way
+
     def encoder() -> Callable[[list[str]], Iterator[bytes]]:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return lambda words: (np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False))
+        return lambda words: (np.array(e.ids, width).tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False))
 
-    def joiner() -> Callable[[list[bytes]], tuple[int, bytes, str]]:
+    def joiner() -> Callable[[bytes], tuple[int, bytes, str]]:
         pieces = pieces_by_id(tokenizer_json)
 
-        def join(words: list[bytes]) -> tuple[int, bytes, str]:
-            ids = b"".join(words)
-            decoded = b"".join(map(pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-            return len(ids) // 4, ids, decoded.decode("utf-8", "replace")
+        def join(words: bytes) -> tuple[int, bytes, str]:
+            ids = np.frombuffer(words, width)
+            decoded = b"".join(map(pieces.__getitem__, ids.tolist()))
+            return len(ids), ids.astype("<u4").tobytes(), decoded.decode("utf-8", "replace")
 
         return join
 

@@ -11,8 +11,8 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fleetlens.llm.word_table import by_distinct_word
 
@@ -65,7 +65,7 @@ def count_tokens(docs: DataFrame, scores: dict[str, float], text: str = "text",
         trie = Trie(scores)
         return lambda words: (trie.count(START + w).to_bytes(4, "little") for w in words)
 
-    def finisher() -> Callable[[list[bytes]], tuple[int]]:
-        return lambda values: (sum(int.from_bytes(v, "little") for v in values),)
+    def finisher() -> Callable[[bytes], tuple[int]]:
+        return lambda counts: (int(np.frombuffer(counts, "<u4").sum()),)
 
-    return by_distinct_word(docs, text, keep, lambda: str.split, valuer, finisher, "n_tokens long", gather=F.substring("word", 1, 4))
+    return by_distinct_word(docs, text, keep, lambda: str.split, valuer, finisher, "n_tokens long")

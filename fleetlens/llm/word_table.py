@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,7 +22,7 @@ Splitter = Callable[[str], list[str]]
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compress the last column, the text."""
-    squeeze = zstandard.ZstdCompressor(level=6).compress
+    squeeze = zstandard.ZstdCompressor(level=9).compress
     for batch in batches:
         packed = pa.array([squeeze((t.as_py() or "").encode()) for t in batch.column(batch.num_columns - 1)], pa.binary())
         yield pa.RecordBatch.from_arrays([*batch.columns[:-1], packed], names=[*batch.schema.names[:-1], "_packed"])
@@ -39,18 +39,16 @@ def by_distinct_word(
     keep: Sequence[str],
     splitter: Callable[[], Splitter],
     valuer: Callable[[], Callable[[list[str]], Iterable[bytes]]],
-    finisher: Callable[[], Callable[[list[bytes]], tuple]],
+    finisher: Callable[[], Callable[[bytes], tuple]],
     out: str,
-    gather: Column | None = None,
-    block_chars: int = 32_000_000,
+    block_chars: int = 24_000_000,
 ) -> DataFrame:
     """The ``keep`` columns of every row and, under the column list ``out``, what its text's words come to.
 
     ``splitter``, ``valuer`` and ``finisher`` are called on the executors and
     give functions: from a text to its words, from new distinct words in
     ascending order to their values, and from the values of a text's words
-    in order to the output columns.  ``gather`` keeps together words that the
-    valuer can share work on (default: equal words).  Null texts count as empty.
+    in order, as one string of bytes, to the output columns.  Null texts count as empty.
     """
     keep = list(keep)
     chars = docs.agg(F.sum(F.length(text))).first()[0] or 0
@@ -92,24 +90,35 @@ def by_distinct_word(
 
     valued = (
         packed.mapInArrow(block_words, "_block int, place int, word string")
-        .repartition(F.col("word") if gather is None else gather)
+        .repartition("word")
         .sortWithinPartitions("word")
         .mapInArrow(value_once, "_block int, place int, value binary")
     )
-    added = T.StructType.fromDDL(out)
-    schema = T.StructType([*keys, *added.fields])
+    joined = T.StructType([*keys, T.StructField("_values", T.BinaryType())])
 
     def assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
-        split, finish = splitter(), finisher()
+        split, squeeze = splitter(), zstandard.ZstdCompressor(level=1).compress
         seen: set[str] = set()
         for t in _texts(texts.column("_packed")):
             seen.update(split(t))
         listed = sorted(seen)
+        del seen
         table = {listed[p]: v for p, v in zip(words.column("place").to_pylist(), words.column("value").to_pylist(), strict=True)}
-        rows = [finish(list(map(table.__getitem__, split(t)))) for t in _texts(texts.column("_packed"))]
-        kinds = {"string": pa.string(), "binary": pa.binary(), "bigint": pa.int64()}
-        columns = [pa.array([r[i] for r in rows], kinds[f.dataType.simpleString()]) for i, f in enumerate(added)]
-        return pa.table([*(texts.column(k.name) for k in keys), *columns], names=schema.fieldNames())
+        values = [squeeze(b"".join(map(table.__getitem__, split(t)))) for t in _texts(texts.column("_packed"))]
+        return pa.table([*(texts.column(k.name) for k in keys), pa.array(values, pa.binary())], names=joined.fieldNames())
+
+    added = T.StructType.fromDDL(out)
+    schema = T.StructType([*keys, *added.fields])
 
-    joined = packed.groupBy("_block").cogroup(valued.groupBy("_block")).applyInArrow(assemble, schema)
-    return joined.select(*(F.col(f"_k{i}").alias(k) for i, k in enumerate(keep)), *added.fieldNames())
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done, spread = finisher(), zstandard.ZstdDecompressor().decompress
+        kinds = {"string": pa.string(), "binary": pa.binary(), "bigint": pa.int64()}
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                rows = [done(spread(v.as_py())) for v in part.column(len(keys))]
+                columns = [pa.array([r[i] for r in rows], kinds[f.dataType.simpleString()]) for i, f in enumerate(added)]
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *columns], names=schema.fieldNames())
+
+    found = packed.groupBy("_block").cogroup(valued.groupBy("_block")).applyInArrow(assemble, joined).mapInArrow(finish, schema)
+    return found.select(*(F.col(f"_k{i}").alias(k) for i, k in enumerate(keep)), *added.fieldNames())
