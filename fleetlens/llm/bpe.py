@@ -66,7 +66,7 @@ def pieces_by_id(tokenizer_json: str) -> list[bytes]:
 
 
 def encode_texts(
-    docs: DataFrame, tokenizer_json: str, text: str = "text", keep: Sequence[str] = ("doc_id",), block_chars: int = 24_000_000
+    docs: DataFrame, tokenizer_json: str, text: str = "text", keep: Sequence[str] = ("doc_id",), block_chars: int = 8_000_000
 ) -> DataFrame:
     """Encode every text whole and decode it again.
 

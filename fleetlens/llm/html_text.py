@@ -220,9 +220,10 @@ def main_texts(pages: Sequence[str], model: PageModel) -> list[str]:
 
 def fit_pages(pages: DataFrame, markup: str = "html", key: str = "page_id", max_pages: int = 400) -> PageModel:
     """Learn from at most ``max_pages`` pages with a marked article, chosen by a hash of their key."""
-    marked = pages.where(F.lower(markup).rlike("<(article|main)[ >]") & (F.length(markup) < 200_000))
-    rows = marked.select(markup, F.xxhash64(key).alias("_order")).orderBy("_order", markup).limit(max_pages).collect()
-    return train([r[0] for r in rows])
+    marked = pages.where(F.lower(markup).rlike("<(article|main)[ >]") & (F.length(markup) < 200_000)).select(markup, F.xxhash64(key).alias("_order"))
+    last = marked.select("_order").orderBy("_order").limit(max_pages).agg(F.max("_order")).first()[0]  # numbers first, so that few pages travel
+    rows = marked.where(F.col("_order") <= F.lit(last)).limit(max_pages).collect()
+    return train(sorted(r[0] for r in rows))
 
 
 def extract_text(pages: DataFrame, model: PageModel, markup: str = "html", keep: Sequence[str] = ("page_id", "url")) -> DataFrame:

@@ -1,14 +1,16 @@
 """Values of all words of a corpus, each distinct word worked out once.
 
-Texts are dealt into blocks.  Every block lists its distinct words; equal words
-of all blocks meet in one shuffle and get their value; the values go back
-to the blocks that asked and are joined by position to the words of each text.
-Only distinct words and compressed texts are shuffled, never word occurrences.
+Texts are dealt into blocks.  Every block lists its distinct words, in one
+packed list for each bucket of words; the lists of a bucket meet in one task, where each
+distinct word gets its value once; the values go back to the blocks that asked and are
+joined by position to the words of each text.  Only packed lists of distinct
+words and packed texts are shuffled, never word occurrences.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 Splitter = Callable[[str], list[str]]
+#: Distinct words whose values a task keeps at a time; beyond that, a word may be worked out again.
+REMEMBERED = 2_000_000
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -33,6 +37,27 @@ def _texts(packed: pa.ChunkedArray | pa.Array) -> Iterator[str]:
     return (spread(p.as_py()).decode() for p in packed)
 
 
+def _pack_list(joined: str | bytes, lengths: list[int]) -> bytes:
+    data = joined.encode() if isinstance(joined, str) else joined
+    return zstandard.ZstdCompressor(level=3).compress(len(lengths).to_bytes(4, "little") + np.array(lengths, "<u4").tobytes() + data)
+
+
+def _unpack_list(packed: bytes, text: bool) -> list:
+    data = zstandard.ZstdDecompressor().decompress(packed)
+    start = 4 + 4 * int.from_bytes(data[:4], "little")
+    ends = np.cumsum(np.frombuffer(data[4:start], "<u4"), dtype=np.int64).tolist()
+    joined = data[start:].decode() if text else data[start:]
+    return [joined[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+
+
+def _in_buckets(words: set[str], buckets: int) -> dict[int, list[str]]:
+    """Words in ascending order, by bucket."""
+    out: dict[int, list[str]] = {}
+    for w in sorted(words):
+        out.setdefault(crc32(w.encode()) % buckets, []).append(w)
+    return out
+
+
 def by_distinct_word(
     docs: DataFrame,
     text: str,
@@ -41,7 +66,7 @@ def by_distinct_word(
     valuer: Callable[[], Callable[[list[str]], Iterable[bytes]]],
     finisher: Callable[[], Callable[[bytes], tuple]],
     out: str,
-    block_chars: int = 24_000_000,
+    block_chars: int = 8_000_000,
 ) -> DataFrame:
     """The ``keep`` columns of every row and, under the column list ``out``, what its text's words come to.
 
@@ -59,41 +84,43 @@ def by_distinct_word(
     row = T.StructType([T.StructField("_block", T.IntegerType()), *keys, T.StructField("_packed", T.BinaryType())])
     packed = source.select(block.alias("_block"), *source.columns).mapInArrow(_pack, row).repartition("_block")
 
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def block_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = splitter()
-        words: dict[int, set[str]] = {}
+        """Blocks follow one another."""
+        split, now, words = splitter(), None, set()
+
+        def listed() -> pa.RecordBatch:
+            found = _in_buckets(words, buckets)
+            packed_lists = [_pack_list("".join(ws), [len(w) for w in ws]) for ws in found.values()]
+            columns = [pa.array([now] * len(found), pa.int32()), pa.array(list(found), pa.int32()), pa.array(packed_lists, pa.binary())]
+            return pa.RecordBatch.from_arrays(columns, names=["_block", "bucket", "words"])
+
         for batch in batches:
             for b, t in zip(batch.column("_block").to_pylist(), _texts(batch.column("_packed")), strict=True):
-                words.setdefault(b, set()).update(split(t))
-        for b in list(words):
-            listed = sorted(words.pop(b))
-            for at in range(0, len(listed), 50_000):
-                part = listed[at : at + 50_000]
-                places = np.arange(at, at + len(part), dtype=np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(part), b, np.int32)), pa.array(places), pa.array(part, pa.string())], names=["_block", "place", "word"]
-                )
+                if b != now:
+                    if words:
+                        yield listed()
+                    now, words = b, set()
+                words.update(split(t))
+        if words:
+            yield listed()
 
     def value_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Equal words follow one another; each gets its value at its first row."""
-        value = valuer()
-        last, last_value = None, b""
+        value, known = valuer(), {}
         for batch in batches:
-            words = batch.column("word").to_pylist()
-            found = iter(value([w for i, w in enumerate(words) if w != (words[i - 1] if i else last)]))
-            values = []
-            for w in words:
-                if w != last:
-                    last, last_value = w, next(found)
-                values.append(last_value)
-            yield pa.RecordBatch.from_arrays([batch.column("_block"), batch.column("place"), pa.array(values, pa.binary())], names=["_block", "place", "value"])
-
-    valued = (
-        packed.mapInArrow(block_words, "_block int, place int, word string")
-        .repartition("word")
-        .sortWithinPartitions("word")
-        .mapInArrow(value_once, "_block int, place int, value binary")
-    )
+            for i, packed_list in enumerate(batch.column("words")):
+                words = _unpack_list(packed_list.as_py(), text=True)
+                if len(known) > REMEMBERED:
+                    known.clear()
+                new = [w for w in words if w not in known]
+                known.update(zip(new, value(new), strict=True))
+                values = [known[w] for w in words]
+                packed_values = _pack_list(b"".join(values), [len(v) for v in values])
+                yield pa.RecordBatch.from_arrays([batch.column("_block").slice(i, 1), batch.column("bucket").slice(i, 1), pa.array([packed_values], pa.binary())], names=["_block", "bucket", "words"])
+
+    lists = "_block int, bucket int, words binary"
+    valued = packed.sortWithinPartitions("_block").mapInArrow(block_words, lists).repartition("bucket").mapInArrow(value_once, lists)
     joined = T.StructType([*keys, T.StructField("_values", T.BinaryType())])
 
     def assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
@@ -101,9 +128,10 @@ def by_distinct_word(
         seen: set[str] = set()
         for t in _texts(texts.column("_packed")):
             seen.update(split(t))
-        listed = sorted(seen)
-        del seen
-        table = {listed[p]: v for p, v in zip(words.column("place").to_pylist(), words.column("value").to_pylist(), strict=True)}
+        listed, table = _in_buckets(seen, buckets), {}
+        for bucket, found in zip(words.column("bucket").to_pylist(), words.column("words"), strict=True):
+            table.update(zip(listed.pop(bucket), _unpack_list(found.as_py(), text=False), strict=True))
+        del seen, listed
         values = [squeeze(b"".join(map(table.__getitem__, split(t)))) for t in _texts(texts.column("_packed"))]
         return pa.table([*(texts.column(k.name) for k in keys), pa.array(values, pa.binary())], names=joined.fieldNames())
 
