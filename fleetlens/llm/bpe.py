@@ -9,6 +9,7 @@ id to its piece.
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
@@ -66,7 +67,7 @@ def pieces_by_id(tokenizer_json: str) -> list[bytes]:
 
 
 def encode_texts(
-    docs: DataFrame, tokenizer_json: str, text: str = "text", keep: Sequence[str] = ("doc_id",), block_chars: int = 8_000_000
+    docs: DataFrame, tokenizer_json: str, text: str = "text", keep: Sequence[str] = ("doc_id",), block_chars: int = 6_000_000
 ) -> DataFrame:
     """Encode every text whole and decode it again.
 
@@ -81,6 +82,7 @@ def encode_texts(
     width = "<u2" if len(pieces_by_id(tokenizer_json)) <= 1 << 16 else "<u4"  # of ids on their way
 
     def encoder() -> Callable[[list[str]], Iterator[bytes]]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core; threads would only hold memory
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(tokenizer_json)

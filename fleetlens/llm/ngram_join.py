@@ -91,25 +91,32 @@ class Bands:
         return self.budget(2 * (self.starts[band + 1] - 1))
 
 
-def part_keys(shingles: np.ndarray, bands: Bands) -> np.ndarray:
-    """Keys under which a set can meet every set that it links with (equal sets aside).
+def part_keys(shingles: np.ndarray, bands: Bands) -> tuple[list[np.ndarray], list[int]]:
+    """Keys under which a set can meet every set that it links with (equal sets aside), for its own band and the next.
 
-    A part is keyed by the XOR of its shingles' hashes.  Parts of no or one shingle say little and
-    would bring strangers together.  There are a few parts more than needed, so that
-    they can be left out, except where a set has so many that it might meet a partner in these alone.
+    A part is keyed by the XOR of its shingles' hashes.  There are more parts than the
+    largest difference, so linked sets share several; the second list says how many at
+    least.  Parts of no or one shingle would bring strangers together; they are left out
+    where the others suffice.
     """
-    keys, band = [np.zeros(0, np.uint64)], bands.of(len(shingles))
+    keys, needed, band = [], [], bands.of(len(shingles))
     for b in (band, band + 1):
-        if (largest := bands.largest(b)) > 0:
-            spare = 2 + largest // 100
-            parts = largest + spare
-            place = ((_mix(shingles + np.uint64(b)) >> np.uint64(8)) % np.uint64(parts)).astype(np.int64)
-            held = np.zeros(parts, np.uint64)
-            np.bitwise_xor.at(held, place, shingles)
-            found = _mix(_mix(held + np.uint64(b)) + np.arange(parts, dtype=np.uint64))
-            rich = np.bincount(place, minlength=parts) > 1
-            keys.append(found[rich] if parts - rich.sum() < spare else found)
-    return np.concatenate(keys)
+        largest = bands.largest(b)
+        if largest == 0:  # only equal sets link
+            keys.append(np.zeros(0, np.uint64))
+            needed.append(0)
+            continue
+        spare = 2 + largest * 3 // 10
+        parts = largest + spare
+        place = ((_mix(shingles + np.uint64(b)) >> np.uint64(8)) % np.uint64(parts)).astype(np.int64)
+        held = np.zeros(parts, np.uint64)
+        np.bitwise_xor.at(held, place, shingles)
+        found = _mix(_mix(held + np.uint64(b)) + np.arange(parts, dtype=np.uint64))
+        rich = np.bincount(place, minlength=parts) > 1
+        poor = parts - int(rich.sum())
+        keys.append(found[rich] if poor < spare else found)
+        needed.append(spare - poor if poor < spare else 1)
+    return keys, needed
 
 
 def set_hash(shingles: np.ndarray) -> int:
@@ -167,7 +174,8 @@ def link_similar(docs: DataFrame, percent: int = 90, words: int = 3, text: str =
         T.StructField("_key", source.schema["_key"].dataType),
         T.StructField("n_shingles", T.LongType()),
         T.StructField("_set", T.LongType()),
-        T.StructField("_parts", T.ArrayType(T.LongType())),
+        T.StructField("_parts", T.ArrayType(T.ArrayType(T.LongType()))),
+        T.StructField("_needs", T.ArrayType(T.LongType())),
         T.StructField("_packed", T.BinaryType()),
     ])
 
@@ -177,7 +185,7 @@ def link_similar(docs: DataFrame, percent: int = 90, words: int = 3, text: str =
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                sizes, hashes, parts, texts = [], [], [], []
+                sizes, hashes, parts, needs, texts = [], [], [], [], []
                 for t in part.column(1):
                     s = shingles.of(t.as_py())
                     h = set_hash(s) if len(s) else None
@@ -185,10 +193,12 @@ def link_similar(docs: DataFrame, percent: int = 90, words: int = 3, text: str =
                     seen.add(h)
                     sizes.append(len(s))
                     hashes.append(h)
-                    parts.append(part_keys(s, bands).view(np.int64) if new else None)
+                    keys, needed = part_keys(s, bands) if new else (None, None)
+                    parts.append(keys and [k.view(np.int64) for k in keys])
+                    needs.append(needed)
                     texts.append(squeeze(t.as_py().encode()) if new else None)
-                columns = [pa.array(sizes, pa.int64()), pa.array(hashes, pa.int64()), pa.array(parts, pa.list_(pa.int64())), pa.array(texts, pa.binary())]
-                yield pa.RecordBatch.from_arrays([part.column(0), *columns], names=["_key", "n_shingles", "_set", "_parts", "_packed"])
+                columns = [pa.array(sizes, pa.int64()), pa.array(hashes, pa.int64()), pa.array(parts, pa.list_(pa.list_(pa.int64()))), pa.array(needs, pa.list_(pa.int64())), pa.array(texts, pa.binary())]
+                yield pa.RecordBatch.from_arrays([part.column(0), *columns], names=["_key", "n_shingles", "_set", "_parts", "_needs", "_packed"])
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Cells follow one another; a cell has at most two blocks."""
@@ -212,11 +222,19 @@ def link_similar(docs: DataFrame, percent: int = 90, words: int = 3, text: str =
     sized = written(source.mapInArrow(prepare, prepared), "shingle-sets")
     part = Window.partitionBy("_part")
     shared = (
-        sized.select("_set", F.explode("_parts").alias("_part"))
+        sized.select("_set", F.posexplode("_parts").alias("_band", "_own")).select("_set", F.col("_band").cast("byte").alias("_band"), F.explode("_own").alias("_part"))
         .withColumn("_other", F.min("_set").over(part) != F.max("_set").over(part))
-        .where("_other").select("_part", "_set").distinct()
+        .where("_other").select("_part", "_set", "_band").distinct()
     )
     shared = written(shared, "shared-parts")
+    # Linked sets share several parts.  Whoever shares fewer with all others together links with nobody; its leaving may make more leave.
+    needs = sized.where("_needs is not null").select("_set", F.posexplode("_needs").alias("_band", "_need")).distinct()
+    for _ in range(3):
+        enough = shared.groupBy("_set", "_band").count().join(needs, ["_set", "_band"]).where("count >= _need").select("_set", "_band")
+        shared = shared.join(enough, ["_set", "_band"])
+        met = shared.groupBy("_part").agg(F.min("_set").alias("_a"), F.max("_set").alias("_b")).where("_a <> _b").select("_part")
+        shared = shared.join(met, "_part").checkpoint()
+    shared = shared.select("_part", "_set").distinct()
     lists = shared.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_set").alias("_least"), *(F.bit_xor(F.xxhash64("_set", F.lit(i))).alias(f"_x{i}") for i in (0, 1)))
     lists = lists.groupBy("_n", "_least", "_x0", "_x1").agg(F.min("_part").alias("_part"))
     listed = shared.join(lists, "_part").select("_part", "_least", "_set").checkpoint()

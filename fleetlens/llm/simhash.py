@@ -48,13 +48,13 @@ def likeness(a: Column, b: Column) -> Column:
 def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = 3, column: str = "fingerprint") -> DataFrame:
     """All pairs (``query``, ``found``) of distinct fingerprints that differ in at most ``radius`` bits.
 
-    The bits are cut into twice ``radius`` blocks.  At least half of the blocks
-    of a close pair are equal, so there is a table for each choice of half of them,
-    keyed by these blocks.  Null fingerprints match nothing.
+    The bits are cut into more blocks than ``radius``.  Those blocks of a close pair that
+    hold no different bit are equal, so there is a table for each choice of as many
+    blocks as must be left, keyed by them.  Null fingerprints match nothing.
     """
-    blocks = max(2, 2 * radius)
+    blocks = max(2, 2 * radius if radius <= 4 else radius + 2)  # more blocks: more selective keys, but also more tables
     edges = [i * BITS // blocks for i in range(blocks + 1)]
-    masks = [sum(((1 << (edges[b + 1] - edges[b])) - 1) << edges[b] for b in chosen) for chosen in combinations(range(blocks), blocks - max(radius, 1))]
+    masks = [sum(((1 << (edges[b + 1] - edges[b])) - 1) << edges[b] for b in chosen) for chosen in combinations(range(blocks), blocks - radius)]
     tables = F.explode(F.array(*(F.struct(F.lit(i).alias("t"), F.lit(m - (1 << BITS) if m >> (BITS - 1) else m).alias("m")) for i, m in enumerate(masks)))).alias("_t")
 
     def keyed(df: DataFrame, name: str) -> DataFrame:

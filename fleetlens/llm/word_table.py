@@ -9,6 +9,7 @@ words and packed texts are shuffled, never word occurrences.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from zlib import crc32
 
@@ -26,7 +27,7 @@ REMEMBERED = 2_000_000
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compress the last column, the text."""
-    squeeze = zstandard.ZstdCompressor(level=9).compress
+    squeeze = zstandard.ZstdCompressor(level=3).compress
     for batch in batches:
         packed = pa.array([squeeze((t.as_py() or "").encode()) for t in batch.column(batch.num_columns - 1)], pa.binary())
         yield pa.RecordBatch.from_arrays([*batch.columns[:-1], packed], names=[*batch.schema.names[:-1], "_packed"])
@@ -50,7 +51,7 @@ def _unpack_list(packed: bytes, text: bool) -> list:
     return [joined[a:b] for a, b in zip([0, *ends], ends, strict=False)]
 
 
-def _in_buckets(words: set[str], buckets: int) -> dict[int, list[str]]:
+def _in_buckets(words: Iterable[str], buckets: int) -> dict[int, list[str]]:
     """Words in ascending order, by bucket."""
     out: dict[int, list[str]] = {}
     for w in sorted(words):
@@ -66,7 +67,7 @@ def by_distinct_word(
     valuer: Callable[[], Callable[[list[str]], Iterable[bytes]]],
     finisher: Callable[[], Callable[[bytes], tuple]],
     out: str,
-    block_chars: int = 8_000_000,
+    block_chars: int = 6_000_000,
 ) -> DataFrame:
     """The ``keep`` columns of every row and, under the column list ``out``, what its text's words come to.
 
@@ -125,14 +126,15 @@ def by_distinct_word(
 
     def assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
         split, squeeze = splitter(), zstandard.ZstdCompressor(level=1).compress
-        seen: set[str] = set()
-        for t in _texts(texts.column("_packed")):
-            seen.update(split(t))
-        listed, table = _in_buckets(seen, buckets), {}
+        number: defaultdict[str, int] = defaultdict()
+        number.default_factory = number.__len__  # a new word takes the next number
+        rows = [np.fromiter(map(number.__getitem__, ws), np.uint32, len(ws)) for ws in map(split, _texts(texts.column("_packed")))]
+        listed, table = _in_buckets(number, buckets), [b""] * len(number)
         for bucket, found in zip(words.column("bucket").to_pylist(), words.column("words"), strict=True):
-            table.update(zip(listed.pop(bucket), _unpack_list(found.as_py(), text=False), strict=True))
-        del seen, listed
-        values = [squeeze(b"".join(map(table.__getitem__, split(t)))) for t in _texts(texts.column("_packed"))]
+            for word, value in zip(listed.pop(bucket), _unpack_list(found.as_py(), text=False), strict=True):
+                table[number[word]] = value
+        del number, listed
+        values = [squeeze(b"".join(map(table.__getitem__, row.tolist()))) for row in rows]
         return pa.table([*(texts.column(k.name) for k in keys), pa.array(values, pa.binary())], names=joined.fieldNames())
 
     added = T.StructType.fromDDL(out)
