@@ -80,7 +80,10 @@ def row_positions(
     )
     earlier = Window.partitionBy(*partition_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    joined = _null_safe_join(ranged, slices.select("_slice", *partition_cols, "_offset", "_first"), ["_slice", *partition_cols])
+    slices = slices.select("_slice", *partition_cols, "_offset", "_first")
+    if not partition_cols:  # one row for each partition
+        slices = F.broadcast(slices)
+    joined = _null_safe_join(ranged, slices, ["_slice", *partition_cols])
     return joined.withColumn(out, F.col("_offset") + F.col("_seq") - F.col("_first")).drop(
         "_slice", "_seq", "_offset", "_first"
     )

@@ -13,6 +13,7 @@ model parameters and metric scalars; rows never leave the executors.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -102,10 +103,10 @@ def stratified_split(
     num, den = frac.numerator, frac.denominator
     counts = eligible.groupBy(label).agg(F.count(F.lit(1)).alias("_nl"))
     seats = counts.withColumn("_n", counts.agg(F.sum("_nl")).scalar())
-    seats = seats.withColumn("_t", F.floor((F.col("_n") * num + (den - 1)) / den).cast("long"))
-    seats = seats.withColumn("_quota", F.col("_t") * F.col("_nl"))
-    seats = seats.withColumn("_floor", F.floor(F.col("_quota") / F.col("_n")).cast("long")).withColumn(
-        "_rem", F.col("_quota") - F.col("_floor") * F.col("_n")
+    seats = seats.withColumn("_t", F.expr(f"(cast(_n as decimal(25, 0)) * {num} + {den - 1}) div {den}"))
+    seats = seats.withColumn("_quota", F.expr("cast(_t as decimal(19, 0)) * cast(_nl as decimal(19, 0))"))
+    seats = seats.withColumn("_floor", F.expr("_quota div _n")).withColumn(
+        "_rem", F.expr("_quota - cast(_floor as decimal(19, 0)) * cast(_n as decimal(19, 0))")
     )
     # The label table has one row per label value, so this window is tiny.
     by_remainder = Window.orderBy(F.col("_rem").desc(), F.col(label).desc())
@@ -271,8 +272,10 @@ def save_model(model: PipelineModel, path: str) -> str:
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
-    """Load a saved pipeline; raise ModelNotTrainedError when none can be read there."""
+    """Load a saved pipeline; raise ModelNotTrainedError when there is none, and any other read error as it is."""
     try:
         return PipelineModel.load(path)
     except Exception as err:
-        raise ModelNotTrainedError(f"No model at {path}: the fault model is not trained; train it first") from err
+        if not re.search("does not exist|PATH_NOT_FOUND|No such file", str(err)):
+            raise
+        raise ModelNotTrainedError(f"the model to be read from {path} is not trained yet") from err

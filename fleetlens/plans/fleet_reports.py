@@ -149,16 +149,15 @@ def fleet_optimizer(readings: DataFrame, fault_threshold: float = 15.0) -> tuple
     summary = materialize(fleet.machine_summary(readings))
     bottlenecks = fleet.detect_bottlenecks(summary, fault_threshold)
     oee = fleet.oee_report(summary, materialize(fleet.fleet_capacity(readings)))
-    report = bottlenecks.join(oee, "machine_name").select(
+    labelled = F.col("_records") > 0  # without labelled readings a machine can't be judged
+    records = summary.select("machine_name", F.col("total_records").alias("_records"))
+    report = bottlenecks.join(oee, "machine_name").join(records, "machine_name").select(
         "machine_name",
         "fault_rate_pct",
         "avg_output",
         "output_deviation",
-        "is_bottleneck",
-        "availability",
-        "performance",
-        "quality",
-        "oee_pct",
+        F.when(labelled, F.col("is_bottleneck")).otherwise(F.lit(False)).alias("is_bottleneck"),
+        *(F.when(labelled, F.col(c)).alias(c) for c in ("availability", "performance", "quality", "oee_pct")),
     )
     return report, workflow.suggest_workflow(bottlenecks)
 

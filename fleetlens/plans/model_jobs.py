@@ -30,8 +30,13 @@ COMPACT_MODELS = ("lr", "rf", "xgb")
 
 
 def model_path(spark: SparkSession, tables_dir: str, name: str = FOREST_NAME) -> str:
-    """Where the model ``name`` trained on ``tables_dir`` is saved."""
-    digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    """Where the model ``name`` trained on the present readings of ``tables_dir`` is saved.
+
+    The path depends on the rows, so a model is never taken for one of changed data.
+    """
+    rows = spark.read.parquet(tables.table_path(tables_dir, "sensor_readings"))
+    content = rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*rows.columns)), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+    digest = hashlib.sha1(repr((tables_dir.rstrip("/"), *content)).encode()).hexdigest()[:12]
     return stable_dir(spark, "models", f"{name}-{digest}")
 
 
@@ -68,6 +73,7 @@ class ForestRun:
     summary: DataFrame
     report: DataFrame
     importances: DataFrame
+    confusion: DataFrame
 
 
 def run_fault_forest(
@@ -107,14 +113,15 @@ def run_fault_forest(
     )
     report = metrics.classification_report(held.select("tn", "fp", "fn", "tp"))
     importances = training.feature_importances(spark, model, top=6)
-    return ForestRun(model, target, split, test_scores, summary, report, importances)
+    return ForestRun(model, target, split, test_scores, summary, report, importances, held.select("tn", "fp", "fn", "tp"))
 
 
 def train_fault_forest(spark: SparkSession, tables_dir: str, report_dir: str | None = None) -> DataFrame:
-    """Train and save the forest; the per-class report and top importances are written beside the summary."""
+    """Train and save the forest; the per-class report and top importances are written beside the summary, and so is the confusion matrix."""
     run = run_fault_forest(spark, tables_dir)
     out = report_dir or new_output_dir(spark, "fault_forest_report")
     run.report.write.mode("overwrite").parquet(f"{out}/classification_report")
+    run.confusion.write.mode("overwrite").parquet(f"{out}/confusion_matrix")
     run.importances.write.mode("overwrite").parquet(f"{out}/feature_importances")
     return run.summary
 
@@ -155,10 +162,10 @@ def model_round_trip(spark: SparkSession, tables_dir: str, name: str = "round_tr
 def evaluate_saved_model(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Classification report (p > 0.5) and exact ROC area of the saved forest over all eligible rows.
 
-    Fails with ModelNotTrainedError when ``path`` holds no model.  Without a
-    path, the forest for these tables is used (trained first if missing).
+    Fails with ModelNotTrainedError when ``path``, by default that of the
+    forest trained on these tables, holds no model.
     """
-    model = training.load_model(spark, path) if path else saved_forest(spark, tables_dir)
+    model = training.load_model(spark, path or model_path(spark, tables_dir))
     table = feature_jobs.feature_table(spark, tables_dir)
     eligible = training.eligible_rows(table, FULL_FEATURES, "fault_flag")
     scored = materialize(training.score(model, eligible).select("fault_flag", "probability"))

@@ -94,8 +94,10 @@ class ReadingsTable:
     rows whose id arrives again are dropped, the batch (one row per id) is
     added, and the result replaces just those partitions.  A resent or late
     row therefore lands exactly once, and merging the same batch again gives
-    the same table, so a merge interrupted while committing is repaired by
-    running it again.
+    the same table.  Every rewritten day also gets one row without a reading_id,
+    which reading skips: Spark replaces only partitions that receive rows, and a
+    day whose last reading moved away must lose its old copy.  Replacing
+    partitions is not atomic; keep a copy of the table if a merge may be cut off.
     """
 
     PARTITION = "event_date"
@@ -106,7 +108,7 @@ class ReadingsTable:
 
     def _stored(self) -> DataFrame:
         schema = T.StructType([*READINGS_SCHEMA.fields, T.StructField(self.PARTITION, T.DateType())])
-        return self.spark.read.schema(schema).parquet(self.root)
+        return self.spark.read.schema(schema).parquet(self.root).where(F.col("reading_id").isNotNull())
 
     def read(self) -> DataFrame:
         return self._stored().drop(self.PARTITION)
@@ -144,7 +146,8 @@ class ReadingsTable:
         current = stored.join(touched, self.PARTITION, "left_semi")
         kept = current.join(ids, "reading_id", "left_anti")
         # Materialized before writing: the write replaces files this plan reads.
-        merged = materialize(kept.unionByName(incoming.select(*stored.columns)))
+        merged = kept.unionByName(incoming.select(*stored.columns)).unionByName(touched, allowMissingColumns=True)
+        merged = materialize(merged)
         (
             merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -154,6 +157,10 @@ class ReadingsTable:
         return self.read()
 
 
+#: White space around a name is part of it.
+_KEEP_SPACE = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def export_readings_csv(readings: DataFrame, target: str) -> None:
     """Write readings as a CSV folder with one header line in the full layout.
 
@@ -170,13 +177,14 @@ def export_readings_csv(readings: DataFrame, target: str) -> None:
         F.col("fault_code").cast("string").alias("fault_code"),
         F.col("fault_flag").cast("string").alias("fault_flag"),
     )
-    formatted.write.mode("overwrite").option("header", True).option("nullValue", "").option("emptyValue", "").csv(target)
+    formatted.write.mode("overwrite").option("header", True).option("nullValue", "").option("emptyValue", '""').options(**_KEEP_SPACE).csv(target)
 
 
 def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported folder back as text columns (empty fields as null)."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in CSV_COLUMNS])
-    return spark.read.schema(schema).option("header", True).csv(path)
+    # A null value that no field holds: only then does Spark tell a quoted empty text from an empty field.
+    return spark.read.schema(schema).option("header", True).option("nullValue", "\0").options(**_KEEP_SPACE).csv(path)
 
 
 def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -142,3 +142,17 @@ def test_located_days_reads_only_the_batch_id_range(spark, scratch):
     no_ids = spark.createDataFrame([(None,)], "reading_id long")
     assert table.located_days(no_ids).count() == 0
     assert table.located_days(no_ids.where(F.lit(False))).count() == 0
+
+
+def test_a_reading_that_leaves_its_day_empty_moves_instead_of_doubling(spark, scratch):
+    table = ingest.ReadingsTable(spark, f"{scratch}/moving")
+    table.create(readings_df(spark, [reading(1, minute=0), reading(2, minute=3 * 1440)]))
+    merged = table.merge(readings_df(spark, [reading(1, minute=5 * 1440, temperature=80.0)]))
+    assert sorted((r["reading_id"], r["temperature_c"]) for r in merged.collect()) == [(1, 80.0), (2, 75.0)]
+
+
+def test_exported_names_keep_their_white_space_and_emptiness(spark, scratch):
+    names = [" Press_1", "Press_2 ", "", None]
+    ingest.export_readings_csv(readings_df(spark, [reading(i, machine_name=n) for i, n in enumerate(names)]), f"{scratch}/csv")
+    back = ingest.read_exported_csv(spark, f"{scratch}/csv").orderBy("timestamp").collect()
+    assert [r["machine_name"] for r in back] == names
