@@ -22,8 +22,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     """
     groups = ngram_join.link_similar(docs, percent=85, words=5).checkpoint()
     copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    left = docs.join(copies, "doc_id", "left_anti")
+    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
+    left = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    if repeated.isEmpty():  # then one pass over the texts is enough
+        return left
     once = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return left.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
 
