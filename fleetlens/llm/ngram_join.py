@@ -92,30 +92,34 @@ class Bands:
 
 
 def part_keys(shingles: np.ndarray, bands: Bands) -> tuple[list[np.ndarray], list[int]]:
-    """Keys under which a set can meet every set that it links with (equal sets aside), for its own band and the next.
+    """Lists of keys under which a set can meet every set that it links with (equal sets aside), for its own band and the next.
 
     A part is keyed by the XOR of its shingles' hashes.  There are more parts than the
-    largest difference, so linked sets share several; the second list says how many at
-    least.  Parts of no or one shingle would bring strangers together; they are left out
-    where the others suffice.
+    largest difference, so linked sets share several; the second result says how many of
+    each list at least.  Parts of no or one shingle would bring strangers together, so the first
+    list leaves them out.  Where the rest may not suffice, a list with parts of one shingle
+    follows, and then one of all parts; a linked set with enough parts is in the longer lists too.
     """
-    keys, needed, band = [], [], bands.of(len(shingles))
+    keys, needed, size = [], [], len(shingles)
+    band = bands.of(size)
     for b in (band, band + 1):
         largest = bands.largest(b)
         if largest == 0:  # only equal sets link
-            keys.append(np.zeros(0, np.uint64))
-            needed.append(0)
             continue
-        spare = 2 + largest * 3 // 10
-        parts = largest + spare
+        top = bands.starts[b + 1] - 1
+        parts = largest + 2 + 3 * largest * largest // top  # the more may differ, the more parts must be spare
         place = ((_mix(shingles + np.uint64(b)) >> np.uint64(8)) % np.uint64(parts)).astype(np.int64)
         held = np.zeros(parts, np.uint64)
         np.bitwise_xor.at(held, place, shingles)
         found = _mix(_mix(held + np.uint64(b)) + np.arange(parts, dtype=np.uint64))
-        rich = np.bincount(place, minlength=parts) > 1
-        poor = parts - int(rich.sum())
-        keys.append(found[rich] if poor < spare else found)
-        needed.append(spare - poor if poor < spare else 1)
+        amounts = np.bincount(place, minlength=parts)
+        differing = bands.budget(size + min(top, size * 100 // bands.percent))
+        for least in (2, 1, 0):
+            kept = found[amounts >= least]
+            keys.append(_mix(kept + np.uint64(least)))
+            needed.append(max(len(kept) - differing, 1))
+            if len(kept) > differing:
+                break
     return keys, needed
 
 

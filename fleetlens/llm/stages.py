@@ -15,12 +15,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of texts whose five-word shingles have a Jaccard similarity of 0.85 or more, the one with the smallest id.
+    """Of texts whose five-word shingles have a Jaccard similarity of 0.8 or more, the one with the smallest id.
 
     Rows repeated with the same id and text stay once.  A row without an id
     can't be told from another and stays.
     """
-    groups = ngram_join.link_similar(docs, percent=85, words=5).checkpoint()
+    groups = ngram_join.link_similar(docs, percent=80, words=5).checkpoint()
     copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
     repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
     left = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)

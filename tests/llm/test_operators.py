@@ -86,6 +86,22 @@ def test_similar_texts_equal_brute_force(spark, monkeypatch, percent, words, blo
     assert all(r["n_shingles"] == len(sets[i]) and r["component_id"] <= i for i, r in found.items())
 
 
+@pytest.mark.parametrize("percent", [60, 80, 90])
+def test_linked_sets_share_as_many_parts_as_they_need(percent):
+    rng, bands, linked = np.random.default_rng(percent), ngram_join.Bands(percent), 0
+    for _ in range(4000):
+        n = int(np.exp(rng.uniform(0, 7)))
+        one = np.unique(rng.integers(0, 2**63, n, dtype=np.uint64))
+        other = np.unique(np.concatenate([one[rng.integers(0, n // 4 + 1) :], rng.integers(0, 2**63, rng.integers(0, n // 3 + 2), dtype=np.uint64)]))
+        differing = len(np.setxor1d(one, other))
+        if 0 < differing <= bands.budget(len(one) + len(other)):
+            linked += 1
+            lists = [zip(*ngram_join.part_keys(s, bands), strict=True) for s in (one, other)]
+            others = list(lists[1])
+            assert any(len(np.intersect1d(a, b)) >= max(least, least_other) for a, least in lists[0] for b, least_other in others)
+    assert linked > 100
+
+
 def test_similar_texts_on_odd_rows(spark):
     rows = ngram_join.link_similar(odd_documents(spark)).collect()
     assert len(rows) == 9 and all(r["component_id"] == r["doc_id"] for r in rows)
