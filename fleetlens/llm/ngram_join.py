@@ -38,7 +38,7 @@ SKETCH_BITS = 4096
 BLOCK, BLOCK_SHINGLES = 2048, 4_000_000
 #: Families of more blocks are compared list by list, which by then moves fewer copies of a text.
 MOST_BLOCKS = 16
-_REMEMBERED = 500_000
+_REMEMBERED = 150_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:

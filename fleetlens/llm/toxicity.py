@@ -35,8 +35,10 @@ WORD = re.compile(r"\w+")
 WINDOW, STRIDE = 32, 16
 #: Pseudo-texts at the common rate that are added to every count.
 PRIOR = 4.0
+#: Windows that pass through the network together; all their states are held at once.
+TOGETHER = 512
 #: Distinct words whose inputs a task remembers at a time.
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 
 
 def parts(word: str) -> list[str]:
@@ -137,7 +139,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key: st
             for is_toxic, half, t in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 kind = 2 * half + is_toxic
                 counts.update((p, kind) for p in {p for w in set(WORD.findall(t.lower())) for p in parts(w)})
-                if len(counts) > 300_000:
+                if len(counts) > 100_000:
                     yield flush()
         yield flush()
 
@@ -183,7 +185,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", ou
             logits = []
             for t in batch.column(batch.schema.get_field_index(text)):
                 found = inputs.windows(t.as_py() or "")
-                highest = [float(gru.forward(model.network, found[i : i + 4096])[0].max()) for i in range(0, len(found), 4096)]
+                highest = [float(gru.forward(model.network, found[i : i + TOGETHER])[0].max()) for i in range(0, len(found), TOGETHER)]
                 logits.append(max([blank, *highest]))
             scores = pa.array(gru.sigmoid(np.array(logits, np.float64)))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), scores], names=[*kept, out])
