@@ -3,7 +3,7 @@
 Reports round rates and means *half to even on the exact value*.  Doubles
 cannot hold those values exactly and a float sum depends on the order rows
 are added, so means are summed as decimals (order independent and exact for
-readings with up to ten decimals) and ratios of counts are rounded with
+readings with up to 18 decimals) and ratios of counts are rounded with
 integer arithmetic.
 """
 
@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from fleetlens.schema import RATIO_EPSILON
 
-# Sum type for exact means: exact for values with up to 10 decimals and up to
+# Sum type for exact means: exact for values with up to 18 decimals and up to
 # 20 integer digits of total.
-_SUM_TYPE = "decimal(30,10)"
+_SUM_TYPE = "decimal(38,18)"
 
 
 def _col(c: Column | str) -> Column:
@@ -34,9 +34,19 @@ def ratio(numerator: Column | str, divisor: Column | str, epsilon: float = RATIO
     return F.try_divide(_col(numerator), _col(divisor) + F.lit(epsilon))
 
 
+def _finite(c: Column | str) -> Column:
+    """Null for null, NaN, infinities and magnitudes of 1e20 or more, which no sum of readings can hold."""
+    return F.when(F.abs(_col(c)) < 1e20, _col(c))
+
+
 def decimal_sum(c: Column | str) -> Column:
-    """Order-independent exact sum of a double column (nulls skipped)."""
-    return F.sum(_col(c).cast(_SUM_TYPE))
+    """Order-independent exact sum of the finite values of a double column."""
+    return F.sum(_finite(c).cast(_SUM_TYPE))
+
+
+def finite_count(c: Column | str) -> Column:
+    """How many values ``decimal_sum`` adds up."""
+    return F.count(_finite(c))
 
 
 def exact_mean_rounded(total: Column, count: Column, decimals: int) -> Column:

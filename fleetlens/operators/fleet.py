@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.numeric import (
     decimal_sum,
     exact_mean_rounded,
+    finite_count,
     fixed_decimal_string,
     round_ratio_half_even,
     rounded_half_even,
@@ -21,6 +22,7 @@ from fleetlens.functions.numeric import (
 )
 from fleetlens.operators.lookups import lookup_join
 from fleetlens.operators.ordering import exact_quantiles, quantiles_from_counts, row_positions
+from fleetlens.schema import SENSORS, SensorRanges
 from fleetlens.session import materialize
 
 # Sensors a box plot can be drawn for.
@@ -59,7 +61,7 @@ def machine_summary_sums(
     ]
     for out, src in means.items():
         aggs.append(decimal_sum(src).alias(f"{out}__sum"))
-        aggs.append(F.count(src).alias(f"{out}__n"))
+        aggs.append(finite_count(src).alias(f"{out}__n"))
     return readings.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
 
 
@@ -104,7 +106,7 @@ def fleet_kpi_sums(readings: DataFrame) -> DataFrame:
         F.sum(F.col("fault_flag").cast("long")).alias("fault_count"),
         F.count("fault_flag").alias("_labelled"),
         decimal_sum("output_rate_uph").alias("_out_sum"),
-        F.count("output_rate_uph").alias("_out_n"),
+        finite_count("output_rate_uph").alias("_out_n"),
     )
 
 
@@ -329,7 +331,7 @@ def machine_type_summary(readings: DataFrame, machines: DataFrame) -> DataFrame:
         F.count("fault_flag").alias("_labelled"),
         F.sum(F.col("fault_flag").cast("long")).alias("_faults"),
         decimal_sum("output_rate_uph").alias("_out_sum"),
-        F.count("output_rate_uph").alias("_out_n"),
+        finite_count("output_rate_uph").alias("_out_n"),
     )
     per_machine = sums.join(register, "machine_id")
     agg = per_machine.groupBy("machine_type").agg(
@@ -347,3 +349,19 @@ def machine_type_summary(readings: DataFrame, machines: DataFrame) -> DataFrame:
         round_ratio_half_even(F.col("fault_count"), F.col("total_records"), 2, scale=100).alias("fault_rate_pct"),
         exact_mean_rounded(F.col("_out_sum"), F.col("_out_n"), 2).alias("avg_output"),
     )
+
+
+def failing_probes(readings: DataFrame, ranges: SensorRanges = SensorRanges()) -> DataFrame:
+    """Per machine and sensor: readings, missing values, values outside the plausible range and the share of both."""
+    counts = [F.count(F.lit(1)).alias("n_readings")]
+    for sensor in SENSORS:
+        counts.append(F.count_if(F.col(sensor).isNull()).alias(f"{sensor}__missing"))
+        counts.append(F.count_if(~F.col(sensor).between(*getattr(ranges, sensor))).alias(f"{sensor}__outside"))
+    machines = readings.where(F.col("machine_name").isNotNull()).groupBy("machine_name").agg(*counts)
+    probes = [
+        F.struct(F.lit(s).alias("sensor"), F.col(f"{s}__missing").alias("n_missing"), F.col(f"{s}__outside").alias("n_implausible"))
+        for s in SENSORS
+    ]
+    rows = machines.select("machine_name", "n_readings", F.explode(F.array(*probes)).alias("p"))
+    bad = 100 * (F.col("p.n_missing") + F.col("p.n_implausible")) / F.col("n_readings")
+    return rows.select("machine_name", "p.sensor", "n_readings", "p.n_missing", "p.n_implausible", bad.alias("bad_pct"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.numeric import short_decimal_string
 from fleetlens.operators.ordering import row_positions
+from fleetlens.operators.risk import attach_advice
 
 # The three standard actions for every bottleneck, in order.
 BOTTLENECK_ACTIONS = (
@@ -101,3 +102,20 @@ def suggest_workflow(bottlenecks: DataFrame) -> DataFrame:
         (flagged + 1).cast("int").alias("position"), "machine", "priority", "reasons", "actions"
     )
     return actions.unionByName(routing)
+
+
+def maintenance_work_list(actions: DataFrame, fault_types: DataFrame, machines: DataFrame, repair_advice: DataFrame) -> DataFrame:
+    """Bottleneck machines with their place in the plant, most frequent fault and the repair steps for it.
+
+    A machine without a named fault gets 'Unknown Anomaly'; one that is missing from the register has no place.
+    """
+    commonest = fault_types.groupBy(F.col("machine_name").alias("machine")).agg(
+        F.min(F.struct(-F.col("n_faults"), "fault_type"))["fault_type"].alias("fault_type")
+    )
+    entry = F.struct(F.col("machine_id").isNull(), "machine_id", "site", "line_no")
+    places = machines.groupBy(F.col("machine_name").alias("machine")).agg(F.min(entry).alias("_place"))
+    work = actions.join(commonest, "machine", "left").join(places, "machine", "left")
+    work = attach_advice(work.fillna("Unknown Anomaly", ["fault_type"]), repair_advice)
+    return work.select(
+        "position", "machine", "_place.site", "_place.line_no", "priority", "reasons", "fault_type", F.col("advice").alias("repair_steps")
+    )

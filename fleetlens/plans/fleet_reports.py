@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import fleet, workflow
+from fleetlens.schema import SENSORS
 from fleetlens.session import materialize, new_output_dir
 from fleetlens.sources import tables
 
@@ -190,3 +191,45 @@ def compact_oee_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     summary = fleet.compact_machine_summary(compact)
     p95 = fleet.fleet_capacity(compact, output_col="output_rate")
     return fleet.oee_report(summary, p95, key="machine_id")
+
+
+def find_failing_probes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing and implausible values per machine and sensor, to find probes that need repair."""
+    return fleet.failing_probes(tables.readings(spark, tables_dir, ["machine_name", *SENSORS]))
+
+
+def maintenance_work_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The technicians' list: each bottleneck machine, where it stands, its usual fault and how to repair it."""
+    return workflow.maintenance_work_list(
+        bottleneck_actions(spark, tables_dir),
+        fault_types_by_machine(spark, tables_dir),
+        tables.machines(spark, tables_dir),
+        tables.repair_advice(spark, tables_dir),
+    )
+
+
+def selected_machines_report(
+    spark: SparkSession, tables_dir: str, names: list[str] | None = None, machine_type: str = "Lathe", suggestions_dir: str | None = None
+) -> DataFrame:
+    """Headline numbers, bottleneck test and OEE of chosen machines, compared only with each other.
+
+    The machines are those in ``names`` or, without it, all of ``machine_type`` in the register.  Workflow
+    suggestions for them are written to ``suggestions_dir`` (a fresh folder under the work folder by default).
+    """
+    readings = tables.readings(spark, tables_dir, SUMMARY_COLUMNS)
+    if names is None:
+        chosen = tables.machines(spark, tables_dir).where(F.col("machine_type") == machine_type)
+        selected = readings.join(chosen, "machine_name", "left_semi")
+    else:
+        selected = fleet.filter_machines(readings, names)
+    selected = materialize(selected)
+    summary = materialize(fleet.machine_summary(selected))
+    bottlenecks = fleet.detect_bottlenecks(summary)
+    workflow.suggest_workflow(bottlenecks).write.mode("overwrite").parquet(suggestions_dir or new_output_dir(spark, "workflow_suggestions"))
+    oee = fleet.oee_report(summary, materialize(fleet.fleet_capacity(selected))).select("machine_name", "oee_pct")
+    kpis = materialize(fleet.fleet_kpis(selected))
+    headline = {"selected_readings": "total_readings", "selected_faults": "fault_count", "selected_fault_pct": "fault_pct", "selected_mean_output": "mean_output"}
+    return bottlenecks.join(oee, "machine_name").select(
+        "machine_name", "total_records", "fault_rate_pct", "avg_output", "output_deviation", "is_bottleneck", "oee_pct",
+        *(kpis.select(source).scalar().alias(out) for out, source in headline.items()),
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 
 from fleetlens.functions.rules import rule_fires
 from fleetlens.operators import features, fleet, payloads as payload_ops, risk, training
-from fleetlens.plans import model_jobs, risk_jobs
+from fleetlens.plans import model_jobs, risk_jobs, stream_jobs
 from fleetlens.sources import tables
 from fleetlens.streaming import jobs
 from tests.compare import same_rows
@@ -55,13 +55,12 @@ def test_machine_summary_stream_survives_restart(spark, tiny, scratch):
     assert ok, why
 
 
-@pytest.mark.parametrize("horizon", [None, "3650 days"])
-def test_rule_alerts_stream_emits_each_alert_once(spark, tiny, scratch, horizon):
+def test_rule_alerts_stream_emits_each_alert_once(spark, tiny, scratch):
     raw = tables.raw_readings(spark, tiny)
     paths = _arrival_files(spark, raw, f"{scratch}/files", "ingested_at")
     out = _run_in_two_halves(
         spark, scratch, paths,
-        lambda src, p: jobs.rule_alerts_stream(spark, src, p, files_per_batch=1, resend_horizon=horizon),
+        lambda src, p: jobs.rule_alerts_stream(spark, src, p, files_per_batch=1),
     )
     expected = tables.readings(spark, tiny).where(rule_fires()).count()
     assert out.count() == expected
@@ -80,14 +79,13 @@ def test_rolling_zscores_stream_follows_arrival_order(spark, tiny, scratch):
     assert ok, why
 
 
-@pytest.mark.parametrize("horizon", [None, "3650 days"])
-def test_machine_risk_stream_matches_batch(spark, tiny, scratch, horizon):
+def test_machine_risk_stream_matches_batch(spark, tiny, scratch):
     log = tables.read_table(spark, tiny, "prediction_log")
     paths = _arrival_files(spark, log, f"{scratch}/files", "scored_at")
     readings = tables.readings(spark, tiny)
     out = _run_in_two_halves(
         spark, scratch, paths, lambda src, p: jobs.machine_risk_stream(
-            spark, src, readings, p, files_per_batch=1, resend_horizon=horizon
+            spark, src, readings, p, files_per_batch=1
         ),
     )
     expected = risk_jobs.machine_risk(spark, tiny)
@@ -108,14 +106,13 @@ def small_forest(spark, tmp_path_factory, data_root):
     return path
 
 
-@pytest.mark.parametrize("horizon", [None, "3650 days"])
-def test_payload_stream_matches_batch_verdicts(spark, tiny, scratch, small_forest, horizon):
+def test_payload_stream_matches_batch_verdicts(spark, tiny, scratch, small_forest):
     received = tables.read_table(spark, tiny, "payloads")
     paths = _arrival_files(spark, received, f"{scratch}/files", "received_at")
     model = training.load_model(spark, small_forest)
     out = _run_in_two_halves(
         spark, scratch, paths, lambda src, p: jobs.payload_assessment_stream(
-            spark, src, model, p, files_per_batch=1, resend_horizon=horizon
+            spark, src, model, p, files_per_batch=1
         ),
     )
     parsed = payload_ops.parse_payloads(tables.payloads(spark, tiny))
@@ -153,77 +150,51 @@ def test_live_verdict_laws(spark, tiny, small_forest):
     assert overridden.where(F.col("risk_level") != "MEDIUM").count() == 0
 
 
-@pytest.mark.parametrize("horizon", [None, "3650 days"])
-def test_fleet_kpis_stream_survives_restart(spark, tiny, scratch, horizon):
+def test_fleet_kpis_stream_survives_restart(spark, tiny, scratch):
     raw = tables.raw_readings(spark, tiny)
     paths = _arrival_files(spark, raw, f"{scratch}/files", "ingested_at")
     out = _run_in_two_halves(
         spark, scratch, paths,
-        lambda src, p: jobs.fleet_kpis_stream(spark, src, p, files_per_batch=1, resend_horizon=horizon),
+        lambda src, p: jobs.fleet_kpis_stream(spark, src, p, files_per_batch=1),
     )
     expected = fleet.fleet_kpis(tables.readings(spark, tiny))
     assert [tuple(r) for r in out.collect()] == [tuple(r) for r in expected.collect()]
 
 
-def test_drop_resends_forgets_keys_past_the_horizon(spark, scratch):
-    import datetime as dt
-
-    from pyspark.sql import types as T
-
-    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("arrived", T.TimestampNTZType())])
-    t0 = dt.datetime(2024, 1, 1)
-    hour = dt.timedelta(hours=1)
-    batches = [
-        [(1, t0), (2, t0), (3, None), (3, None)],
-        # 1 comes back within the hour (dropped); 3 again without a time (dropped).
-        [(1, t0 + hour / 2), (4, t0 + 5 * hour), (3, None)],
-        # 2 comes back six hours later, past the horizon: it counts again.
-        [(2, t0 + 6 * hour), (5, t0 + 6 * hour)],
-    ]
-    state_rows = []
-    for i, rows in enumerate(batches):
-        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/src/b={i}")
-        unique = jobs.drop_resends(
-            spark.readStream.schema(schema).parquet(f"{scratch}/src/*"), ["k"], "arrived", "1 hour"
-        )
-        query = (
-            unique.writeStream.format("parquet")
-            .option("path", f"{scratch}/out")
-            .option("checkpointLocation", f"{scratch}/ck")
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
-        timed = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
-        state_rows.append(timed[-1])
-    got = sorted((r.k, r.arrived) for r in spark.read.parquet(f"{scratch}/out").collect())
-    assert got == [(1, t0), (2, t0), (2, t0 + 6 * hour), (3, None), (4, t0 + 5 * hour), (5, t0 + 6 * hour)]
-    # Keys 1 and 2 are forgotten once the watermark (latest arrival less an hour) passes them.
-    assert state_rows[-1] < 4
-
-
-def test_machine_summary_stream_with_a_horizon_matches_batch(spark, tiny, scratch):
+def test_a_first_arrival_counts_however_late_and_a_second_run_resumes(spark, tiny, scratch):
+    raw = tables.raw_readings(spark, tiny).dropDuplicates(["reading_id"])
+    latest = raw.orderBy(F.desc("ingested_at")).limit(50).checkpoint()
+    earliest = raw.orderBy("ingested_at").limit(50).checkpoint()
+    folder = f"{scratch}/tables/sensor_readings.parquet"
+    paths = jobs.StreamPaths(f"{scratch}/progress", f"{scratch}/kpis")
+    latest.write.parquet(folder)
+    assert stream_jobs.stream_fleet_kpis(spark, f"{scratch}/tables", paths).first()["total_readings"] == 50
+    earliest.unionByName(latest).write.mode("append").parquet(folder)  # weeks behind, with resends
+    assert stream_jobs.stream_fleet_kpis(spark, f"{scratch}/tables", paths).first()["total_readings"] == 100
+
+
+def test_machine_summary_stream_matches_batch(spark, tiny, scratch):
     raw = tables.raw_readings(spark, tiny)
     paths = _arrival_files(spark, raw, f"{scratch}/files", "ingested_at")
     out = _run_in_two_halves(
         spark,
         scratch,
         paths,
-        lambda src, p: jobs.machine_summary_stream(spark, src, p, files_per_batch=1, resend_horizon="3650 days"),
+        lambda src, p: jobs.machine_summary_stream(spark, src, p, files_per_batch=1),
     )
     expected = fleet.machine_summary(tables.readings(spark, tiny))
     ok, why = same_rows(_rows(out, expected.columns), _rows(expected, expected.columns))
     assert ok, why
 
 
-def test_rolling_zscores_stream_with_a_horizon_matches_batch(spark, tiny, scratch):
+def test_rolling_zscores_stream_matches_batch(spark, tiny, scratch):
     raw = tables.raw_readings(spark, tiny)
     paths = _arrival_files(spark, raw, f"{scratch}/files", "ingested_at")
     out = _run_in_two_halves(
         spark,
         scratch,
         paths,
-        lambda src, p: jobs.rolling_zscores_stream(spark, src, p, files_per_batch=1, resend_horizon="3650 days"),
+        lambda src, p: jobs.rolling_zscores_stream(spark, src, p, files_per_batch=1),
     )
     expected = features.rolling_zscores(tables.readings(spark, tiny), order_cols=("ingested_at", "reading_id"))
     cols = ["reading_id", "machine_id", "temp_zscore", "vib_zscore"]
@@ -231,15 +202,14 @@ def test_rolling_zscores_stream_with_a_horizon_matches_batch(spark, tiny, scratc
     assert ok, why
 
 
-@pytest.mark.parametrize("horizon", [None, "3650 days"])
-def test_machine_summary_stream_on_odd_tables(spark, odd, scratch, horizon):
+def test_machine_summary_stream_on_odd_tables(spark, odd, scratch):
     raw = tables.raw_readings(spark, odd)
     paths = _arrival_files(spark, raw, f"{scratch}/files", "ingested_at")
     out = _run_in_two_halves(
         spark,
         scratch,
         paths,
-        lambda src, p: jobs.machine_summary_stream(spark, src, p, files_per_batch=1, resend_horizon=horizon),
+        lambda src, p: jobs.machine_summary_stream(spark, src, p, files_per_batch=1),
     )
     expected = fleet.machine_summary(tables.readings(spark, odd))
     ok, why = same_rows(_rows(out, expected.columns), _rows(expected, expected.columns))
