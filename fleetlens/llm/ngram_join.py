@@ -178,18 +178,16 @@ def link_similar(docs: DataFrame, percent: int = 90, words: int = 3, text: str =
         T.StructField("_key", source.schema["_key"].dataType),
         T.StructField("n_shingles", T.LongType()),
         T.StructField("_set", T.LongType()),
-        T.StructField("_parts", T.ArrayType(T.ArrayType(T.LongType()))),
-        T.StructField("_needs", T.ArrayType(T.LongType())),
         T.StructField("_packed", T.BinaryType()),
     ])
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Size and hash of every set; parts and text of each distinct set once per task, which thins out copies."""
-        shingles, bands, squeeze, seen = Shingles(words), Bands(percent), zstandard.ZstdCompressor(level=3).compress, set()
+        """Size and hash of every set; the text of each distinct set once per task, which thins out copies."""
+        shingles, squeeze, seen = Shingles(words), zstandard.ZstdCompressor(level=3).compress, set()
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                sizes, hashes, parts, needs, texts = [], [], [], [], []
+                sizes, hashes, texts = [], [], []
                 for t in part.column(1):
                     s = shingles.of(t.as_py())
                     h = set_hash(s) if len(s) else None
@@ -197,12 +195,24 @@ def link_similar(docs: DataFrame, percent: int = 90, words: int = 3, text: str =
                     seen.add(h)
                     sizes.append(len(s))
                     hashes.append(h)
-                    keys, needed = part_keys(s, bands) if new else (None, None)
-                    parts.append(keys and [k.view(np.int64) for k in keys])
-                    needs.append(needed)
                     texts.append(squeeze(t.as_py().encode()) if new else None)
-                columns = [pa.array(sizes, pa.int64()), pa.array(hashes, pa.int64()), pa.array(parts, pa.list_(pa.list_(pa.int64()))), pa.array(needs, pa.list_(pa.int64())), pa.array(texts, pa.binary())]
-                yield pa.RecordBatch.from_arrays([part.column(0), *columns], names=["_key", "n_shingles", "_set", "_parts", "_needs", "_packed"])
+                columns = [pa.array(sizes, pa.int64()), pa.array(hashes, pa.int64()), pa.array(texts, pa.binary())]
+                yield pa.RecordBatch.from_arrays([part.column(0), *columns], names=["_key", "n_shingles", "_set", "_packed"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The keys of every set's parts, each with its list and how many of that list a linked set shares."""
+        shingles, bands, spread = Shingles(words), Bands(percent), zstandard.ZstdDecompressor().decompress
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                owners, parts = [], []
+                for h, p in zip(*(c.to_pylist() for c in batch.slice(at, 500).columns), strict=True):
+                    for i, (keys, needed) in enumerate(zip(*part_keys(shingles.of(spread(p).decode()), bands), strict=True)):
+                        owners.append((h, i, needed))
+                        parts.append(keys.view(np.int64))
+                if parts:
+                    same = np.repeat(np.array(owners, np.int64), [len(k) for k in parts], axis=0).T
+                    columns = [pa.array(c.astype(kind)) for c, kind in zip(same, (np.int64, np.int8, np.int32), strict=True)]
+                    yield pa.RecordBatch.from_arrays([*columns, pa.array(np.concatenate(parts))], names=["_set", "_list", "_need", "_part"])
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Cells follow one another; a cell has at most two blocks."""
@@ -224,23 +234,16 @@ def link_similar(docs: DataFrame, percent: int = 90, words: int = 3, text: str =
             yield close()
 
     sized = written(source.mapInArrow(prepare, prepared), "shingle-sets")
-    part = Window.partitionBy("_part")
+    part, own = Window.partitionBy("_part"), Window.partitionBy("_set", "_list")
     shared = (
-        sized.select("_set", F.posexplode("_parts").alias("_band", "_own")).select("_set", F.col("_band").cast("byte").alias("_band"), F.explode("_own").alias("_part"))
+        sized.where("_packed is not null").select("_set", "_packed").mapInArrow(cut, "_set long, _list byte, _need int, _part long")
         .withColumn("_other", F.min("_set").over(part) != F.max("_set").over(part))
-        .where("_other").select("_part", "_set", "_band").distinct()
+        .where("_other").drop("_other").distinct()
     )
-    shared = written(shared, "shared-parts")
-    # Linked sets share several parts.  Whoever shares fewer with all others together links with nobody; its leaving may make more leave.
-    needs = sized.where("_needs is not null").select("_set", F.posexplode("_needs").alias("_band", "_need")).distinct()
-    for _ in range(3):
-        enough = shared.groupBy("_set", "_band").count().join(needs, ["_set", "_band"]).where("count >= _need").select("_set", "_band")
-        shared = shared.join(enough, ["_set", "_band"])
-        met = shared.groupBy("_part").agg(F.min("_set").alias("_a"), F.max("_set").alias("_b")).where("_a <> _b").select("_part")
-        shared = shared.join(met, "_part").checkpoint()
-    shared = shared.select("_part", "_set").distinct()
+    # Linked sets share several parts: whoever shares fewer with all others together links with nobody.
+    shared = shared.withColumn("_shares", F.count("*").over(own)).where("_shares >= _need").select("_part", "_set").checkpoint()
     lists = shared.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_set").alias("_least"), *(F.bit_xor(F.xxhash64("_set", F.lit(i))).alias(f"_x{i}") for i in (0, 1)))
-    lists = lists.groupBy("_n", "_least", "_x0", "_x1").agg(F.min("_part").alias("_part"))
+    lists = lists.where("_n > 1").groupBy("_n", "_least", "_x0", "_x1").agg(F.min("_part").alias("_part"))
     listed = shared.join(lists, "_part").select("_part", "_least", "_set").checkpoint()
 
     # Sets that meet, directly or through others, are a family.  Each list of sets that meet first takes
