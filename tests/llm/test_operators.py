@@ -176,6 +176,28 @@ def test_benchmark_questions_with_other_values_are_found(spark):
     assert found.items() >= {1: False, 2: True}.items() and 3 not in found and found.keys() <= {1, 2, 4}
 
 
+def copies(spark, items, texts):
+    """The (document, item) pairs found, each item and text numbered in its list."""
+    rng = random.Random(8)
+    docs = documents(spark, [(i, f"{prose(rng)}. {t}. {prose(rng)}") for i, t in enumerate(texts)])
+    found = decontaminate.find_benchmark_copies(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    return {(r["doc_id"], r["item_id"]) for r in found.collect()}
+
+
+def test_benchmark_questions_with_a_few_other_words_are_found(spark):
+    rng = random.Random(9)
+    items = [prose(rng, n) for n in (15, 18, 22, 30, 60)]
+    texts, expected = [], set()
+    for i, t in enumerate(items):
+        w = t.split()
+        n = len(w)
+        for edited in (w[: n // 2] + ["extra"] + w[n // 2 :], w[: n // 2] + w[n // 2 + 1 :], w[: n // 2] + ["other"] + w[n // 2 + 1 :], w[: n // 3] + ["extra"] + w[n // 3 : 2 * n // 3] + ["more"] + w[2 * n // 3 :]):
+            expected.add((len(texts), i))
+            texts.append(" ".join(edited))
+        texts.append(" ".join(w[: n // 3]))  # too little of it
+    assert copies(spark, items, texts) == expected
+
+
 def test_token_counts_equal_the_best_split(spark):
     scores = token_counts.rank_scores(["▁", "a", "b", "ab", "▁a", "ba", "abab", "n"])
 
