@@ -8,12 +8,14 @@
    documents that cannot match.
 3. Matches of one document and item at neighbouring alignments are gathered, as
    every inserted or missing word moves what follows, and the item's words in them counted.
-   What fills the placeholders must correspond one to one.
+   Where the item repeats a name, the document should too; windows in which it does
+   not are left out, unless most placeholders are filled as in the item.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -177,11 +179,22 @@ def judge(matches: Sequence[dict], size: int) -> tuple[float, bool]:
 
     A stretch of n words in place counts as the windows of ``WINDOW`` words in it, so a share of a half takes more than half of the words.
     """
-    pairs = {(a, g) for m in matches for a, g in zip(m["asked"], m["given"], strict=True)}
-    if not len(pairs) == len({a for a, _ in pairs}) == len({g for _, g in pairs}):
-        return 0.0, True
-    words = {i for m in matches for i in range(m["item_at"], m["item_at"] + m["length"])}
-    changed = any(a != g for a, g in pairs)
+    slots, fillings = defaultdict(set), defaultdict(Counter)  # by the item's word; by its name
+    pairs = []
+    for m in matches:
+        at = [i for i in range(m["length"]) if m["filled"] >> i & 1]
+        pairs.append([(m["item_at"] + i, m["names"] >> i & 1, a, g) for i, a, g in zip(at, m["asked"], m["given"], strict=True)])
+    for place, named, a, g in {p for own in pairs for p in own}:
+        slots[place].add(a == g)
+        if named:
+            fillings[a][g] += 1
+    if 2 * sum(True in same for same in slots.values()) <= len(slots):
+        usual = {a: max(found, key=lambda g: (found[g], g == a, g)) for a, found in fillings.items()}
+        kept = [all(not named or usual[a] == g for _, named, a, g in own) for own in pairs]
+    else:
+        kept = [True] * len(pairs)
+    words = {i for m, k in zip(matches, kept, strict=True) if k for i in range(m["item_at"], m["item_at"] + m["length"])}
+    changed = any(True not in slots[p[0]] for own, k in zip(pairs, kept, strict=True) if k for p in own)
     least = min(size, WINDOW) - 1
     return max(0.0, (len(words) - least) / (size - least)), changed
 

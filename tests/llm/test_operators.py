@@ -198,6 +198,14 @@ def test_benchmark_questions_with_a_few_other_words_are_found(spark):
     assert copies(spark, items, texts) == expected
 
 
+def test_benchmark_questions_with_values_that_fall_together_or_apart_are_found(spark):
+    fruit = "a farmer puts {} apples and {} pears into the old basket and then walks slowly home to the village"
+    trip = "every morning {} drivers leave the small town and after a rest of {} hours they all come back along the river"
+    name = "on the way home we saw that {} had left the door open so the dog ran out and we told {} about it at once"
+    items = [fruit.format(3, 5), trip.format(2, 2), name.format("Miller", "Miller")]
+    assert copies(spark, items, [fruit.format(4, 4), trip.format(3, 5), name.format("Miller", "Mller")]) == {(0, 0), (1, 1), (2, 2)}
+
+
 def test_token_counts_equal_the_best_split(spark):
     scores = token_counts.rank_scores(["▁", "a", "b", "ab", "▁a", "ba", "abab", "n"])
 
