@@ -10,6 +10,8 @@
    every inserted or missing word moves what follows, and the item's words in them counted.
    Where the item repeats a name, the document should too; windows in which it does
    not are left out, unless most placeholders are filled as in the item.
+
+Items too short for a window, or with too few plain words, are joined by their words as they are.
 """
 
 from __future__ import annotations
@@ -124,7 +126,8 @@ def _item_rows(items: DataFrame) -> DataFrame:
                     exact, _, hashes, usable = next(window_hashes(words, slot, {(False, length)}))
                     size = len({i for at in np.flatnonzero(usable).tolist() for i in range(at, at + length)})
                 if size < WINDOW:
-                    continue
+                    length, size = min(n, WINDOW), n
+                    exact, _, hashes, usable = next(window_hashes(words, slot, {(True, length)}))
                 version = xxhash.xxh3_64_intdigest(words.tobytes()) - (1 << 63)
                 for at in np.flatnonzero(usable).tolist():
                     kinds = [] if exact else slot[at : at + length].tolist()
@@ -220,7 +223,8 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, key: str = "doc
     Returns one row for each document and item found: ``key``, ``item``, ``share``
     (of the item found in one stretch, ``least_share`` or more) and
     ``changed`` (whether a placeholder is filled differently).  Items of fewer than
-    ``WINDOW`` words, or with too few plain words, match nothing.  Null texts and texts without words
+    ``WINDOW`` words, or with too few plain words, are found only if all their words follow one another in
+    the document; case and punctuation don't count.  Null texts and texts without words
     match nothing.  Rows without a key are left out; repeated rows count once.
     """
     items = benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("text")).where("item is not null")

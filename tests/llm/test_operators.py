@@ -206,6 +206,12 @@ def test_benchmark_questions_with_values_that_fall_together_or_apart_are_found(s
     assert copies(spark, items, [fruit.format(4, 4), trip.format(3, 5), name.format("Miller", "Mller")]) == {(0, 0), (1, 1), (2, 2)}
 
 
+def test_short_and_dense_benchmark_questions_are_found_verbatim(spark):
+    dense = "Add 3 kg 5 kg 7 kg 12 kg 14 kg 19 kg and 21 kg"
+    items = ["What is the capital of France?", dense, "Who?", "", "?"]
+    assert copies(spark, items, ["what is the capital of France", "What is the capital of Spain?", dense, dense.replace("12", "13"), "who"]) == {(0, 0), (2, 1), (4, 2)}
+
+
 def test_token_counts_equal_the_best_split(spark):
     scores = token_counts.rank_scores(["▁", "a", "b", "ab", "▁a", "ba", "abab", "n"])
 
