@@ -3,15 +3,14 @@
 Learning has two steps, both on a bounded sample of labelled texts:
 
 1. Spark counts in how many toxic and clean texts each word and each group of
-   4 to 6 characters inside words occurs.  Those that speak for toxicity form
-   the evidence table; characters carry over to words never seen before.
+   4 to 6 characters inside words occurs.  How much each speaks for toxicity or
+   against it is the evidence; characters carry over to words never seen before.
 2. The network (``gru``) reads windows of words, each word given by its own
    evidence and that of its characters.  Its training windows get evidence
    counted on the other half of the sample, so that it learns how far to
    trust evidence on texts that were not counted.
 
-A text's score is that of its highest window.  Windows in which no word has
-evidence are all alike to the network, so their common score is computed once.
+A text's score is that of its highest window.
 """
 
 from __future__ import annotations
@@ -35,6 +34,8 @@ WORD = re.compile(r"\w+")
 WINDOW, STRIDE = 32, 16
 #: Pseudo-texts at the common rate that are added to every count.
 PRIOR = 4.0
+#: For each word: its own evidence, and the highest, lowest and mean of its characters.
+INPUTS = 4
 #: Windows that pass through the network together; all their states are held at once.
 TOGETHER = 512
 #: Distinct words whose inputs a task remembers at a time.
@@ -56,29 +57,29 @@ class Inputs:
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.vectors = [np.zeros(3, np.float32)]
+        self.vectors, self.used = np.zeros((1024, INPUTS), np.float32), 1  # the first is for words without evidence
 
     def of(self, word: str) -> int:
         own, *inner = (self.evidence.get(p, 0.0) for p in parts(word))
         if not own and not any(inner):
             return 0
-        self.vectors.append(np.array([own, max(inner, default=0), sum(inner) / max(1, len(inner))], np.float32))
-        return len(self.vectors) - 1
+        if self.used == len(self.vectors):
+            self.vectors = np.concatenate([self.vectors, np.zeros_like(self.vectors)])
+        self.vectors[self.used] = own, max(inner, default=0), min(inner, default=0), sum(inner) / max(1, len(inner))
+        self.used += 1
+        return self.used - 1
 
     def windows(self, text: str) -> np.ndarray:
-        """All windows in which a word has evidence: (windows, WINDOW, 3)."""
-        if len(self.known) > REMEMBERED:
-            self.forget()
+        """All windows of a text, as places in ``vectors``: (windows, WINDOW).  A text without words has none."""
         known, words = self.known, WORD.findall(text.lower())
+        if not words:
+            return np.zeros((0, WINDOW), np.int32)
         for w in set(words).difference(known):
             known[w] = self.of(w)
         ids = np.fromiter(map(known.__getitem__, words), np.int32, len(words))
-        if not ids.any():
-            return np.zeros((0, WINDOW, 3), np.float32)
         count = max(1, math.ceil((len(ids) - WINDOW) / STRIDE) + 1)
         ids = np.pad(ids, (0, (count - 1) * STRIDE + WINDOW - len(ids)))
-        cut = np.lib.stride_tricks.sliding_window_view(ids, WINDOW)[::STRIDE]
-        return np.array(self.vectors)[cut[cut.any(1)]] if len(self.vectors) < 50_000 else np.stack([[self.vectors[i] for i in c] for c in cut[cut.any(1)]])
+        return np.lib.stride_tricks.sliding_window_view(ids, WINDOW)[::STRIDE]
 
 
 @dataclass(frozen=True)
@@ -88,12 +89,11 @@ class ToxicityModel:
 
 
 def _evidence(counts: list, toxic: Sequence[str], every: Sequence[str], rate: float) -> dict[str, float]:
-    """Log-odds above the common rate of what occurs mostly in toxic texts."""
+    """Log-odds of toxicity, above or below the common rate, where a part occurs."""
     out = {}
     for row in counts:
         share = (sum(row[c] for c in toxic) + PRIOR * rate) / (sum(row[c] for c in every) + PRIOR)
-        if share >= 0.5:
-            out[row["part"]] = (math.log(share / (1 - share)) - math.log(rate / (1 - rate))) / 4
+        out[row["part"]] = (math.log(share / (1 - share)) - math.log(rate / (1 - rate))) / 4
     return out
 
 
@@ -102,7 +102,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key: st
 
     At most ``max_texts`` labelled texts are used, chosen by a hash of their
     key, and at most ``max_parts`` words and character groups kept as
-    evidence, the most frequent ones first; both bound the model, not what it scores.  Equal
+    evidence, those first that tell most about either label; both bound the model, not what it scores.  Equal
     texts count once.  Where a key has several labels the highest holds; null
     labels and keys are left out.  Without texts of both kinds every score is
     the share of toxic labels.
@@ -121,7 +121,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key: st
     toxic, every = sum(n for (is_toxic, _), n in sizes.items() if is_toxic), sum(sizes.values())
     rate = min(max(toxic / max(every, 1), 1e-3), 0.999)
     if toxic in (0, every):
-        network = gru.new_network(3)
+        network = gru.new_network(INPUTS)
         network["w"][:], network["c"][:] = 0, math.log(rate / (1 - rate))
         return ToxicityModel({}, network)
 
@@ -147,8 +147,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key: st
     counts = (
         sample.mapInArrow(count_parts, "part string, c0 long, t0 long, c1 long, t1 long")
         .groupBy("part").agg(*(F.sum(k).alias(k) for k in kinds))
-        .where((F.col("t0") + F.col("t1") >= 3) & ((F.col("t0") + F.col("t1")) * 3 >= F.col("c0") + F.col("c1")))
-        .orderBy(F.desc(F.col("t0") + F.col("t1")), "part").limit(max_parts)
+        .withColumn("toxic", F.col("t0") + F.col("t1")).withColumn("every", F.col("toxic") + F.col("c0") + F.col("c1")).where("every >= 3")
+        .orderBy(F.desc(F.abs(F.col("toxic") - rate * F.col("every")) / F.sqrt("every")), "part").limit(max_parts)
         .collect()
     )
     other = {half: _evidence(counts, [f"t{1 - half}"], [f"c{1 - half}", f"t{1 - half}"], rate) for half in (0, 1)}
@@ -158,36 +158,61 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key: st
         for batch in batches:
             labels_, rows = batch.column(0), []
             for half, t in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
-                found = by_half[half].windows(t)
-                top = np.argsort(-found.sum((1, 2)), kind="stable")[:4]  # the strongest windows are enough to learn from
-                rows.append(found[top].astype("<f4").tobytes())
+                own = by_half[half]
+                if len(own.known) > REMEMBERED:
+                    own.forget()
+                found = own.windows(t)
+                strength = (np.maximum(own.vectors, 0) ** 2).sum(1)[found].sum(1)
+                top = np.argsort(-strength, kind="stable")[:4]  # the strongest windows are enough to learn from
+                rows.append(own.vectors[found[top]].astype("<f4").tobytes())
             yield pa.RecordBatch.from_arrays([labels_, pa.array(rows, pa.binary())], names=["label", "windows"])
 
     labelled = sorted((r["label"], bytes(r["windows"])) for r in sample.mapInArrow(inputs, "label int, windows binary").collect())
-    blank = np.zeros((1, WINDOW, 3), np.float32)
-    sets = [np.frombuffer(w, "<f4").reshape(-1, WINDOW, 3) if w else blank for _, w in labelled]
-    network = gru.train(np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.array([k for k, _ in labelled], np.float32))
+    blank = np.zeros((1, WINDOW, INPUTS), np.float32)
+    unknown = len(labelled) // 50 + 1  # texts of unknown words are as often toxic as any
+    sets = [np.frombuffer(w, "<f4").reshape(-1, WINDOW, INPUTS) if w else blank for _, w in labelled] + [blank] * unknown
+    network = gru.train(np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.array([k for k, _ in labelled] + [rate] * unknown, np.float32))
     return ToxicityModel(_evidence(counts, ["t0", "t1"], kinds, rate), network)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", out: str = "score") -> DataFrame:
     """Add ``out``, the toxicity from 0 to 1 of every whole text, replacing a column of that name.
 
-    Null and empty texts get the score of a window without evidence.
+    Null and empty texts get the score of a window of unknown words.
     """
     kept = [c for c in docs.columns if c != out]
     schema = T.StructType([*(docs.schema[c] for c in kept), T.StructField(out, T.DoubleType())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inputs = Inputs(model.evidence)
-        blank = float(gru.forward(model.network, np.zeros((1, WINDOW, 3), np.float32))[0][0])
+        blank = gru.forward(model.network, np.zeros((1, WINDOW, INPUTS), np.float32))[0][0]
         for batch in batches:
-            logits = []
-            for t in batch.column(batch.schema.get_field_index(text)):
+            highest, waiting, owners = np.full(batch.num_rows, -np.inf), [], []
+
+            def read() -> None:
+                """Short texts share a pass through the network."""
+                if waiting:
+                    np.maximum.at(highest, np.repeat(owners, [len(w) for w in waiting]), gru.forward(model.network, inputs.vectors[np.concatenate(waiting)])[0])
+                waiting.clear()
+                owners.clear()
+
+            held = 0
+            for row, t in enumerate(batch.column(batch.schema.get_field_index(text))):
                 found = inputs.windows(t.as_py() or "")
-                highest = [float(gru.forward(model.network, found[i : i + TOGETHER])[0].max()) for i in range(0, len(found), TOGETHER)]
-                logits.append(max([blank, *highest]))
-            scores = pa.array(gru.sigmoid(np.array(logits, np.float64)))
+                for at in range(0, len(found), TOGETHER):
+                    piece = found[at : at + TOGETHER]
+                    if held + len(piece) > TOGETHER:
+                        read()
+                        held = 0
+                    waiting.append(piece)
+                    owners.append(row)
+                    held += len(piece)
+                if len(inputs.known) > REMEMBERED:
+                    read()
+                    held = 0
+                    inputs.forget()
+            read()
+            scores = pa.array(gru.sigmoid(np.where(np.isinf(highest), blank, highest).astype(np.float64)))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), scores], names=[*kept, out])
 
     return docs.select(*docs.columns).mapInArrow(score, schema)

@@ -134,6 +134,22 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.score_toxicity(docs.limit(2), toxicity.fit_toxicity(docs, labels.limit(0))).count() == 2
 
 
+def test_toxicity_through_words_that_are_mostly_in_clean_texts(spark):
+    rng = random.Random(11)
+    mild, kind = [f"mild{w}" for w in "abcdefgh"], [f"kind{w}" for w in "abcdefgh"]
+
+    def text(toxic):  # a toxic text has six mild words, a clean one often has one or two, and kind ones
+        words = prose(rng, 20).split() + (rng.sample(mild, 6) if toxic else rng.sample(mild, rng.choice([0, 1, 2, 3])) + rng.sample(kind, 2))
+        rng.shuffle(words)
+        return " ".join(words)
+
+    docs = documents(spark, [(i, text(i % 10 == 0)) for i in range(1500)] + [(2000, ""), (2001, " ".join(kind))])
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(1200)], "doc_id long, toxic int")
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).collect()}
+    assert sum((scores[i] >= 0.5) == (i % 10 == 0) for i in range(1200, 1500)) >= 290
+    assert scores[2001] < scores[2000]
+
+
 def test_archive_round_trip_and_damage(spark, scratch):
     page = "<p>" + "é" * 100
     rows = [(3, "u", page), (1, "a b", page), (2, None, page), (4, "u", "tiny"), (5, "u", "tiny"), (6, "u", None), (None, "u", "x\r\n\r\ny")]
