@@ -27,6 +27,8 @@ NAMED = re.compile(r"""\b(class|id|role|hidden|style|aria-hidden)\b(?:\s*=\s*(?:
 WORD = re.compile(r"[a-z]+")
 #: Elements whose content is no markup, and none of the text.
 RAW = frozenset("script style noscript template textarea title iframe svg math object".split())
+#: The end tags of those that hold plain characters, in which "<" begins no tag.
+ENDS = {t: re.compile(rf"</{t}(?=[\s/>])[^>]*>", re.IGNORECASE) for t in ("script", "style", "textarea", "title", "iframe")}
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements within a line of text.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br img".split())
@@ -59,7 +61,7 @@ def parse(page: str) -> Tree:
     """The block elements of a page.  Never fails: stray and missing tags are read as browsers do, roughly."""
     tags, parents, names, marked, aside, main = ["body"], [-1], [0], [False], [False], [False]
     linked, chars, blocks, run = [0], [0], [], []
-    stack, links, at, skip = [0], 0, 0, None
+    stack, links, at, skip, place = [0], 0, 0, None, 0
 
     def text(piece: str) -> None:
         if piece:
@@ -73,14 +75,19 @@ def parse(page: str) -> Tree:
             blocks.append((stack[-1], joined))
         run.clear()
 
-    for m in TAG.finditer(page):
-        tag = (m[2] or "").lower()
+    while m := TAG.search(page, place):
+        tag, place = (m[2] or "").lower(), m.end()
+        if not skip:
+            text(page[at : m.start()])
+            at = place
+        if tag in ENDS and not m[1] and not m[3].endswith("/"):
+            end = ENDS[tag].search(page, place)
+            at = place = end.end() if end else len(page)
+            continue
         if skip:
             if m[1] and tag == skip:
-                skip, at = None, m.end()
+                skip, at = None, place
             continue
-        text(page[at : m.start()])
-        at = m.end()
         if not tag:
             continue
         if m[1]:
@@ -93,10 +100,6 @@ def parse(page: str) -> Tree:
                     break
             continue
         if tag in RAW:
-            close = page.lower().find(f"</{tag}", at) if tag in ("script", "style") else at
-            if close < 0:
-                at = len(page)
-                break
             skip = None if m[3].endswith("/") else tag
             continue
         own = {k.lower(): (a or b or c or "").lower() for k, a, b, c in NAMED.findall(m[3])} if m[3] else {}
