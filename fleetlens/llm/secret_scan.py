@@ -3,12 +3,13 @@
 Assignments to secret-sounding names, access key identifiers and long
 hexadecimal strings are always reported.  Logins, short or unnamed secrets and
 endpoints are weak: plain texts are full of them.  They are reported
-only where complementary parts lie close together in one scope, as in
-a connection string that was split over a few lines.
+only where complementary parts lie in one scope, as in a block of settings: an
+assigned secret with a login or an endpoint.  Strings without a name must also lie close to a login.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
@@ -34,7 +35,7 @@ SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.Struc
 Span = tuple[int, int]
 
 
-def _near(span: Span, parts: list[Span], scope: Span, reach: int) -> bool:
+def _near(span: Span, parts: list[Span], scope: Span, reach: float) -> bool:
     """Whether one of the sorted ``parts`` in ``scope`` lies within ``reach`` characters of ``span``, apart from itself."""
     at = bisect_left(parts, span)
     around = [p for p in parts[max(0, at - 2) : at + 3] if p != span and scope[0] <= p[0] < scope[1]]
@@ -42,7 +43,10 @@ def _near(span: Span, parts: list[Span], scope: Span, reach: int) -> bool:
 
 
 def spans_of(text: str, reach: int = 200) -> list[tuple[str, int, int]]:
-    """All reported spans (kind, start, end) of a text, in code points, by start."""
+    """All reported spans (kind, start, end) of a text, in code points, by start.
+
+    ``reach`` is how far unnamed secrets may lie from what completes them.
+    """
     assigned = [(m.span(), len(m[2])) for m in ASSIGN.finditer(text)]
     found = {
         "assign": [s for s, n in assigned if n >= LONG],
@@ -51,11 +55,9 @@ def spans_of(text: str, reach: int = 200) -> list[tuple[str, int, int]]:
     }
     logins = [m.span() for m in LOGIN.finditer(text)]
     holders = sorted(found["access"] + logins)
-    if holders:
-        sure = sorted(found["assign"] + found["hex"])
+    if holders or any(n >= SHORT for _, n in assigned):
         taken = {p for s in found.values() for p in s}
-        loose = [s for s, n in assigned if SHORT <= n < LONG] + [m.span() for m in UNNAMED.finditer(text)]
-        weak = sorted(s for s in loose if not any(a < s[1] and s[0] < b for a, b in taken))
+        free = lambda spans: [s for s in spans if not any(a < s[1] and s[0] < b for a, b in taken)]
         points = sorted(m.span() for m in ENDPOINT.finditer(text))
         cuts = [0, *(m.end() for m in SCOPE.finditer(text)), len(text) + 1]
 
@@ -63,10 +65,13 @@ def spans_of(text: str, reach: int = 200) -> list[tuple[str, int, int]]:
             i = bisect_left(cuts, s[0] + 1)
             return cuts[i - 1], cuts[i]
 
-        found["weak"] = [s for s in weak if _near(s, holders, scope(s), reach)]
-        secrets = sorted(sure + found["weak"])
-        found["login"] = [s for s in logins if _near(s, secrets, scope(s), reach)]
-        found["endpoint"] = [s for s in points if _near(s, holders, scope(s), reach) and _near(s, secrets, scope(s), reach)]
+        partners = sorted(holders + points)
+        short = [s for s in free(s for s, n in assigned if SHORT <= n < LONG) if _near(s, partners, scope(s), math.inf)]
+        unnamed = [s for s in free(m.span() for m in UNNAMED.finditer(text)) if _near(s, holders, scope(s), reach)]
+        named, others = sorted(found["assign"] + short), sorted(found["hex"] + unnamed)
+        found["weak"] = short + unnamed
+        found["login"] = [s for s in logins if _near(s, named, scope(s), math.inf) or _near(s, others, scope(s), reach)]
+        found["endpoint"] = [s for s in points if _near(s, named, scope(s), math.inf) or _near(s, holders, scope(s), reach) and _near(s, others, scope(s), reach)]
     return sorted(((k, *s) for k, spans in found.items() for s in spans), key=lambda x: (x[1], KINDS.index(x[0])))
 
 

@@ -172,6 +172,11 @@ def test_page_text_without_surroundings():
     assert html_text.main_texts([page, page.replace("article>", "div>"), "", "<p <b"], model)[:3] == [f"Head & line\n{text}\nTwo lines."] * 2 + [""]
 
 
+@pytest.mark.parametrize("raw", ["<script>for(i=0;i<n;i++){f(i)}</script>", "<SCRIPT>a = '<!--'</SCRIPT >", "<title>a <b</title>", "<svg><script>i<n</script></svg>", "<script src=x></script>"])
+def test_page_text_after_raw_elements(raw):
+    assert [b for _, b in html_text.parse(f"<p>before</p>{raw}<p>after</p>").blocks] == ["before", "after"]
+
+
 def test_tree_marginals_equal_enumeration():
     tree = html_text.Tree([-1, 0, 0, 1, 1], np.random.default_rng(0).standard_normal((5, 2)), [False] * 5, [])
     weights, pair = np.array([0.7, -1.1]), np.array([[0.4, -0.3], [-0.8, 0.9]])
@@ -253,6 +258,13 @@ def test_weak_credentials_need_their_complement(spark):
     assert secret_scan.mask_secrets(documents(spark, [(1, "é token = abcdefghijkl0 end")])).first()["text"] == "é [secret] end"
 
 
+def test_assigned_secrets_are_completed_in_their_whole_scope():
+    assert secret_scan.spans_of("host: db.example.com\npassword: hunter2") == [("endpoint", 0, 20), ("weak", 21, 38)]
+    block = "user = bob\n" + "option = some value of it\n" * 10 + "password = hunter2"
+    assert [k for k, *_ in secret_scan.spans_of(block)] == ["login", "weak"]
+    assert secret_scan.spans_of(block.replace("password", "\npassword")) == []
+
+
 def test_quality_grades_on_held_out_texts(spark):
     rng = random.Random(4)
     text = lambda grade: [lambda: " ".join(w + "$$$" for w in prose(rng).split()), lambda: prose(rng).upper(), lambda: prose(rng) + "."][grade]()
