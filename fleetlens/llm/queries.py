@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import bpe, decontaminate, html_text, ngram_join, quality, secret_scan, simhash, token_counts, toxicity, warc
+from fleetlens.llm import bpe, decontaminate, html_text, ngram_join, quality, secret_scan, simhash, simhash_links, token_counts, toxicity, warc, whitening
 from fleetlens.session import new_output_dir, ship_package
 
 
@@ -107,3 +107,15 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every page."""
     pages = table(spark, tables_dir, "pages")
     return html_text.extract_text(pages, html_text.fit_pages(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fingerprint of every document and its group among those that differ in four bits or fewer."""
+    found = simhash_links.near_duplicates(table(spark, tables_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four main components of every embedding, scaled to unit variance."""
+    embeddings = table(spark, tables_dir, "embeddings")
+    return whitening.whiten(embeddings, whitening.fit_whitening(embeddings))
