@@ -3,13 +3,12 @@
 Training data is the feature table (full layout, eleven features) or the
 readings renamed to the compact layout (six features).  The eligible rows
 and their exact split are checkpointed once, so fitting, scoring and the
-metrics do not re-run the feature windows.  Fitted pipelines are saved
-under the work folder, one folder per model name and table folder.
+metrics do not re-run the feature windows.  Fitted pipelines are saved by
+name in the fleet's model store, where later jobs and applications find them.
 """
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -21,25 +20,15 @@ from fleetlens.operators import features, metrics, risk, training
 from fleetlens.operators.training import BoostParams, ForestParams, LogisticParams
 from fleetlens.plans import feature_jobs
 from fleetlens.schema import COMPACT_FEATURES, FULL_FEATURES, SENSORS
-from fleetlens.session import materialize, new_output_dir, stable_dir
+from fleetlens.session import materialize, new_output_dir
 from fleetlens.sources import tables
+from fleetlens.sources.models import ModelStore, fleet_models
 
 FOREST_NAME = "fault_model"
 _NORMALIZE_COLUMNS = ["timestamp", "machine_id", "temperature_c", "pressure_bar", "cycle_time_s", "output_rate_uph", "fault_flag"]
 COMPACT_MODELS = ("lr", "rf", "xgb")
 
 
-def model_path(spark: SparkSession, tables_dir: str, name: str = FOREST_NAME) -> str:
-    """Where the model ``name`` trained on the present readings of ``tables_dir`` is saved.
-
-    The path depends on the rows, so a model is never taken for one of changed data.
-    """
-    rows = spark.read.parquet(tables.table_path(tables_dir, "sensor_readings"))
-    content = rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*rows.columns)), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
-    digest = hashlib.sha1(repr((tables_dir.rstrip("/"), *content)).encode()).hexdigest()[:12]
-    return stable_dir(spark, "models", f"{name}-{digest}")
-
-
 def full_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eligible feature-table rows (eleven features and label present) with is_test and rule."""
     table = feature_jobs.feature_table(spark, tables_dir)
@@ -67,7 +56,6 @@ def _holdout_metrics(test_scores: DataFrame, label: str) -> DataFrame:
 @dataclass
 class ForestRun:
     model: PipelineModel
-    path: str
     split: DataFrame
     test_scores: DataFrame
     summary: DataFrame
@@ -77,13 +65,13 @@ class ForestRun:
 
 
 def run_fault_forest(
-    spark: SparkSession, tables_dir: str, params: ForestParams = ForestParams(), path: str | None = None
+    spark: SparkSession, tables_dir: str, params: ForestParams = ForestParams(), models: ModelStore | None = None
 ) -> ForestRun:
     """Split, fit the weighted forest, save it, and evaluate it on the hold-out."""
     split = full_split(spark, tables_dir)
     train = training.with_weights(split.where(~F.col("is_test")), "fault_flag", "balanced")
     model = training.fit(training.forest_pipeline(FULL_FEATURES, "fault_flag", params), train)
-    target = training.save_model(model, path or model_path(spark, tables_dir))
+    (models or fleet_models(spark, tables_dir)).save(FOREST_NAME, model)
     test_scores = training.score(model, split.where(F.col("is_test")))
     test_scores = materialize(test_scores.select("reading_id", "fault_flag", "probability"))
     # One row read by both the summary and the per-class report: computed once.
@@ -113,7 +101,7 @@ def run_fault_forest(
     )
     report = metrics.classification_report(held.select("tn", "fp", "fn", "tp"))
     importances = training.feature_importances(spark, model, top=6)
-    return ForestRun(model, target, split, test_scores, summary, report, importances, held.select("tn", "fp", "fn", "tp"))
+    return ForestRun(model, split, test_scores, summary, report, importances, held.select("tn", "fp", "fn", "tp"))
 
 
 def train_fault_forest(spark: SparkSession, tables_dir: str, report_dir: str | None = None) -> DataFrame:
@@ -127,19 +115,16 @@ def train_fault_forest(spark: SparkSession, tables_dir: str, report_dir: str | N
 
 
 def saved_forest(spark: SparkSession, tables_dir: str) -> PipelineModel:
-    """The saved forest for these tables, trained first if this work folder has none."""
-    path = model_path(spark, tables_dir)
+    """The fleet's saved forest, trained first if none was saved."""
     try:
-        return training.load_model(spark, path)
+        return fleet_models(spark, tables_dir).load(FOREST_NAME)
     except training.ModelNotTrainedError:
-        return run_fault_forest(spark, tables_dir, path=path).model
+        return run_fault_forest(spark, tables_dir).model
 
 
 def train_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hold-out scores of the forest: reading_id, probability, prediction (p > 0.5)."""
-    model = saved_forest(spark, tables_dir)
-    test = full_split(spark, tables_dir).where(F.col("is_test"))
-    scored = training.score(model, test)
+    """Fit and save the forest, and return its hold-out scores: reading_id, probability, prediction (p > 0.5)."""
+    scored = run_fault_forest(spark, tables_dir).test_scores
     return scored.select("reading_id", "probability", (F.col("probability") > 0.5).cast("int").alias("prediction"))
 
 
@@ -150,22 +135,22 @@ def top_feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_round_trip(spark: SparkSession, tables_dir: str, name: str = "round_trip") -> DataFrame:
     """Save the forest under another name, load it back and score the hold-out with both."""
-    model = saved_forest(spark, tables_dir)
-    path = training.save_model(model, model_path(spark, tables_dir, name))
-    loaded = training.load_model(spark, path)
+    model, models = saved_forest(spark, tables_dir), fleet_models(spark, tables_dir)
+    models.save(name, model)
+    loaded = models.load(name)
     test = full_split(spark, tables_dir).where(F.col("is_test")).select("reading_id", *FULL_FEATURES)
     before = training.score(model, test, "prob_before").select("reading_id", "prob_before")
     after = training.score(loaded, test, "prob_after").select("reading_id", "prob_after")
     return before.join(after, "reading_id")
 
 
-def evaluate_saved_model(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+def evaluate_saved_model(spark: SparkSession, tables_dir: str, models: ModelStore | None = None) -> DataFrame:
     """Classification report (p > 0.5) and exact ROC area of the saved forest over all eligible rows.
 
-    Fails with ModelNotTrainedError when ``path``, by default that of the
-    forest trained on these tables, holds no model.
+    Fails with ModelNotTrainedError when ``models``, by default the fleet's
+    store, holds no forest.
     """
-    model = training.load_model(spark, path or model_path(spark, tables_dir))
+    model = (models or fleet_models(spark, tables_dir)).load(FOREST_NAME)
     table = feature_jobs.feature_table(spark, tables_dir)
     eligible = training.eligible_rows(table, FULL_FEATURES, "fault_flag")
     scored = materialize(training.score(model, eligible).select("fault_flag", "probability"))
@@ -250,19 +235,10 @@ def _compact_test_scores(model: PipelineModel, split: DataFrame) -> DataFrame:
     return scored.select("reading_id", "probability", (F.col("probability") > 0.5).cast("int").alias("prediction"))
 
 
-def compact_model(spark: SparkSession, tables_dir: str, name: str, split: DataFrame, refit: bool = False) -> PipelineModel:
-    """The compact-feature model ``name`` for these tables: fitted and saved, or loaded when saved before.
-
-    The split is deterministic, so a saved model fitted on it equals a new fit.
-    """
-    path = model_path(spark, tables_dir, f"compact_{name}")
-    if not refit:
-        try:
-            return training.load_model(spark, path)
-        except training.ModelNotTrainedError:
-            pass
+def compact_model(spark: SparkSession, tables_dir: str, name: str, split: DataFrame) -> PipelineModel:
+    """Fit the compact-feature model ``name`` and save it under its own name."""
     model = fit_compact_model(split, name)
-    training.save_model(model, path)
+    fleet_models(spark, tables_dir).save(f"compact_{name}", model)
     return model
 
 
@@ -286,8 +262,8 @@ class Comparison:
     risk_bottlenecks: DataFrame
 
 
-def run_model_comparison(spark: SparkSession, tables_dir: str, models=COMPACT_MODELS, refit: bool = True) -> Comparison:
-    """Fit (or with ``refit=False`` reuse) each model on one shared split, rank by hold-out F1, reload the best.
+def run_model_comparison(spark: SparkSession, tables_dir: str, models=COMPACT_MODELS) -> Comparison:
+    """Fit each model on one shared split, rank by hold-out F1, reload the best.
 
     Ties in F1 go to the earlier model in ``models``.  Every model is saved
     under its own name.
@@ -295,7 +271,7 @@ def run_model_comparison(spark: SparkSession, tables_dir: str, models=COMPACT_MO
     split = compact_split(spark, tables_dir)
     rows = []
     for name in models:
-        model = compact_model(spark, tables_dir, name, split, refit=refit)
+        model = compact_model(spark, tables_dir, name, split)
         scores = materialize(_compact_test_scores(model, split).join(split.select("reading_id", "failure"), "reading_id"))
         held = _holdout_metrics(scores, "failure").select(
             F.lit(name).alias("model"),
@@ -310,7 +286,7 @@ def run_model_comparison(spark: SparkSession, tables_dir: str, models=COMPACT_MO
         [(r["model"], r["n_test"], r["f1"], r["roc_auc"], r["model"] == best) for r in rows],
         "model string, n_test long, f1 double, roc_auc double, is_best boolean",
     )
-    best_model = training.load_model(spark, model_path(spark, tables_dir, f"compact_{best}"))
+    best_model = fleet_models(spark, tables_dir).load(f"compact_{best}")
     everything = features.compact_features(features.normalize_layout(tables.readings(spark, tables_dir, _NORMALIZE_COLUMNS)))
     names = tables.readings(spark, tables_dir, ["machine_name"])
     scored = training.score(best_model, everything.join(names, "reading_id"), "p").where(F.col("p").isNotNull())
@@ -327,14 +303,10 @@ def train_and_compare_models(spark: SparkSession, tables_dir: str, report_dir: s
 
 
 def forest_classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-class report of the saved forest on its stratified hold-out, predicting a fault at p > 0.5."""
-    model = saved_forest(spark, tables_dir)
-    test = full_split(spark, tables_dir).where(F.col("is_test"))
-    scored = training.score(model, test).select("fault_flag", "probability")
-    counts = metrics.confusion_counts(scored, "fault_flag", (F.col("probability") > 0.5).cast("int"))
-    return metrics.classification_report(counts)
+    """Fit and save the forest, and return its per-class report on the stratified hold-out, predicting a fault at p > 0.5."""
+    return run_fault_forest(spark, tables_dir).report
 
 
 def best_model_risk_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each machine's worst-risk decision from the best compact-feature model, scored on all readings."""
-    return run_model_comparison(spark, tables_dir, refit=False).worst_risk
+    return run_model_comparison(spark, tables_dir).worst_risk

@@ -78,12 +78,16 @@ def new_output_dir(spark: SparkSession, kind: str) -> str:
 
 
 def stable_dir(spark: SparkSession, kind: str, key: str) -> str:
-    """A folder under the work folder that is the same for the same key.
+    """A folder that is the same for the same key in every application.
 
     Used for artefacts that later jobs look up again, such as saved models.
+    It lies in the folder that ``spark.checkpoint.dir`` names itself: the work folder is a
+    new one inside it for each application.  Without the setting, a local session
+    has only its own work folder.
     """
     safe = "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in key)
-    return f"{work_dir(spark)}/{kind}/{safe}"
+    setting = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(_CHECKPOINT_KEY, None)
+    return f"{(setting or work_dir(spark)).rstrip('/')}/{kind}/{safe}"
 
 
 def local_path(path: str) -> str:

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.operators import training
-from fleetlens.plans import model_jobs
+from fleetlens.plans import model_jobs, stream_jobs
+from fleetlens.sources.models import ModelStore
 
 
 @pytest.fixture(scope="module")
@@ -53,11 +54,13 @@ def test_scores_ignore_row_order(spark, forest_run):
 
 def test_missing_model_is_not_trained(spark, scratch):
     with pytest.raises(training.ModelNotTrainedError, match="not trained"):
-        model_jobs.evaluate_saved_model(spark, "unused", path=f"{scratch}/never-saved")
+        model_jobs.evaluate_saved_model(spark, "unused", ModelStore(spark, scratch))
+    with pytest.raises(training.ModelNotTrainedError, match="not trained"):
+        stream_jobs.assess_payload_stream(spark, "unused", ModelStore(spark, scratch))
 
 
 def test_evaluate_saved_model_report(spark, forest_run, data_root):
-    report = {r["class"]: r for r in model_jobs.evaluate_saved_model(spark, f"{data_root}/sf0.01", forest_run.path).collect()}
+    report = {r["class"]: r for r in model_jobs.evaluate_saved_model(spark, f"{data_root}/sf0.01").collect()}
     assert set(report) == {"Normal", "Fault", "accuracy", "macro avg", "weighted avg", "roc_auc"}
     assert report["Normal"]["support"] + report["Fault"]["support"] == report["accuracy"]["support"]
     assert 0.0 <= report["roc_auc"]["f1"] <= 1.0 and report["roc_auc"]["precision"] is None
