@@ -15,12 +15,27 @@ def test_bodies_are_judged_whole(spark):
     bodies = {
         json.dumps(good): "ok", json.dumps(good) + " trailing": "no_body", json.dumps(good) + ",1": "no_body", "[]": "no_body",
         "[null]": "missing_fields", with_text("12"): "ok", with_text(" 1e3 "): "ok", with_text("12f"): "invalid_value",
+        "": "no_body", '""': "no_body", " {} ": "no_body", "{ }": "no_body", "null": "no_body", "[ ]": "no_body", "{'a':1}": "no_body", "tru": "no_body",
+        '"{}"': "missing_fields", '"null"': "missing_fields", "0": "missing_fields", "NaN": "missing_fields", "[NaN]": "missing_fields", json.dumps([good]): "missing_fields",
+        json.dumps(good | {"x": float("nan")}): "ok", with_text(float("nan")): "invalid_value", with_text(float("-inf")): "invalid_value",
+        json.dumps(good | {"x": 1})[:-1] + ',"x":{"y":1,"y":2}}': "ok", with_text({"y": 1}): "invalid_value",
+        with_text("\t7\n"): "ok", with_text(True): "ok", with_text("hot"): "invalid_value", with_text(None): "invalid_value", with_text([1]): "invalid_value",
+        json.dumps(good) + ',"body":1': "no_body", json.dumps(good).upper(): "missing_fields", f"\n {json.dumps(good)}\t": "ok",
         with_text("12D"): "invalid_value", with_text("0x1p3"): "invalid_value", with_text(""): "invalid_value",
     }
     rows = parse_payloads(spark.createDataFrame(list(enumerate(bodies)), "payload_id long, payload string")).collect()
     assert {list(bodies)[r["payload_id"]]: r["status"] for r in rows} == bodies
 
 
+def test_the_last_of_repeated_keys_counts(spark):
+    first, rest = SENSORS[0], {s: 1.5 for s in SENSORS[1:]}
+    twice = lambda a, b: f'{{"{first}":{a},"{first}":{b},{json.dumps(rest)[1:]}'
+    bodies = [twice("1", "2"), twice("null", '" 3 "'), twice("1", "null"), twice("1", "false"), twice('{"y":1}', "[]")]
+    rows = parse_payloads(spark.createDataFrame(list(enumerate(bodies)), "payload_id long, payload string")).orderBy("payload_id").collect()
+    assert [r["status"] for r in rows] == ["ok", "ok", "invalid_value", "ok", "invalid_value"]
+    assert [r[first] for r in rows] == [2.0, 3.0, None, 0.0, None] and rows[0]["missing_fields"] == []
+
+
 def test_seats_are_exact_for_each_label(spark):
     rows = spark.range(1003).selectExpr("id as reading_id", "cast(id % 10 = 0 as int) as fault_flag")
     held = {r["fault_flag"]: r["count"] for r in stratified_split(rows).where("is_test").groupBy("fault_flag").count().collect()}
