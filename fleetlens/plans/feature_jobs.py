@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.operators import features
 from fleetlens.schema import READINGS_SCHEMA, SENSORS
 from fleetlens.session import new_output_dir
 from fleetlens.sources import tables
+from fleetlens.sources.feature_table import FeatureTable
 
 
 def ratio_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,6 +76,16 @@ def build_feature_table(spark: SparkSession, tables_dir: str, output_dir: str |
     return spark.read.parquet(target)
 
 
+def refresh_feature_table(
+    spark: SparkSession, tables_dir: str, cutoff: dt.datetime = dt.datetime(2024, 4, 15), root: str | None = None
+) -> DataFrame:
+    """Write the feature table of the readings ingested before the cutoff, then bring it up to date with the later ones."""
+    raw = tables.raw_readings(spark, tables_dir)
+    table = FeatureTable(spark, root or new_output_dir(spark, "current_features"))
+    table.create(raw.where(F.col("ingested_at") < F.lit(cutoff)))
+    return table.refresh(raw.where(F.col("ingested_at") >= F.lit(cutoff)))
+
+
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each complete reading as its ordered eleven-feature array and label."""
     return features.assemble_features(feature_table(spark, tables_dir))
