@@ -74,12 +74,12 @@ def clamp_sensors(readings: DataFrame, ranges: SensorRanges = SensorRanges()) ->
     return readings.withColumns(clipped)
 
 
-def require_columns(df: DataFrame, required, what: str = "input") -> None:
+def require_columns(df: DataFrame, required, what: str = "the input") -> None:
     """Fail, naming the column, when a required column is missing."""
     present = set(df.columns)
     for name in required:
         if name not in present:
-            raise ValueError(f"Column '{name}' not found in {what}")
+            raise ValueError(f"{what} lacks {name}")
 
 
 def normalize_layout(readings: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ tables joined back to the small per-machine table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numeric import (
@@ -48,8 +48,13 @@ def machine_summary_sums(
     key: str = "machine_name",
     label: str = "fault_flag",
     means: dict[str, str] | None = None,
+    by: tuple[str, ...] = (),
+    more: tuple[Column, ...] = (),
 ) -> DataFrame:
-    """Per-key exact partial sums behind ``machine_summary`` (mergeable, order independent)."""
+    """Per-key exact partial sums behind ``machine_summary`` (mergeable, order independent).
+
+    They are taken apart for each value of ``by``, together with ``more`` aggregates.
+    """
     means = means if means is not None else {
         "avg_temp": "temperature_c",
         "avg_vibration": "vibration_mms",
@@ -62,16 +67,25 @@ def machine_summary_sums(
     for out, src in means.items():
         aggs.append(decimal_sum(src).alias(f"{out}__sum"))
         aggs.append(finite_count(src).alias(f"{out}__n"))
-    return readings.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
+    return readings.where(F.col(key).isNotNull()).groupBy(key, *by).agg(*aggs, *more)
+
 
+def merge_machine_sums(sums: DataFrame, key: str = "machine_name") -> DataFrame:
+    """Partial sums that were taken apart, added up for each machine."""
+    added = [c for c in sums.columns if c.endswith(("__sum", "__n")) or c in ("n_readings", "total_records", "fault_count")]
+    return sums.groupBy(key).agg(*(F.sum(c).alias(c) for c in added))
 
-def finish_machine_summary(sums: DataFrame, key: str = "machine_name", means: tuple[str, ...] | None = None) -> DataFrame:
+
+def finish_machine_summary(
+    sums: DataFrame, key: str = "machine_name", means: tuple[str, ...] | None = None, by: tuple[str, ...] = ()
+) -> DataFrame:
     """Round the partial sums: rate and means half to even to 2 decimals on the exact value."""
     means = means if means is not None else tuple(
         c[: -len("__sum")] for c in sums.columns if c.endswith("__sum")
     )
     cols = [
         F.col(key),
+        *by,
         F.col("total_records"),
         F.col("fault_count"),
         round_ratio_half_even(F.col("fault_count"), F.col("total_records"), 2, scale=100).alias("fault_rate_pct"),

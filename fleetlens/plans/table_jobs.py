@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.session import new_output_dir
-from fleetlens.sources import ingest, tables
+from fleetlens.sources import csv_readings, ingest, tables
+from fleetlens.sources.daily_summary import DailySummary
 
 DEFAULT_CUTOFF = dt.datetime(2024, 4, 15)
 
@@ -34,6 +36,22 @@ def upsert_readings(
     return table.merge(raw.where(F.col("ingested_at") >= F.lit(cutoff)))
 
 
+def refresh_daily_summary(
+    spark: SparkSession, tables_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF, root: str | None = None
+) -> DataFrame:
+    """Write the daily summary of the readings ingested before the cutoff, then bring it up to date with the later ones."""
+    raw = tables.raw_readings(spark, tables_dir)
+    summary = DailySummary(spark, root or new_output_dir(spark, "daily_summary"))
+    summary.create(raw.where(F.col("ingested_at") < F.lit(cutoff)))
+    return summary.refresh(raw.where(F.col("ingested_at") >= F.lit(cutoff)))
+
+
+def ingest_csv_readings(spark: SparkSession, folders: Sequence[str], target: str | None = None) -> DataFrame:
+    """Load CSV folders in either layout into one table of readings under common names."""
+    out = target or new_output_dir(spark, "csv_readings")
+    return csv_readings.ingest_csv_readings(spark, folders, out)
+
+
 def export_readings_csv(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Export the readings as CSV and return the exported rows read back as text."""
     out = target or new_output_dir(spark, "readings_csv")

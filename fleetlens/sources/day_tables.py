@@ -21,10 +21,11 @@ class DayTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.stored_schema = T.StructType([*schema.fields, T.StructField(DAY, T.DateType())])
 
     def stored(self) -> DataFrame:
         """All rows with their day."""
-        return self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField(DAY, T.DateType())])).parquet(self.root)
+        return self.spark.read.schema(self.stored_schema).parquet(self.root)
 
     def read(self) -> DataFrame:
         return self.stored().drop(DAY)

@@ -37,7 +37,7 @@ def _file_columns(spark: SparkSession, path: str, fmt: str = "parquet") -> list[
 def check_columns(present: list[str], required, what: str) -> None:
     missing = [c for c in required if c not in present]
     if missing:
-        raise ValueError(f"Column '{missing[0]}' not found in {what} (missing: {', '.join(missing)})")
+        raise ValueError(f"{what} lacks {', '.join(missing)}")
 
 
 def read_declared(spark: SparkSession, path: str, schema: T.StructType, required, fmt: str = "parquet") -> DataFrame:
@@ -157,8 +157,8 @@ class ReadingsTable:
         return self.read()
 
 
-#: White space around a name is part of it.
-_KEEP_SPACE = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: White space around a name is part of it; quotes inside quoted text are doubled.
+_KEEP_SPACE = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
 
 
 def export_readings_csv(readings: DataFrame, target: str) -> None:
@@ -184,14 +184,7 @@ def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported folder back as text columns (empty fields as null)."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in CSV_COLUMNS])
     # A null value that no field holds: only then does Spark tell a quoted empty text from an empty field.
-    return spark.read.schema(schema).option("header", True).option("nullValue", "\0").options(**_KEEP_SPACE).csv(path)
-
-
-def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Parse an exported (or simulator-written) full-layout CSV under its declared schema."""
-    schema = READINGS_SCHEMA
-    csv_schema = T.StructType([f for f in schema.fields if f.name in CSV_COLUMNS])
-    return read_declared(spark, path, csv_schema, CSV_COLUMNS, fmt="csv")
+    return spark.read.schema(schema).option("header", True).option("multiLine", True).option("nullValue", "\0").options(**_KEEP_SPACE).csv(path)
 
 
 CSV_COLUMNS = (
@@ -209,25 +202,10 @@ CSV_COLUMNS = (
 )
 
 
-def read_readings(spark: SparkSession, path: str) -> DataFrame:
-    """Read a readings CSV in either layout, chosen from its header, with timestamps parsed.
-
-    The full layout is recognised by ``temperature_c``, the compact one by
-    ``temperature``; a missing file or an unknown header is an error.
-    """
-    header = _file_columns(spark, path, fmt="csv")
-    if "temperature_c" in header:
-        schema = T.StructType([f for f in READINGS_SCHEMA.fields if f.name in header])
-        return read_declared(spark, path, schema, CSV_COLUMNS, fmt="csv")
-    if "temperature" in header:
-        return read_declared(spark, path, COMPACT_SCHEMA, COMPACT_REQUIRED, fmt="csv")
-    raise ValueError(f"{path} is in neither the full nor the compact readings layout: {header}")
-
-
 def export_compact_csv(compact: DataFrame, target: str) -> None:
     """Write compact readings as a CSV folder with one header line (values as stored)."""
     formatted = compact.select(
         F.date_format("timestamp", "yyyy-MM-dd HH:mm:ss").alias("timestamp"),
         *[F.col(c) for c in COMPACT_SCHEMA.fieldNames() if c != "timestamp"],
     )
-    formatted.write.mode("overwrite").option("header", True).csv(target)
+    formatted.write.mode("overwrite").option("header", True).options(**_KEEP_SPACE).csv(target)

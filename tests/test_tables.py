@@ -7,12 +7,13 @@ from collections import Counter
 from decimal import ROUND_HALF_EVEN, Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from fleetlens.operators import features
 from fleetlens.plans import table_jobs
 from fleetlens.schema import SENSORS
-from fleetlens.sources import ingest, tables
+from fleetlens.sources import csv_readings, ingest, tables
 from tests.builders import reading, readings_df
 
 
@@ -77,7 +78,7 @@ def test_csv_export_round_trip(spark, odd, scratch):
     headers = [line for line in spark.read.text(target).collect() if line[0].startswith("timestamp,")]
     part_files = spark.read.text(target).select(F.input_file_name()).distinct().count()
     assert len(headers) == part_files
-    back = ingest.read_readings_csv(spark, target)
+    back = csv_readings.read_readings(spark, target)["full"]
     decimals = {c: 2 if c in ("temperature_c", "output_rate_uph") else 3 for c in SENSORS}
 
     def expected(row):
@@ -96,14 +97,14 @@ def test_layout_is_detected_from_the_header(spark, tiny, scratch):
     ingest.export_readings_csv(full, f"{scratch}/full")
     compact = tables.compact_readings(spark, tiny)
     ingest.export_compact_csv(compact, f"{scratch}/compact")
-    read_full = ingest.read_readings(spark, f"{scratch}/full")
-    read_compact = ingest.read_readings(spark, f"{scratch}/compact")
+    read_full = csv_readings.read_readings(spark, f"{scratch}/full")["full"]
+    read_compact = csv_readings.read_readings(spark, f"{scratch}/compact")["compact"]
     assert "temperature_c" in read_full.columns and read_full.count() == full.count()
     assert dict(read_full.dtypes)["timestamp"] == "timestamp_ntz"
     assert "operating_time" in read_compact.columns and read_compact.count() == compact.count()
     assert read_compact.where(F.col("fault_type") == "None").count() == compact.where(F.col("fault_type") == "None").count()
-    with pytest.raises(Exception):
-        ingest.read_readings(spark, f"{scratch}/does-not-exist")
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        csv_readings.read_readings(spark, f"{scratch}/does-not-exist")
 
 
 def test_merge_rewrites_only_touched_days(spark, scratch):
@@ -152,7 +153,7 @@ def test_a_reading_that_leaves_its_day_empty_moves_instead_of_doubling(spark, sc
 
 
 def test_exported_names_keep_their_white_space_and_emptiness(spark, scratch):
-    names = [" Press_1", "Press_2 ", "", None]
+    names = [" Press_1", "Press_2 ", "", None, 'a "b", c', "two\nlines", "back\\"]
     ingest.export_readings_csv(readings_df(spark, [reading(i, machine_name=n) for i, n in enumerate(names)]), f"{scratch}/csv")
     back = ingest.read_exported_csv(spark, f"{scratch}/csv").orderBy("timestamp").collect()
     assert [r["machine_name"] for r in back] == names
