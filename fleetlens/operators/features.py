@@ -9,11 +9,11 @@ a 49-row halo from the block before (see ``rolling_zscores``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numeric import ratio
-from fleetlens.operators.ordering import row_positions
+from fleetlens.operators.ordering import in_blocks, row_positions
 from fleetlens.schema import (
     COMPACT_REQUIRED,
     FULL_FEATURES,
@@ -129,19 +129,13 @@ def rolling_zscores(
     readings and the result equals the plain per-machine window.
     """
     halo = window_rows - 1
-    if block_rows < halo:
-        raise ValueError("block_rows must be at least window_rows - 1")
     keyed = readings.where(F.col("machine_id").isNotNull())
     unkeyed = readings.where(F.col("machine_id").isNull()).withColumns(
         {"temp_zscore": F.lit(0.0), "vib_zscore": F.lit(0.0)}
     )
     placed = row_positions(keyed, list(order_cols), ["machine_id"], out="_idx")
-    block = F.floor(F.col("_idx") / block_rows).cast("long")
-    in_tail = F.col("_idx") % block_rows >= block_rows - halo
-    placed = placed.withColumn(
-        "_copy", F.explode(F.when(in_tail, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
-    ).withColumn("_block", block + F.col("_copy"))
-    frame = Window.partitionBy("machine_id", "_block").orderBy("_idx").rowsBetween(-halo, 0)
+    placed, along = in_blocks(placed, ["machine_id"], halo, block_rows, "_idx")
+    frame = along.rowsBetween(-halo, 0)
     stats = {}
     for x, prefix in (("temperature_c", "t"), ("vibration_mms", "v")):
         stats[f"_{prefix}_n"] = F.count(x).over(frame)

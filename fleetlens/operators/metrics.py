@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.operators.ordering import exact_auc
+from fleetlens.operators.ordering import exact_auc, weights_before
 
 
 def _safe_ratio(num: Column, den: Column) -> Column:
@@ -137,3 +137,34 @@ def version_comparison(both: DataFrame, label: str = "fault_flag", p_col: str =
     )
     auc = exact_auc(both, p_col, label, ["model_version"], out="auc")
     return counts.join(auc, "model_version", "left").select("model_version", "n", "f1", "auc", "high_risk_n")
+
+
+def best_thresholds(scored: DataFrame, group: str = "model_version", label: str = "fault_flag", p_col: str = "p") -> DataFrame:
+    """Per group, the probability from which an alarm gives the highest F1, with its alarms, precision, recall and F1, and the F1 at 0.5.
+
+    Every probability that occurs is tried: rows collapse to distinct values, and running sums over these
+    say what each value would catch.  F1 is compared as a ratio of whole numbers, so only
+    truly equal ones tie; of these the highest probability wins, which raises the fewest alarms.
+    """
+    rows = scored.where(F.col(label).isNotNull() & F.col(p_col).isNotNull())
+    values = rows.groupBy(group, F.col(p_col).alias("threshold")).agg(F.count("*").alias("_n"), F.count_if(F.col(label) == 1).alias("_faults"))
+    below = weights_before(values, ["threshold"], {"_n_below": "_n", "_faults_below": "_faults"}, [group])
+    totals = rows.groupBy(group).agg(
+        F.count("*").alias("_all"), F.count_if(F.col(label) == 1).alias("_positive"),
+        F.count_if(F.col(p_col) >= 0.5).alias("_half"), F.count_if((F.col(p_col) >= 0.5) & (F.col(label) == 1)).alias("_half_tp"),
+    )
+    tried = below.join(F.broadcast(totals), group)  # one row for each group
+    tp, alarms, positive = F.col("_positive") - F.col("_faults_below"), F.col("_all") - F.col("_n_below"), F.col("_positive")
+    # F1 as 36 decimal digits, taken in two steps because ``div`` gives a long.
+    tried = tried.withColumn("_den", alarms + positive).withColumn("_num", F.expr("cast(2 * (_positive - _faults_below) as decimal(19, 0)) * 1000000000000000000BD"))
+    tried = tried.withColumn("_rest", F.expr("cast(_num % _den as decimal(19, 0)) * 1000000000000000000BD"))
+    best = tried.groupBy(group).agg(F.max(F.struct(
+        F.expr("_num div _den").alias("_f1"), F.expr("_rest div _den").alias("_more"), "threshold", alarms.alias("n_alarms"), tp.alias("tp"), positive.alias("positive"), "_half", "_half_tp"
+    )).alias("_b")).select(group, "_b.*")
+    return best.select(
+        group, "threshold", "n_alarms",
+        _safe_ratio(F.col("tp"), F.col("n_alarms")).alias("precision"),
+        _safe_ratio(F.col("tp"), F.col("positive")).alias("recall"),
+        _safe_ratio(2 * F.col("tp"), F.col("n_alarms") + F.col("positive")).alias("f1"),
+        _safe_ratio(2 * F.col("_half_tp"), F.col("_half") + F.col("positive")).alias("f1_at_half"),
+    )

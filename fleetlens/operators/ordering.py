@@ -89,6 +89,21 @@ def row_positions(
     )
 
 
+def in_blocks(placed: DataFrame, partition_cols: Sequence[str], before: int, block_rows: int, position: str) -> tuple[DataFrame, Window]:
+    """Cut long sequences into blocks that each carry the last ``before`` rows of the block ahead.
+
+    ``position`` numbers the rows of a sequence from 0.  A window of the result looks at up to
+    ``before`` rows ahead of each row without holding a whole sequence in one task.
+    Rows that a block only carries have ``_copy`` 1; drop them after the window.
+    """
+    if block_rows < before:
+        raise ValueError(f"a block of {block_rows} rows can't carry {before}")
+    at = F.col(position)
+    copies = F.when(at % block_rows >= block_rows - before, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    blocks = placed.withColumn("_copy", F.explode(copies)).withColumn("_block", F.floor(at / block_rows).cast("long") + F.col("_copy"))
+    return blocks, Window.partitionBy(*partition_cols, "_block").orderBy(position)
+
+
 def weight_before(
     df: DataFrame,
     order_cols: Sequence[str],
@@ -97,7 +112,18 @@ def weight_before(
     out: str = "before",
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Add the sum of ``weight_col`` over rows strictly before each row within its group.
+    """Add the sum of ``weight_col`` over rows strictly before each row within its group (see ``weights_before``)."""
+    return weights_before(df, order_cols, {out: weight_col}, partition_cols, num_partitions)
+
+
+def weights_before(
+    df: DataFrame,
+    order_cols: Sequence[str],
+    weights: Mapping[str, str],
+    partition_cols: Sequence[str] = (),
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add sums over the rows strictly before each row within its group: a column for each of ``weights`` (name: summed column).
 
     ``order_cols`` must order the rows of a group totally (for example a
     distinct-value table).  Slices come from a range shuffle; the running sum
@@ -107,15 +133,16 @@ def weight_before(
     n = num_partitions or _shuffle_partitions(df)
     keys = [*(F.col(c).asc_nulls_first() for c in partition_cols), *_sort_cols(order_cols)]
     ranged = _materialize(df.repartitionByRange(n, *keys).withColumn("_slice", F.spark_partition_id()))
-    totals = ranged.groupBy("_slice", *partition_cols).agg(F.sum(weight_col).alias("_tot"))
+    totals = ranged.groupBy("_slice", *partition_cols).agg(*(F.sum(w).alias(f"_offset_{out}") for out, w in weights.items()))
     earlier_slices = Window.partitionBy(*partition_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.withColumn("_offset", F.coalesce(F.sum("_tot").over(earlier_slices), F.lit(0)))
+    totals = totals.withColumns({f"_offset_{out}": F.coalesce(F.sum(f"_offset_{out}").over(earlier_slices), F.lit(0)) for out in weights})
     earlier_rows = (
         Window.partitionBy("_slice", *partition_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     )
-    local = ranged.withColumn("_local", F.coalesce(F.sum(weight_col).over(earlier_rows), F.lit(0)))
-    joined = _null_safe_join(local, totals.select("_slice", *partition_cols, "_offset"), ["_slice", *partition_cols])
-    return joined.withColumn(out, F.col("_offset") + F.col("_local")).drop("_slice", "_offset", "_local")
+    local = ranged.withColumns({f"_local_{out}": F.coalesce(F.sum(w).over(earlier_rows), F.lit(0)) for out, w in weights.items()})
+    joined = _null_safe_join(local, totals, ["_slice", *partition_cols])
+    joined = joined.withColumns({out: F.col(f"_offset_{out}") + F.col(f"_local_{out}") for out in weights})
+    return joined.drop("_slice", *(f"_{kind}_{out}" for kind in ("offset", "local") for out in weights))
 
 
 def exact_quantiles(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators import fleet, workflow
+from fleetlens.operators import downtime, fleet, workflow
 from fleetlens.schema import SENSORS
 from fleetlens.session import materialize, new_output_dir
 from fleetlens.sources import tables
@@ -233,3 +233,11 @@ def selected_machines_report(
         "machine_name", "total_records", "fault_rate_pct", "avg_output", "output_deviation", "is_bottleneck", "oee_pct",
         *(kpis.select(source).scalar().alias(out) for out, source in headline.items()),
     )
+
+
+def machine_downtime_report(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+    """How often each machine breaks down, how long it stays down and how long it runs in between; the downtime log is written beside it."""
+    readings = tables.readings(spark, tables_dir, ["timestamp", "machine_name", "fault_flag"])
+    folder = log_dir or new_output_dir(spark, "downtime_log")
+    downtime.breakdowns(readings).write.mode("overwrite").parquet(folder)
+    return downtime.downtime_report(spark.read.parquet(folder), readings)

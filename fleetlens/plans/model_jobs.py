@@ -25,6 +25,7 @@ from fleetlens.sources import tables
 from fleetlens.sources.models import ModelStore, fleet_models
 
 FOREST_NAME = "fault_model"
+COMPACT_FOREST_NAME = "compact_fault_model"
 _NORMALIZE_COLUMNS = ["timestamp", "machine_id", "temperature_c", "pressure_bar", "cycle_time_s", "output_rate_uph", "fault_flag"]
 COMPACT_MODELS = ("lr", "rf", "xgb")
 
@@ -254,6 +255,43 @@ def train_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _compact_test_scores(compact_model(spark, tables_dir, "xgb", split), split)
 
 
+def run_compact_forest(
+    spark: SparkSession, tables_dir: str, params: ForestParams = ForestParams(), models: ModelStore | None = None
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Fit and save the forest on compact-layout readings; its hold-out scores, and reports by name.
+
+    The layout has no key: readings go by their place in order of time.
+    """
+    numbered = features.compact_features(feature_jobs.order_readings(spark, tables_dir)).withColumnRenamed("row_index", "reading_id")
+    numbered = materialize(numbered.withColumn("machine_name", F.col("machine_id")))
+    split = materialize(training.stratified_split(training.eligible_rows(numbered, COMPACT_FEATURES, "failure"), label="failure"))
+    model = fit_compact_model(split, "rf", forest=params)
+    (models or fleet_models(spark, tables_dir)).save(COMPACT_FOREST_NAME, model)
+    test = materialize(training.score(model, split.where("is_test")).select("reading_id", "machine_id", "failure", "probability"))
+    held = materialize(_holdout_metrics(test, "failure"))
+    everything = training.score(model, numbered, "p").where("p is not null")
+    reports = {
+        "classification_report": metrics.classification_report(held.select("tn", "fp", "fn", "tp")),
+        "holdout": held.select(metrics.f1_expr(F.col("tp"), F.col("fp"), F.col("fn")).alias("f1"), F.col("auc").alias("roc_auc")),
+        "worst_risk_decisions": risk.worst_risk_decisions(everything),
+        "risk_bottlenecks": risk.risk_bottlenecks(everything),
+    }
+    return test, reports
+
+
+def train_compact_forest(spark: SparkSession, tables_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Train the default model on compact-layout readings and return its hold-out scores.
+
+    Its quality and the machine decisions from its scores on all complete readings are written beside.
+    """
+    test, reports = run_compact_forest(spark, tables_dir)
+    out = report_dir or new_output_dir(spark, "compact_forest_report")
+    for name, report in reports.items():
+        report.write.mode("overwrite").parquet(f"{out}/{name}")
+    prediction = (F.col("probability") > 0.5).cast("int").alias("prediction")
+    return test.select(F.col("reading_id").alias("row_index"), "machine_id", "failure", "probability", prediction)
+
+
 @dataclass
 class Comparison:
     results: DataFrame

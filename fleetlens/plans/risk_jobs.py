@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.numeric import nan_to_null
 from fleetlens.functions.rules import rule_fires
 from fleetlens.operators import metrics, risk, training
 from fleetlens.schema import SENSORS
@@ -138,3 +139,10 @@ def model_version_comparison(spark: SparkSession, tables_dir: str, versions=VERS
         .select("reading_id", "model_version", F.col("fault_probability").alias("p"), "fault_flag")
     )
     return metrics.version_comparison(both)
+
+
+def choose_alarm_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each deployed model, the probability from which raising an alarm works best."""
+    log = tables.prediction_log(spark, tables_dir).select("reading_id", "model_version", nan_to_null("fault_probability").alias("p"))
+    labels = tables.readings(spark, tables_dir, ["fault_flag"])
+    return metrics.best_thresholds(log.join(labels, "reading_id"))
