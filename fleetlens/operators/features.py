@@ -21,6 +21,7 @@ from fleetlens.schema import (
     SENSORS,
     SensorRanges,
 )
+from fleetlens.session import stored
 
 # Readings in one window block; the halo adds at most 49 rows per block.
 DEFAULT_BLOCK_ROWS = 50_000
@@ -166,12 +167,15 @@ def add_row_index(readings: DataFrame, order_cols=("timestamp", "reading_id"), o
 
 
 def build_feature_table(readings: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Readings (ingested_at dropped) with row_index, ratio features and rolling z-scores."""
-    base = readings.drop("ingested_at") if "ingested_at" in readings.columns else readings
-    indexed = add_row_index(base)
-    featured = ratio_features(indexed)
-    scored = rolling_zscores(featured, block_rows=block_rows)
-    return scored.select(
+    """Readings (ingested_at dropped) with row_index, ratio features and rolling z-scores.
+
+    Sorting for the index and for the scores moves only the columns that they need.
+    """
+    base = stored(readings.drop("ingested_at"), "feature_readings")
+    indexed = add_row_index(base.select("reading_id", "timestamp")).drop("timestamp")
+    scored = rolling_zscores(base.select("reading_id", "timestamp", "machine_id", "temperature_c", "vibration_mms"), block_rows=block_rows)
+    derived = indexed.join(scored.select("reading_id", "temp_zscore", "vib_zscore"), "reading_id")
+    return ratio_features(base).join(derived, "reading_id").select(
         "reading_id",
         "timestamp",
         "machine_id",

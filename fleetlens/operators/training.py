@@ -5,8 +5,8 @@ model parameters and metric scalars; rows never leave the executors.
 
 * The hold-out split is exact and deterministic: each label gets its share of
   ceil(0.2 n) seats by largest remainder, and the rows with the smallest
-  seeded md5 digests take them.  Ranks come from ``row_positions``, so a
-  label holding most rows is still ranked by many tasks.
+  seeded md5 digests take them.  Only their cut-off is searched for, by counting: no
+  row is sorted or moved, and a label may hold most rows.
 * A fitted model is a ``PipelineModel`` that carries its own feature
   assembly, so scoring needs only the raw feature columns.
 """
@@ -25,8 +25,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.operators.ordering import row_positions
 from fleetlens.schema import SENSORS
+from fleetlens.session import stored
 
 SPLIT_SEED = 42
 TEST_FRACTION = 0.2
@@ -97,11 +97,12 @@ def stratified_split(
     largest fractional part, ties to the larger label.  Within a label the
     rows with the smallest md5 of '<seed>:<reading_id>' are held out (ties to
     the smaller reading_id).  The result does not depend on row order or
-    partitioning.
+    partitioning.  reading_id must be unique; no row is sorted or moved.
     """
     frac = Fraction(test_fraction).limit_denominator(10**6)
     num, den = frac.numerator, frac.denominator
-    counts = eligible.groupBy(label).agg(F.count(F.lit(1)).alias("_nl"))
+    rows = stored(eligible, "eligible_rows")
+    counts = rows.groupBy(label).agg(F.count(F.lit(1)).alias("_nl"))
     seats = counts.withColumn("_n", counts.agg(F.sum("_nl")).scalar())
     seats = seats.withColumn("_t", F.expr(f"(cast(_n as decimal(25, 0)) * {num} + {den - 1}) div {den}"))
     seats = seats.withColumn("_quota", F.expr("cast(_t as decimal(19, 0)) * cast(_nl as decimal(19, 0))"))
@@ -113,16 +114,40 @@ def stratified_split(
     seats = seats.withColumn("_rank", F.row_number().over(by_remainder)).withColumn(
         "_left", F.col("_t") - F.sum("_floor").over(Window.partitionBy())
     )
-    seats = seats.select(
-        label, (F.col("_floor") + F.when(F.col("_rank") <= F.col("_left"), 1).otherwise(0)).alias("_seats")
-    )
-    digested = eligible.withColumn("_h", _split_digest(seed))
-    ranked = row_positions(digested, ["_h", "reading_id"], [label], out="_rank_in_label")
-    return (
-        ranked.join(F.broadcast(seats), label)
-        .withColumn("is_test", F.col("_rank_in_label") < F.col("_seats"))
-        .drop("_h", "_rank_in_label", "_seats")
-    )
+    seats = {r[0]: r[1] for r in seats.select(label, F.col("_floor") + F.when(F.col("_rank") <= F.col("_left"), 1).otherwise(0)).collect()}
+    last = _last_held_out(rows.select(label, "reading_id", _split_digest(seed).alias("_h")), label, seats)
+    held = F.lit(False)
+    for value, (digest, reading_id) in last.items():
+        own = _split_digest(seed)
+        within = (own < digest) | ((own == digest) & (F.col("reading_id") <= reading_id))
+        held = F.when(F.col(label) == value, within).otherwise(held)
+    return rows.withColumn("is_test", held)
+
+
+def _last_held_out(keys: DataFrame, label: str, seats: dict[int, int], few: int = 10_000) -> dict[int, tuple[str, int]]:
+    """For each label with seats, the digest and id of the row that takes the last one, in order of ``_h``, then reading_id.
+
+    Rows are counted by the first digits of their digest.  Only those that share them with the
+    wanted row are looked at again, with more digits, until few are left to sort.
+    """
+    wanted, digits, crowd = {value: ("", n) for value, n in seats.items() if n}, 0, few + 1
+    while wanted:
+        inside = F.lit(False)
+        for value, (prefix, _) in wanted.items():
+            inside = inside | ((F.col(label) == value) & F.col("_h").startswith(prefix))
+        near = keys.where(inside)
+        rank = F.lit(None).cast("long")
+        for value, (_, n) in wanted.items():
+            rank = F.when(F.col(label) == value, F.lit(n)).otherwise(rank)
+        if crowd <= few or digits == 32:
+            place = F.row_number().over(Window.partitionBy(label).orderBy("_h", "reading_id"))
+            return {r[label]: (r["_h"], r["reading_id"]) for r in near.withColumn("_at", place).where(F.col("_at") == rank).collect()}
+        digits += 4
+        counts = near.groupBy(label, F.substring("_h", 1, digits).alias("_prefix")).agg(F.count("*").alias("_n"))
+        through = F.sum("_n").over(Window.partitionBy(label).orderBy("_prefix"))  # 65,536 rows for each label at most
+        found = counts.withColumn("_through", through).where((F.col("_through") >= rank) & (F.col("_through") - F.col("_n") < rank)).withColumn("_left", rank - F.col("_through") + F.col("_n")).collect()
+        wanted, crowd = {r[0]: (r["_prefix"], r["_left"]) for r in found}, max(r["_n"] for r in found)
+    return {}
 
 
 def standardize_features(split: DataFrame, features: Sequence[str] = SENSORS) -> DataFrame:

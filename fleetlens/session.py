@@ -130,3 +130,13 @@ def materialize(df):
     """
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df, kind: str):
+    """Compute ``df`` once into a Parquet folder under the work folder and return it read back.
+
+    Like ``materialize``, for results of which later steps read only some columns.
+    """
+    folder = new_output_dir(df.sparkSession, kind)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -55,3 +55,13 @@ def test_standardized_training_rows_have_unit_scale(spark, tiny):
     train = scaled.join(split.where(~F.col("is_test")), "reading_id")
     stats = train.agg(F.avg("temperature_c"), F.stddev_samp("temperature_c")).first()
     assert abs(stats[0]) < 1e-9 and abs(stats[1] - 1) < 1e-9
+
+
+def test_cut_off_is_found_however_few_rows_are_sorted(spark):
+    keys = spark.range(3000).selectExpr("id as reading_id", "int(id % 3 = 0) as label", "md5(string(id % 2900)) as _h")
+    rows = sorted((r["label"], r["_h"], r["reading_id"]) for r in keys.collect())
+    by_label = {v: [r[1:] for r in rows if r[0] == v] for v in (0, 1)}
+    for few in (1, 50, 10_000):
+        for seats in ({0: 1, 1: 1000}, {0: 777, 1: 0}, {0: 0, 1: 0}, {0: 2000, 1: 5}):
+            expected = {v: by_label[v][n - 1] for v, n in seats.items() if n}
+            assert training._last_held_out(keys, "label", seats, few) == expected
