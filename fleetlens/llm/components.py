@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Edges that one task reads at least.
+EDGES_A_TASK = 100_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every node of ``edges`` (``a``, ``b``) the smallest node it can reach: (``node``, ``root``).
@@ -20,6 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before = None
     while (state := now.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()) != before:
         before = state
+        now = now.coalesce(state[0] // EDGES_A_TASK + 1)  # few edges in many tasks would mean many tiny files
         both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
         larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))

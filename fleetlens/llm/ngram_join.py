@@ -128,7 +128,7 @@ def set_hash(shingles: np.ndarray) -> int:
 
 
 def cell_links(ids: list[int], blocks: list[int], sets: list[np.ndarray], bands: Bands) -> list[tuple[int, int]]:
-    """Verified links that connect the members of a cell just as all their links would.
+    """Links that connect the members of a cell just as all their verified links would: each member's with the smallest id that it reaches.
 
     With two blocks, only pairs across them are looked at.
     """
@@ -147,7 +147,7 @@ def cell_links(ids: list[int], blocks: list[int], sets: list[np.ndarray], bands:
         near = np.flatnonzero((far <= budget) & (np.abs(sizes[i] - sizes[i + 1 :]) <= budget) & ((side[i] != side[i + 1 :]) | (side[0] == side[-1])))
         found.append(np.stack([np.full(len(near), i), near + i + 1, far[near]], 1).astype(np.int32))
     pairs = np.concatenate(found)
-    root, links = list(range(n)), []
+    root = list(range(n))
 
     def find(x: int) -> int:
         while root[x] != x:
@@ -157,9 +157,9 @@ def cell_links(ids: list[int], blocks: list[int], sets: list[np.ndarray], bands:
     for i, j, _ in pairs[np.argsort(pairs[:, 2], kind="stable")].tolist():
         a, b = find(i), find(j)
         if a != b and len(np.setxor1d(sets[i], sets[j], assume_unique=True)) <= bands.budget(int(sizes[i] + sizes[j])):
-            root[a] = b
-            links.append((ids[i], ids[j]))
-    return links
+            low, high = sorted((a, b), key=ids.__getitem__)
+            root[high] = low
+    return [(ids[i], ids[find(i)]) for i in range(n) if root[i] != i]
 
 
 def link_similar(docs: DataFrame, percent: int = 90, words: int = 3, text: str = "text", key: str = "doc_id") -> DataFrame:
