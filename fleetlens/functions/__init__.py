@@ -1,31 +0,0 @@
-"""Column expressions shared by the operators; all run JVM-side inside codegen."""
-
-from fleetlens.functions.numeric import (
-    decimal_sum,
-    exact_mean_rounded,
-    nan_to_null,
-    ratio,
-    round_ratio_half_even,
-    rounded_half_even,
-    short_decimal_string,
-    fixed_decimal_string,
-)
-from fleetlens.functions.rules import (
-    diagnose_expr,
-    risk_tier,
-    rule_fires,
-)
-
-__all__ = [
-    "decimal_sum",
-    "exact_mean_rounded",
-    "nan_to_null",
-    "ratio",
-    "round_ratio_half_even",
-    "rounded_half_even",
-    "short_decimal_string",
-    "fixed_decimal_string",
-    "diagnose_expr",
-    "risk_tier",
-    "rule_fires",
-]
