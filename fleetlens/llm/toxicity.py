@@ -1,14 +1,11 @@
 """Toxicity scores: a recurrent network over word and character inputs of all overlapping windows.
 
-Learning has two steps, both on a bounded sample of labelled texts:
-
-1. Spark counts in how many toxic and clean texts each word and each group of
-   4 to 6 characters inside words occurs.  How much each speaks for toxicity or
-   against it is the evidence; characters carry over to words never seen before.
-2. The network (``gru``) reads windows of words, each word given by its own
-   evidence and that of its characters.  Its training windows get evidence
-   counted on the other half of the sample, so that it learns how far to
-   trust evidence on texts that were not counted.
+The network (``gru``) reads windows of words.  It learns a vector for every
+word and group of characters, and is told their evidence besides: how much each (by its hash)
+speaks for toxicity or against it, counted by Spark over the toxic and clean texts
+of a bounded sample.  Its training texts get evidence counted on the other half
+of the sample, so that it learns how far to trust evidence on texts that were
+not counted.
 
 A text's score is that of its highest window.
 """
@@ -17,9 +14,10 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,73 +34,57 @@ WINDOW, STRIDE = 32, 16
 PRIOR = 4.0
 #: For each word: its own evidence, and the highest, lowest and mean of its characters.
 INPUTS = 4
-#: Windows that pass through the network together; all their states are held at once.
-TOGETHER = 512
+#: Windows that a task gathers before they pass through the network.
+WAITING = 4096
 #: Distinct words whose inputs a task remembers at a time.
-REMEMBERED = 100_000
-
-
-def parts(word: str) -> list[str]:
-    """The word itself (marked by ``=``) and its groups of 4 to 6 characters, ends marked."""
-    w = f"^{word}$"
-    return ["=" + word, *{w[i : i + n] for n in (4, 5, 6) for i in range(len(w) - n + 1)}]
+REMEMBERED = 200_000
 
 
-class Inputs:
-    """Turns texts into windows of input vectors under an evidence table."""
+class Vocabulary:
+    """Numbers the distinct words of texts."""
 
-    def __init__(self, evidence: dict[str, float]):
-        self.evidence = evidence
+    def __init__(self) -> None:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.vectors, self.used = np.zeros((1024, INPUTS), np.float32), 1  # the first is for words without evidence
-
-    def of(self, word: str) -> int:
-        own, *inner = (self.evidence.get(p, 0.0) for p in parts(word))
-        if not own and not any(inner):
-            return 0
-        if self.used == len(self.vectors):
-            self.vectors = np.concatenate([self.vectors, np.zeros_like(self.vectors)])
-        self.vectors[self.used] = own, max(inner, default=0), min(inner, default=0), sum(inner) / max(1, len(inner))
-        self.used += 1
-        return self.used - 1
+        self.known: dict[str, int] = defaultdict(count().__next__)
+        self.known[""]  # number 0 fills up short windows
 
     def windows(self, text: str) -> np.ndarray:
-        """All windows of a text, as places in ``vectors``: (windows, WINDOW).  A text without words has none."""
-        known, words = self.known, WORD.findall(text.lower())
-        if not words:
-            return np.zeros((0, WINDOW), np.int32)
-        for w in set(words).difference(known):
-            known[w] = self.of(w)
-        ids = np.fromiter(map(known.__getitem__, words), np.int32, len(words))
-        count = max(1, math.ceil((len(ids) - WINDOW) / STRIDE) + 1)
-        ids = np.pad(ids, (0, (count - 1) * STRIDE + WINDOW - len(ids)))
+        """All windows of a text, as numbers of words: (windows, WINDOW).  A text without words has one, of empty words."""
+        words = WORD.findall(text.lower())
+        ids = np.fromiter(map(self.known.__getitem__, words), np.int32, len(words))
+        windows = max(1, math.ceil((len(ids) - WINDOW) / STRIDE) + 1)
+        ids = np.pad(ids, (0, (windows - 1) * STRIDE + WINDOW - len(ids)))
         return np.lib.stride_tricks.sliding_window_view(ids, WINDOW)[::STRIDE]
 
+    def words(self, evidence: np.ndarray, start: int = 0) -> gru.Words:
+        """The words from number ``start`` on, with their evidence."""
+        found = gru.Words.of(list(islice(self.known, start, None)))
+        each, first = evidence[found.parts], found.starts[:-1]
+        own, mean = each[first], (np.add.reduceat(each, first) - each[first]) / found.groups()
+        each[first] = 0
+        return replace(found, given=np.stack([own, np.maximum.reduceat(each, first), np.minimum.reduceat(each, first), mean], 1).astype(np.float32))
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    evidence: dict[str, float]
+    evidence: np.ndarray
     network: gru.Params
 
 
-def _evidence(counts: list, toxic: Sequence[str], every: Sequence[str], rate: float) -> dict[str, float]:
-    """Log-odds of toxicity, above or below the common rate, where a part occurs."""
-    out = {}
-    for row in counts:
-        share = (sum(row[c] for c in toxic) + PRIOR * rate) / (sum(row[c] for c in every) + PRIOR)
-        out[row["part"]] = (math.log(share / (1 - share)) - math.log(rate / (1 - rate))) / 4
-    return out
+def _evidence(clean: np.ndarray, toxic: np.ndarray, known: np.ndarray, rate: float) -> np.ndarray:
+    """Log-odds of toxicity, above or below the common rate, where a word or group of characters occurs; 0 if it isn't ``known``."""
+    share = (toxic + PRIOR * rate) / (clean + toxic + PRIOR)
+    return np.where(known, (np.log(share / (1 - share)) - math.log(rate / (1 - rate))) / 4, 0).astype(np.float32)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "toxic", max_texts: int = 20_000, max_parts: int = 100_000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "toxic", max_texts: int = 20_000) -> ToxicityModel:
     """Learn from the texts of ``docs`` that ``labels`` marks 0 or 1.
 
     At most ``max_texts`` labelled texts are used, chosen by a hash of their
-    key, and at most ``max_parts`` words and character groups kept as
-    evidence, those first that tell most about either label; both bound the model, not what it scores.  Equal
+    key; this bounds the model, not what it scores.  Words and groups of characters in
+    fewer than 3 of them give no evidence, but are learned from.  Equal
     texts count once.  Where a key has several labels the highest holds; null
     labels and keys are left out.  Without texts of both kinds every score is
     the share of toxic labels.
@@ -123,96 +105,74 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key: st
     if toxic in (0, every):
         network = gru.new_network(INPUTS)
         network["w"][:], network["c"][:] = 0, math.log(rate / (1 - rate))
-        return ToxicityModel({}, network)
+        return ToxicityModel(np.zeros(gru.HASHES, np.float32), network)
 
     def count_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[tuple[str, int]] = Counter()
-
-        def flush() -> pa.RecordBatch:
-            names = pa.array([p for p, _ in counts], pa.string())
-            kinds = np.array([k for _, k in counts], np.int64)
-            many = np.fromiter(counts.values(), np.int64, len(counts))
-            counts.clear()
-            return pa.RecordBatch.from_arrays([names, *(pa.array(many * (kinds == k)) for k in range(4))], names=["part", "c0", "t0", "c1", "t1"])
-
+        counts = np.zeros((4, gru.HASHES), np.int64)
         for batch in batches:
             for is_toxic, half, t in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                kind = 2 * half + is_toxic
-                counts.update((p, kind) for p in {p for w in set(WORD.findall(t.lower())) for p in parts(w)})
-                if len(counts) > 100_000:
-                    yield flush()
-        yield flush()
+                counts[2 * half + is_toxic, gru.Words.of(sorted({"", *WORD.findall(t.lower())})).parts] += 1  # once a text
+        met = np.flatnonzero(counts.any(0))
+        yield pa.RecordBatch.from_arrays([pa.array(met), *(pa.array(c[met]) for c in counts)], names=["part", *kinds])
 
     kinds = ["c0", "t0", "c1", "t1"]
-    counts = (
-        sample.mapInArrow(count_parts, "part string, c0 long, t0 long, c1 long, t1 long")
-        .groupBy("part").agg(*(F.sum(k).alias(k) for k in kinds))
-        .withColumn("toxic", F.col("t0") + F.col("t1")).withColumn("every", F.col("toxic") + F.col("c0") + F.col("c1")).where("every >= 3")
-        .orderBy(F.desc(F.abs(F.col("toxic") - rate * F.col("every")) / F.sqrt("every")), "part").limit(max_parts)
-        .collect()
-    )
-    other = {half: _evidence(counts, [f"t{1 - half}"], [f"c{1 - half}", f"t{1 - half}"], rate) for half in (0, 1)}
-
-    def inputs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_half = {half: Inputs(found) for half, found in other.items()}
-        for batch in batches:
-            labels_, rows = batch.column(0), []
-            for half, t in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
-                own = by_half[half]
-                if len(own.known) > REMEMBERED:
-                    own.forget()
-                found = own.windows(t)
-                strength = (np.maximum(own.vectors, 0) ** 2).sum(1)[found].sum(1)
-                top = np.argsort(-strength, kind="stable")[:4]  # the strongest windows are enough to learn from
-                rows.append(own.vectors[found[top]].astype("<f4").tobytes())
-            yield pa.RecordBatch.from_arrays([labels_, pa.array(rows, pa.binary())], names=["label", "windows"])
-
-    labelled = sorted((r["label"], bytes(r["windows"])) for r in sample.mapInArrow(inputs, "label int, windows binary").collect())
-    blank = np.zeros((1, WINDOW, INPUTS), np.float32)
-    unknown = len(labelled) // 50 + 1  # texts of unknown words are as often toxic as any
-    sets = [np.frombuffer(w, "<f4").reshape(-1, WINDOW, INPUTS) if w else blank for _, w in labelled] + [blank] * unknown
-    network = gru.train(np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.array([k for k, _ in labelled] + [rate] * unknown, np.float32))
-    return ToxicityModel(_evidence(counts, ["t0", "t1"], kinds, rate), network)
+    sums = sample.mapInArrow(count_parts, "part long, c0 long, t0 long, c1 long, t1 long").groupBy("part").agg(*(F.sum(k).alias(k) for k in kinds)).toArrow()
+    counts = np.zeros((4, gru.HASHES), np.int64)  # one row a hash at most
+    counts[:, sums["part"].to_numpy()] = [sums[k].to_numpy() for k in kinds]
+    known = counts.sum(0) >= 3
+    other = {half: _evidence(*counts[2 - 2 * half : 4 - 2 * half], known, rate) for half in (0, 1)}
+
+    halves = []
+    for half, found in other.items():
+        vocabulary = Vocabulary()
+        texts = sorted((r["_text"], r["_label"]) for r in sample.where(F.col("_half") == half).collect())
+        halves.append(([vocabulary.windows(t) for t, _ in texts], [k for _, k in texts], vocabulary.words(found)))
+    (windows, marked, words), (more, also, others) = halves
+    unknown = len(windows + more) // 50 + 1  # texts of unknown words are as often toxic as any
+    sets = windows + [w + len(words.given) for w in more] + [np.zeros((1, WINDOW), np.int32)] * unknown
+    network = gru.train(words.and_also(others), np.concatenate(sets), np.cumsum([0, *map(len, sets)]), np.array(marked + also + [rate] * unknown, np.float32))
+    return ToxicityModel(_evidence(counts[0] + counts[2], counts[1] + counts[3], known, rate), network)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", out: str = "score") -> DataFrame:
     """Add ``out``, the toxicity from 0 to 1 of every whole text, replacing a column of that name.
 
-    Null and empty texts get the score of a window of unknown words.
+    Null and empty texts get the score of a window without words.
     """
     kept = [c for c in docs.columns if c != out]
     schema = T.StructType([*(docs.schema[c] for c in kept), T.StructField(out, T.DoubleType())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        inputs = Inputs(model.evidence)
-        blank = gru.forward(model.network, np.zeros((1, WINDOW, INPUTS), np.float32))[0][0]
-        for batch in batches:
-            highest, waiting, owners = np.full(batch.num_rows, -np.inf), [], []
-
-            def read() -> None:
-                """Short texts share a pass through the network."""
-                if waiting:
-                    np.maximum.at(highest, np.repeat(owners, [len(w) for w in waiting]), gru.forward(model.network, inputs.vectors[np.concatenate(waiting)])[0])
-                waiting.clear()
-                owners.clear()
+        words, projected = Vocabulary(), np.zeros((0, 0), np.float32)
+        waiting: list[np.ndarray] = []
+        owners: list[int] = []
+
+        def read(highest: np.ndarray) -> None:
+            """Pass the waiting windows through the network; words met for the first time are projected for all later ones."""
+            nonlocal projected
+            if len(words.known) > len(projected):
+                new = words.words(model.evidence, len(projected))
+                own = gru.project(model.network, new.inputs(model.network["E"]))
+                projected = np.concatenate([projected, own]) if len(projected) else own
+            if waiting:
+                np.maximum.at(highest, np.repeat(owners, [len(w) for w in waiting]), gru.logits(model.network, projected, np.concatenate(waiting)))
+            waiting.clear()
+            owners.clear()
+            if len(words.known) > REMEMBERED:
+                words.forget()
+                projected = projected[:0]
 
-            held = 0
+        for batch in batches:
+            highest, held = np.full(batch.num_rows, -np.inf), 0
             for row, t in enumerate(batch.column(batch.schema.get_field_index(text))):
-                found = inputs.windows(t.as_py() or "")
-                for at in range(0, len(found), TOGETHER):
-                    piece = found[at : at + TOGETHER]
-                    if held + len(piece) > TOGETHER:
-                        read()
-                        held = 0
-                    waiting.append(piece)
-                    owners.append(row)
-                    held += len(piece)
-                if len(inputs.known) > REMEMBERED:
-                    read()
+                waiting.append(words.windows(t.as_py() or ""))
+                owners.append(row)
+                held += len(waiting[-1])
+                if held >= WAITING:
+                    read(highest)
                     held = 0
-                    inputs.forget()
-            read()
-            scores = pa.array(gru.sigmoid(np.where(np.isinf(highest), blank, highest).astype(np.float64)))
+            read(highest)
+            scores = pa.array(gru.sigmoid(highest))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), scores], names=[*kept, out])
 
     return docs.select(*docs.columns).mapInArrow(score, schema)

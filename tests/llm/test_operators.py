@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -110,16 +111,22 @@ def test_similar_texts_on_odd_rows(spark):
 
 def test_network_gradients_are_those_of_the_logits():
     rng = np.random.default_rng(1)
-    net = {k: v.astype(np.float64) + 0.1 for k, v in gru.new_network(3, 4).items()}
-    x, y = rng.standard_normal((5, 7, 3)), rng.random(5)
-    g = gru.gradients(net, gru.forward(net, x)[1], y)
+    net = {k: v + 0.1 * rng.standard_normal(v.shape) for k, v in gru.new_network(3, 4).items()}
+    words = replace(gru.Words.of(["abc", "a", "", "hello"]), given=rng.standard_normal((4, 3)))
+    ids, y = rng.integers(0, 4, (7, 5)), rng.random(5)
+
+    def loss(net):
+        return (gru.forward(net, gru.project(net, words.inputs(net["E"])), ids)[0] * y).sum()
+
+    x = words.inputs(net["E"])
+    g, d_x = gru.gradients(net, x, ids, gru.forward(net, gru.project(net, x), ids, learn=True)[1], y)
+    g["E"] = words.table_gradient(d_x)
     for k, v in net.items():
-        at = tuple(rng.integers(0, s) for s in v.shape)
+        at = (words.parts[-1] % gru.ROWS, 2) if k == "E" else tuple(rng.integers(0, s) for s in v.shape)
         up, down = v.copy(), v.copy()
         up[at] += 1e-4
         down[at] -= 1e-4
-        slope = ((gru.forward({**net, k: up}, x)[0] - gru.forward({**net, k: down}, x)[0]) * y).sum() / 2e-4
-        assert slope == pytest.approx(g[k][at], abs=1e-5)
+        assert (loss({**net, k: up}) - loss({**net, k: down})) / 2e-4 == pytest.approx(g[k][at], abs=1e-5)
 
 
 def test_toxicity_on_held_out_texts(spark):
@@ -297,3 +304,22 @@ def test_one_of_each_group_stays(spark):
     docs = documents(spark, [(1, a), (1, a), (2, a + " end"), (3, b), (None, "no id")])
     kept = stages.keep_one_of_each_group(spark, docs, "")
     assert sorted(str(r["doc_id"]) for r in kept.collect()) == ["1", "3", "None"] and kept.columns == docs.columns
+
+
+def test_toxicity_of_a_text_is_that_of_its_highest_window(spark):
+    rng = random.Random(5)
+    texts = [(i, prose(rng, n)) for i, n in enumerate([1, 31, 32, 33, 48, 49, 500])] + [(90, ""), (91, None)]
+    network = gru.new_network(toxicity.INPUTS, seed=4)
+    network["E"] = np.random.default_rng(4).standard_normal(network["E"].shape).astype(np.float32)
+    model = toxicity.ToxicityModel(np.random.default_rng(5).standard_normal(gru.HASHES).astype(np.float32), network)
+
+    def alone(words):
+        vocabulary = toxicity.Vocabulary()
+        ids = vocabulary.windows(" ".join(words))
+        return gru.sigmoid(gru.forward(network, gru.project(network, vocabulary.words(model.evidence).inputs(network["E"])), ids.T)[0][0])
+
+    found = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(documents(spark, texts), model).collect()}
+    for i, text in texts:
+        words = (text or "").split()
+        starts = range(0, max(1, len(words) - toxicity.WINDOW + toxicity.STRIDE), toxicity.STRIDE)
+        assert found[i] == pytest.approx(max(alone(words[a : a + toxicity.WINDOW]) for a in starts), abs=1e-5)
