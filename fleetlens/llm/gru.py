@@ -50,15 +50,17 @@ class Words:
         groups = np.maximum(sizes - GROUP + 1, 0)
         inside = place < np.repeat(groups, sizes)  # groups that end within their word
         parts = np.insert(hashes[inside], np.cumsum(groups) - groups, np.add.reduceat(chars * powers[place], starts[:-1]) ^ ODD) if words else hashes
-        return cls(np.zeros((len(words), 0), np.float32), ((parts ^ (parts >> np.uint64(31))) * ODD >> np.uint64(46)).astype(np.int64), np.concatenate([[0], np.cumsum(groups + 1)]))
+        return cls(np.zeros((len(words), 0), np.float32), ((parts ^ (parts >> np.uint64(31))) * ODD >> np.uint64(46)).astype(np.int32), np.concatenate([[0], np.cumsum(groups + 1)]))
 
     def only(self, chosen: np.ndarray) -> Words:
         sizes = self.starts[chosen + 1] - self.starts[chosen]
         starts = np.concatenate([[0], np.cumsum(sizes)])
         return Words(self.given[chosen], self.parts[np.repeat(self.starts[chosen] - starts[:-1], sizes) + np.arange(starts[-1])], starts)
 
-    def and_also(self, more: Words) -> Words:
-        return Words(np.concatenate([self.given, more.given]), np.concatenate([self.parts, more.parts]), np.concatenate([self.starts, more.starts[1:] + self.starts[-1]]))
+    @classmethod
+    def joined(cls, pieces: Sequence[Words]) -> Words:
+        sizes = np.concatenate([np.diff(p.starts) for p in pieces])
+        return cls(np.concatenate([p.given for p in pieces]), np.concatenate([p.parts for p in pieces]), np.concatenate([[0], np.cumsum(sizes)]))
 
     def groups(self) -> np.ndarray:
         return np.maximum(np.diff(self.starts) - 1, 1)
@@ -163,7 +165,10 @@ def logits(net: Params, projected: np.ndarray, windows: np.ndarray) -> np.ndarra
 
 def highest(net: Params, words: Words, windows: np.ndarray, first: np.ndarray) -> np.ndarray:
     """The window with the highest logit of each text, whose windows begin at ``first``."""
-    found = logits(net, project(net, words.inputs(net["E"])), windows)
+    found = np.empty(len(windows), np.float32)
+    for at in range(0, len(windows), 16 * TOGETHER):  # only the words of these windows are projected at a time
+        used, ids = np.unique(windows[at : at + 16 * TOGETHER], return_inverse=True)
+        found[at : at + 16 * TOGETHER] = logits(net, project(net, words.only(used).inputs(net["E"])), ids.reshape(-1, windows.shape[1]))
     return np.array([a + np.argmax(found[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)])
 
 
@@ -178,7 +183,8 @@ def train(words: Words, windows: np.ndarray, first: np.ndarray, labels: np.ndarr
     rng = np.random.default_rng(seed)
     mean, square, step = {k: 0.0 for k in net}, {k: 0.0 for k in net}, 0
     batch = min(batch, len(labels) // 4 + 1)
-    strength = (np.maximum(words.given, 0) ** 2).sum(1)[windows].sum(1)
+    told = (np.maximum(words.given, 0) ** 2).sum(1)
+    strength = sum(told[column] for column in windows.T)
     chosen = [np.array([a + np.argmax(strength[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)])]
     order = np.zeros(0, np.int64)
     while step < steps:

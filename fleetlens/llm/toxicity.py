@@ -60,11 +60,15 @@ class Vocabulary:
 
     def words(self, evidence: np.ndarray, start: int = 0) -> gru.Words:
         """The words from number ``start`` on, with their evidence."""
-        found = gru.Words.of(list(islice(self.known, start, None)))
-        each, first = evidence[found.parts], found.starts[:-1]
-        own, mean = each[first], (np.add.reduceat(each, first) - each[first]) / found.groups()
-        each[first] = 0
-        return replace(found, given=np.stack([own, np.maximum.reduceat(each, first), np.minimum.reduceat(each, first), mean], 1).astype(np.float32))
+        listed = islice(self.known, start, None)
+        return gru.Words.joined([_with_evidence(gru.Words.of(some), evidence) for some in iter(lambda: list(islice(listed, 20_000)), [])])
+
+
+def _with_evidence(words: gru.Words, evidence: np.ndarray) -> gru.Words:
+    each, first = evidence[words.parts], words.starts[:-1]
+    own, mean = each[first], (np.add.reduceat(each, first) - each[first]) / words.groups()
+    each[first] = 0
+    return replace(words, given=np.stack([own, np.maximum.reduceat(each, first), np.minimum.reduceat(each, first), mean], 1).astype(np.float32))
 
 
 @dataclass(frozen=True)
@@ -130,7 +134,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key: st
     (windows, marked, words), (more, also, others) = halves
     unknown = len(windows + more) // 50 + 1  # texts of unknown words are as often toxic as any
     sets = windows + [w + len(words.given) for w in more] + [np.zeros((1, WINDOW), np.int32)] * unknown
-    network = gru.train(words.and_also(others), np.concatenate(sets), np.cumsum([0, *map(len, sets)]), np.array(marked + also + [rate] * unknown, np.float32))
+    network = gru.train(gru.Words.joined([words, others]), np.concatenate(sets), np.cumsum([0, *map(len, sets)]), np.array(marked + also + [rate] * unknown, np.float32))
     return ToxicityModel(_evidence(counts[0] + counts[2], counts[1] + counts[3], known, rate), network)
 
 
