@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.DOTALL)
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>|<[!?][^>]*>""", re.DOTALL)
 NAMED = re.compile(r"""\b(class|id|role|hidden|style|aria-hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.IGNORECASE)
 WORD = re.compile(r"[a-z]+")
 #: Elements whose content is no markup, and none of the text.
@@ -104,7 +104,14 @@ def parse(page: str) -> Tree:
             continue
         own = {k.lower(): (a or b or c or "").lower() for k, a, b, c in NAMED.findall(m[3])} if m[3] else {}
         words = set(WORD.findall(" ".join(own.get(k, "") for k in ("class", "id", "role")))) if own else set()
-        away = tag in ASIDE_TAGS or bool(words & ASIDE_NAMES) or "hidden" in own or own.get("aria-hidden") == "true" or "display:none" in own.get("style", "").replace(" ", "")
+        whole = set(" ".join(own.get(k, "") for k in ("class", "id", "role")).split()) if words else words
+        if tag in INLINE:
+            named = False  # a line of text is read whole
+        elif tag == "article" or whole & MAIN_NAMES:
+            named = bool(whole & ASIDE_NAMES)  # "has-sidebar" tells of a neighbour
+        else:
+            named = bool(words & ASIDE_NAMES)
+        away = tag in ASIDE_TAGS or named or "hidden" in own or own.get("aria-hidden") == "true" or "display:none" in own.get("style", "").replace(" ", "")
         if tag in ("body", "html", "head", "main"):
             away = False
         if tag in INLINE and not away:
