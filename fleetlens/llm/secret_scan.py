@@ -13,6 +13,7 @@ import math
 import re
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,7 +26,8 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 LOGIN = re.compile(r"""\b(?:access_key_id|client_id|user(?:name)?|login|account)["']?\x20*[:=]\x20*["']?([\w.@+-]{3,})""", re.IGNORECASE | re.ASCII)
-UNNAMED = re.compile(r"(?<![\w+/=-])(?=[^\s]*[0-9])(?=[^\s]*[a-z])(?=[^\s]*[A-Z])[A-Za-z0-9+/_=-]{20,}(?![\w+/=-])", re.ASCII)
+UNNAMED = re.compile(r"(?<![\w+/=-])[\w+/=-]{20,}+", re.ASCII)
+MIXED = [re.compile(r) for r in ("[0-9]", "[a-z]", "[A-Z]")]
 ENDPOINT = re.compile(r"""\b(?:[a-z][a-z0-9+.]{1,12}://[^\s"'<>]+|(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?[\w.:/-]{4,})""", re.IGNORECASE | re.ASCII)
 SCOPE = re.compile(r"\n[^\S\n]*\n")
 #: Fewest characters of an assigned value: beyond doubt, and as a weak candidate.
@@ -56,8 +58,9 @@ def spans_of(text: str, reach: int = 200) -> list[tuple[str, int, int]]:
     logins = [m.span() for m in LOGIN.finditer(text)]
     holders = sorted(found["access"] + logins)
     if holders or any(n >= SHORT for _, n in assigned):
-        taken = {p for s in found.values() for p in s}
-        free = lambda spans: [s for s in spans if not any(a < s[1] and s[0] < b for a, b in taken)]
+        taken = sorted(p for s in found.values() for p in s)
+        starts, ends = [a for a, _ in taken], [0, *accumulate((b for _, b in taken), max)]
+        free = lambda spans: [s for s in spans if ends[bisect_left(starts, s[1])] <= s[0]]
         points = sorted(m.span() for m in ENDPOINT.finditer(text))
         cuts = [0, *(m.end() for m in SCOPE.finditer(text)), len(text) + 1]
 
@@ -67,7 +70,7 @@ def spans_of(text: str, reach: int = 200) -> list[tuple[str, int, int]]:
 
         partners = sorted(holders + points)
         short = [s for s in free(s for s, n in assigned if SHORT <= n < LONG) if _near(s, partners, scope(s), math.inf)]
-        unnamed = [s for s in free(m.span() for m in UNNAMED.finditer(text)) if _near(s, holders, scope(s), reach)]
+        unnamed = [s for s in free(m.span() for m in UNNAMED.finditer(text) if all(r.search(m[0]) for r in MIXED)) if _near(s, holders, scope(s), reach)]
         named, others = sorted(found["assign"] + short), sorted(found["hex"] + unnamed)
         found["weak"] = short + unnamed
         found["login"] = [s for s in logins if _near(s, named, scope(s), math.inf) or _near(s, others, scope(s), reach)]
@@ -99,7 +102,10 @@ def listed(spans: Column) -> Column:
 
 
 def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]", reach: int = 200) -> DataFrame:
-    """Replace every reported span of ``text`` by ``mask``; all other columns and rows stay."""
+    """Replace every reported secret and identifier of ``text`` by ``mask``; all other columns and rows stay.
+
+    Endpoints stay too, unless they carry a login of their own.
+    """
     names = docs.columns
 
     def hide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,8 +113,8 @@ def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]", re
             texts = []
             for t in batch.column(names.index(text)).to_pylist():
                 out, at = [], 0
-                for _, start, end in spans_of(t or "", reach):
-                    if end > at:
+                for kind, start, end in spans_of(t or "", reach):
+                    if end > at and (kind != "endpoint" or "@" in t[start:end]):
                         out += [t[at:start], mask] if start >= at else []
                         at = end
                 texts.append("".join([*out, t[at:]]) if out else t)
