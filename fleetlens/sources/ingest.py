@@ -25,6 +25,8 @@ from fleetlens.session import materialize
 from fleetlens.sources.tables import clean_sensors
 
 QUARANTINE_REASON = "missing machine_id"
+#: Readings that one task of a merge sorts, about.
+ROWS_IN_TASK = 1_000_000
 
 
 def _file_columns(spark: SparkSession, path: str, fmt: str = "parquet") -> list[str]:
@@ -113,12 +115,12 @@ class ReadingsTable:
     def read(self) -> DataFrame:
         return self._stored().drop(self.PARTITION)
 
-    def _with_day(self, rows: DataFrame) -> DataFrame:
-        return rows.dropDuplicates(["reading_id"]).withColumn(self.PARTITION, F.to_date("timestamp"))
+    def _with_day(self, rows: DataFrame, tasks: int) -> DataFrame:
+        return rows.repartition(tasks, "reading_id").dropDuplicates(["reading_id"]).withColumn(self.PARTITION, F.to_date("timestamp"))
 
     def create(self, rows: DataFrame) -> DataFrame:
         """Write the table from rows, one per reading_id, replacing anything at the root."""
-        self._with_day(rows).write.mode("overwrite").partitionBy(self.PARTITION).parquet(self.root)
+        self._with_day(rows, rows.count() // ROWS_IN_TASK + 1).write.mode("overwrite").partitionBy(self.PARTITION).parquet(self.root)
         return self.read()
 
     def located_days(self, ids: DataFrame) -> DataFrame:
@@ -139,12 +141,13 @@ class ReadingsTable:
 
     def merge(self, batch: DataFrame) -> DataFrame:
         """Upsert a batch by reading_id, rewriting only the day partitions it touches."""
-        incoming = self._with_day(batch.select(*READINGS_SCHEMA.fieldNames()))
         stored = self._stored()
+        tasks = (stored.count() + batch.count()) // ROWS_IN_TASK + 1
+        incoming = self._with_day(batch.select(*READINGS_SCHEMA.fieldNames()), tasks)
         ids = incoming.select("reading_id")
-        touched = incoming.select(self.PARTITION).unionByName(self.located_days(ids)).distinct()
-        current = stored.join(touched, self.PARTITION, "left_semi")
-        kept = current.join(ids, "reading_id", "left_anti")
+        touched = materialize(incoming.select(self.PARTITION).unionByName(self.located_days(ids)).distinct())
+        current = stored.join(F.broadcast(touched), self.PARTITION, "left_semi")  # one row a day
+        kept = current.repartition(tasks, "reading_id").join(ids, "reading_id", "left_anti")
         # Materialized before writing: the write replaces files this plan reads.
         merged = kept.unionByName(incoming.select(*stored.columns)).unionByName(touched, allowMissingColumns=True)
         merged = materialize(merged)

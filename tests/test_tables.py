@@ -157,3 +157,12 @@ def test_exported_names_keep_their_white_space_and_emptiness(spark, scratch):
     ingest.export_readings_csv(readings_df(spark, [reading(i, machine_name=n) for i, n in enumerate(names)]), f"{scratch}/csv")
     back = ingest.read_exported_csv(spark, f"{scratch}/csv").orderBy("timestamp").collect()
     assert [r["machine_name"] for r in back] == names
+
+
+def test_tasks_of_a_merge_hold_a_bounded_number_of_readings(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ingest, "ROWS_IN_TASK", 10, raising=False)
+    table = ingest.ReadingsTable(spark, f"{scratch}/many")
+    table.create(readings_df(spark, [reading(i) for i in range(100)]))
+    merged = table.merge(readings_df(spark, [reading(i, output=1.0) for i in range(50, 150)]))
+    assert merged.select(F.input_file_name()).distinct().count() > 5  # all of one day: a file for each task
+    assert sorted((r["reading_id"], r["output_rate_uph"]) for r in merged.collect()) == [(i, 100.0 if i < 50 else 1.0) for i in range(150)]
