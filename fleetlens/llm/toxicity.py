@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -126,18 +127,34 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key: st
     known = counts.sum(0) >= 3
     other = {half: _evidence(*counts[2 - 2 * half : 4 - 2 * half], known, rate) for half in (0, 1)}
 
-    halves = []
-    for half, found in other.items():
-        vocabulary = Vocabulary()
-        texts = sorted((r["_text"], r["_label"]) for r in sample.where(F.col("_half") == half).collect())
-        halves.append(([vocabulary.windows(t) for t, _ in texts], [k for _, k in texts], vocabulary.words(found)))
-    (windows, marked, words), (more, also, others) = halves
-    unknown = len(windows + more) // 50 + 1  # texts of unknown words are as often toxic as any
-    sets = windows + [w + len(words.given) for w in more] + [np.zeros((1, WINDOW), np.int32)] * unknown
-    network = gru.train(gru.Words.joined([words, others]), np.concatenate(sets), np.cumsum([0, *map(len, sets)]), np.array(marked + also + [rate] * unknown, np.float32))
+    network = gru.train(*_lessons(sample, other, rate))
     return ToxicityModel(_evidence(counts[0] + counts[2], counts[1] + counts[3], known, rate), network)
 
 
+def _lessons(sample: DataFrame, evidence: dict[int, np.ndarray], rate: float) -> tuple[gru.Words, np.ndarray, np.ndarray, np.ndarray]:
+    """What ``gru.train`` learns from: words, windows, where each text's windows begin, and labels.
+
+    Each half of the sample gets its ``evidence``.  Texts and dictionaries are let go half by half; none is left when learning begins.
+    """
+    words, windows, sizes, labels, before = [], [], [], [], 0
+    for half, found in evidence.items():
+        vocabulary = Vocabulary()
+        texts = sample.where(F.col("_half") == half).orderBy("_text").select("_text", "_label").toLocalIterator()
+        flat = array("i")
+        for text, label in texts:
+            own = vocabulary.windows(text)
+            flat.frombytes((own + before).astype(np.int32).tobytes())
+            sizes.append(len(own))
+            labels.append(label)
+        windows.append(np.frombuffer(flat, np.int32).reshape(-1, WINDOW))
+        words.append(vocabulary.words(found))
+        before += len(words[-1].given)
+    unknown = len(labels) // 50 + 1  # texts of unknown words are as often toxic as any
+    windows.append(np.zeros((unknown, WINDOW), np.int32))
+    first = np.cumsum([0, *sizes, *[1] * unknown])
+    return gru.Words.joined(words), np.concatenate(windows), first, np.array(labels + [rate] * unknown, np.float32)
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", out: str = "score") -> DataFrame:
     """Add ``out``, the toxicity from 0 to 1 of every whole text, replacing a column of that name.
 

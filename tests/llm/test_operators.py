@@ -5,6 +5,7 @@ All texts, credentials and insults in this file are made up for the tests.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import os
 import random
@@ -141,6 +142,19 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.score_toxicity(docs.limit(2), toxicity.fit_toxicity(docs, labels.limit(0))).count() == 2
 
 
+def test_no_dictionary_is_held_while_toxicity_is_learned(spark, monkeypatch):
+    held, train = [], toxicity.gru.train
+
+    def watched(*lessons, **options):
+        held.extend(o for o in gc.get_objects() if isinstance(o, toxicity.Vocabulary))
+        return train(*lessons, **options)
+
+    monkeypatch.setattr(toxicity.gru, "train", watched)
+    texts = [(i, f"word{i} {'vile' if i % 2 else 'kind'} thing") for i in range(40)]  # made up for the test
+    toxicity.fit_toxicity(documents(spark, texts), spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int"))
+    assert not held
+
+
 def test_toxicity_through_words_that_are_mostly_in_clean_texts(spark):
     rng = random.Random(11)
     mild, kind = [f"mild{w}" for w in "abcdefgh"], [f"kind{w}" for w in "abcdefgh"]
