@@ -65,6 +65,15 @@ def test_as_many_counts_are_sent_for_more_rows():
     assert sent[0] == sent[1]
 
 
+def test_margins_written_down_in_between_change_nothing(rows, monkeypatch):
+    found = []
+    for kept in (50, 2):
+        monkeypatch.setattr(tree_learning, "KEPT_ROUNDS", kept)
+        model = training.fit(training.boosted_pipeline(("a", "b"), "y", BoostParams(rounds=5, max_depth=2)), rows)
+        found.append(training.score(model, rows).orderBy("reading_id").select("probability").toPandas()["probability"])
+    assert np.allclose(*found, atol=1e-9)
+
+
 def test_one_boosted_split_is_a_newton_step(spark, rows):
     params = BoostParams(rounds=1, max_depth=1, subsampling_rate=1.0, feature_subset="1.0", step_size=0.5)
     model = training.fit(training.boosted_pipeline(("a", "b"), "y", params), rows)
