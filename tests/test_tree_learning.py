@@ -82,3 +82,21 @@ def test_one_boosted_split_is_a_newton_step(spark, rows):
     for r in scored:
         assert r["probability"] == pytest.approx(1 / (1 + np.exp(-0.5 * r["g"] / (r["h"] + 1))), abs=1e-6)
     assert model.transform(rows).select(vector_to_array("_probability")[1]).distinct().count() == 2
+
+
+def test_counts_of_deeper_nodes_equal_a_plain_loop():
+    rng, features, width = np.random.default_rng(7), 5, 12
+    keys, labels, bins = rng.integers(0, 1 << 62, 900).astype(np.uint64), rng.integers(0, 2, 900).astype(np.uint8), rng.integers(0, width, (900, features)).astype(np.uint8)
+    feature, cut = np.array([[0, 3, 1, 0]]), np.array([[5, 4, 7, 255]], np.uint8)
+    nodes, choice = np.array([3, 4, 6]), np.array([[0, 1], [2, 4], [1, 3]])  # node 5 is a leaf
+    ((_, found),) = tree_learning._forest_counts([(keys, labels, bins)], 3, 2, width, feature, cut, [nodes], [choice])
+    expected, times = np.zeros((2, 3, width, 2)), tree_learning._POISSON[tree_learning.draws(keys, 3, 0)]
+    for row, label, n in zip(bins, labels, times):
+        node = 0
+        for _ in range(2):
+            node = 2 * node + 1 + int(row[feature[0, node]] > cut[0, node])
+        if node in nodes:
+            at = list(nodes).index(node)
+            for j in range(2):
+                expected[j, at, row[choice[at, j]], label] += n
+    assert np.array_equal(found, expected)
