@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from fleetlens.operators import training, tree_learning
 from fleetlens.operators.training import BoostParams, ForestParams
+from fleetlens.session import ship_package
 
 
 @pytest.fixture(scope="module")
@@ -100,3 +102,20 @@ def test_counts_of_deeper_nodes_equal_a_plain_loop():
             for j in range(2):
                 expected[j, at, row[choice[at, j]], label] += n
     assert np.array_equal(found, expected)
+
+
+def test_a_boosted_tree_keeps_to_its_own_features(spark):
+    """Each tree draws its features once; siblings, of which only one is counted, share the rows of their parent."""
+    rng = np.random.default_rng(3)
+    bins = rng.integers(0, 30, (4000, 6)).astype(np.uint8)
+    labels = (bins.sum(1) + rng.normal(0, 9, 4000) > 95).astype(np.uint8)
+    part = (rng.integers(0, 1 << 62, 4000).astype(np.uint64), labels, bins)
+    ship_package(spark)
+    settings = GBTClassifier(maxIter=4, maxDepth=4, featureSubsetStrategy="0.5", subsamplingRate=0.8, seed=1)
+    nodes = tree_learning.boosted_nodes(spark.sparkContext.parallelize([part], 1), settings, [np.arange(29.0)] * 6, np.array([1.0, 2.0]))
+    inner = nodes[nodes["left"] >= 0]
+    used = inner.groupby("tree")["feature"].unique()
+    assert len(used) == 4 and all(len(u) <= 3 for u in used) and len(set(np.concatenate(list(used)))) > 3
+    count = nodes.set_index(["tree", "id"])["count"]
+    for r in inner.itertuples():
+        assert r.count == count[r.tree, r.left] + count[r.tree, r.right] and min(count[r.tree, r.left], count[r.tree, r.right]) > 0
