@@ -69,3 +69,9 @@ def test_auc_equals_mllib_unbinned_evaluator(spark, odd):
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="p", labelCol="label", metricName="areaUnderROC", numBins=0)
     theirs = evaluator.evaluate(scored.select("p", F.col("fault_flag").cast("double").alias("label")))
     assert ours == pytest.approx(theirs, abs=1e-9)
+
+
+def test_placed_rows_are_not_shuffled_again(spark):
+    df = spark.range(500).selectExpr("id", "id % 3 as g", "double(id * 31 % 500) as x")
+    plan = row_positions(df, ["x"], ["g"], num_partitions=4)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
