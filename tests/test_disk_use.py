@@ -1,4 +1,4 @@
-"""What a job keeps on disk: no shuffle files of finished queries."""
+"""What a job keeps on disk: no shuffle files of finished queries, and no score worked out twice."""
 
 from __future__ import annotations
 
@@ -10,6 +10,9 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlens.operators import training
+from fleetlens.operators.training import ForestParams
+from fleetlens.plans import model_jobs
 from fleetlens.session import materialize, stored
 
 
@@ -27,3 +30,13 @@ def test_kept_results_leave_no_shuffle_files(spark, keep):
             break
         time.sleep(0.1)
     assert not left and kept.count() == 5_000 and kept.agg(F.sum("s")).first()[0] == sum(range(20_000))
+
+
+def test_reports_on_machines_read_stored_scores(spark, tiny):
+    split = model_jobs.compact_split(spark, tiny)
+    model = model_jobs.fit_compact_model(split, "rf", forest=ForestParams(num_trees=3, max_depth=3))
+    scores = model_jobs._machine_scores(model, split)
+    plan = scores._jdf.queryExecution().executedPlan().toString()
+    assert "EvalPython" not in plan and "UDF" not in plan
+    expected = training.score(model, split, "p").groupBy("machine_name").agg(F.max("p")).collect()
+    assert dict(map(tuple, scores.groupBy("machine_name").agg(F.max("p")).collect())) == dict(map(tuple, expected))
