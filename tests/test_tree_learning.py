@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
@@ -119,3 +121,13 @@ def test_a_boosted_tree_keeps_to_its_own_features(spark):
     count = nodes.set_index(["tree", "id"])["count"]
     for r in inner.itertuples():
         assert r.count == count[r.tree, r.left] + count[r.tree, r.right] and min(count[r.tree, r.left], count[r.tree, r.right]) > 0
+
+
+def test_workers_of_boosting_do_not_look_through_loaded_code_after_each_task(spark):
+    def frozen(_) -> int:
+        one = np.zeros(1, np.int64)
+        assert not list(tree_learning._gradient_sums([], 1, 0, 0, 2, 1.0, None, None, None, one, one))
+        return gc.get_freeze_count()
+
+    ship_package(spark)
+    assert spark.sparkContext.parallelize([0], 1).map(frozen).first() > 10_000
